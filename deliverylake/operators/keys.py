@@ -45,3 +45,16 @@ def key_map(df: DataFrame, natural: str, key: str) -> DataFrame:
     """Natural key to dense surrogate key for the distinct non-null values of ``natural``."""
     distinct = df.select(natural).where(F.col(natural).isNotNull()).distinct()
     return with_dense_key(distinct, [natural], key)
+
+
+def with_group_rank(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """Add ``_r`` (0-based position in ``order_cols`` order within the group) and ``_n`` (group size).
+
+    Uses the distributed numbering above plus one aggregate with a row per
+    group, so no group is ever sorted in a single task.  The per-group table
+    is broadcast; callers use it where groups are few (zones, dates, buckets).
+    """
+    numbered = with_dense_key(df, [*group_cols, *order_cols], "_idx")
+    bounds = numbered.groupBy(*group_cols).agg(F.min("_idx").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    return (numbered.join(F.broadcast(bounds), group_cols)
+            .withColumn("_r", F.col("_idx") - F.col("_start")).drop("_idx", "_start"))
