@@ -22,16 +22,28 @@ def _elapsed_micros() -> Column:
     return F.unix_micros(F.col("delivery_time")) - F.unix_micros(F.col("order_time"))
 
 
+def _half_up_ratio(num: str, den: str, scale: int) -> str:
+    """SQL for ``num / den`` rounded half away from zero to ``scale`` places, in integer arithmetic."""
+    q = f"((abs({num}) * {2 * 10 ** scale} + {den}) div ({den} * 2))"
+    return f"CAST(CASE WHEN {num} < 0 THEN -{q} ELSE {q} END AS DECIMAL(38,0)) / {10 ** scale}"
+
+
 def mean_minutes_2dp() -> Column:
-    """Mean delivery minutes, rounded half up to 2 places, from exact microsecond sums."""
-    mean_micros = F.sum(_elapsed_micros()).cast("decimal(38,4)") / F.count(F.col("delivery_time"))
-    return F.round(mean_micros / F.lit(60_000_000), 2).cast(schemas.MONEY)
+    """Mean delivery minutes, rounded half up to 2 places, exactly.
+
+    Elapsed microseconds are summed as integers and the quotient is rounded
+    in integer arithmetic, so the result does not depend on how rows are
+    split across tasks and never suffers a second rounding.
+    """
+    total = "sum(CAST(unix_micros(delivery_time) - unix_micros(order_time) AS DECIMAL(20,0)))"
+    den = "(CAST(count(delivery_time) AS DECIMAL(20,0)) * 60000000)"
+    return F.expr(f"CASE WHEN count(delivery_time) > 0 THEN CAST({_half_up_ratio(total, den, 2)} "
+                  f"AS DECIMAL(18,2)) END")
 
 
 def breach_fraction_4dp() -> Column:
-    """Breached orders / orders, rounded half up to 4 places."""
-    frac = F.count_if(F.col("sla_breached")).cast("decimal(20,0)") / F.count(F.lit(1))
-    return F.round(frac, 4).cast("decimal(5,4)")
+    """Breached orders / orders, rounded half up to 4 places, exactly."""
+    return F.expr(f"CAST({_half_up_ratio('count_if(sla_breached)', 'count(1)', 4)} AS DECIMAL(5,4))")
 
 
 def with_mart_keys(facts: DataFrame) -> DataFrame:
