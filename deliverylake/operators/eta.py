@@ -68,7 +68,7 @@ def encoder_stages() -> list:
     indexer = StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=["_weather_idx", "_time_idx"],
                             handleInvalid="keep", stringOrderType="alphabetAsc")
     onehot = OneHotEncoder(inputCols=["_weather_idx", "_time_idx"], outputCols=["_weather_vec", "_time_vec"],
-                           dropLast=True, handleInvalid="keep")
+                           dropLast=True)
     return [indexer, onehot]
 
 
