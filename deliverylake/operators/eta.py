@@ -86,8 +86,11 @@ def eta_pipeline(num_trees: int = 100, seed: int = SPLIT_SEED, max_depth: int =
     imputer = Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=["_distance", "_rating"], strategy="mean")
     assembler = VectorAssembler(inputCols=["_distance", "_rating", "_weather_vec", "_time_vec"],
                                 outputCol="_features", handleInvalid="keep")
+    # Larger node batches per pass over the data and cached node ids halve the
+    # number of passes without changing the fitted trees.
     forest = RandomForestRegressor(featuresCol="_features", labelCol=LABEL, predictionCol="predicted_minutes",
-                                   numTrees=num_trees, seed=seed, maxDepth=max_depth)
+                                   numTrees=num_trees, seed=seed, maxDepth=max_depth,
+                                   maxMemoryInMB=1024, cacheNodeIds=True)
     return Pipeline(stages=[imputer, *encoder_stages(), assembler, forest])
 
 

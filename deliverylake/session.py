@@ -63,9 +63,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, write it as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (nothing upstream is recomputed, e.g. after the
+    loss of an executor, and sampled range bounds are fixed) with a single
+    pass, where an eager ``checkpoint()`` of an uncached plan computes it
+    twice.  Later scans prune columns and push filters into the table.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

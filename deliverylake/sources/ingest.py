@@ -1,15 +1,13 @@
 """Raw-to-silver load jobs: validate, keep the current version of each record, stamp.
 
-Every "latest version wins" rule is one grouped ``max`` over a struct whose
-leading fields are the ordering and whose last field is the payload.  The
-aggregate is partial, so repeated versions collapse on the map side before
-the shuffle, and ties on the whole ordering can only be exact repeats, which
-makes the choice deterministic whatever the partitioning or file order.
+Every "latest version wins" rule is one ``row_number() == 1`` window per
+key, ordered by the version ordering and then by the payload, so the choice
+is deterministic whatever the partitioning or file order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylake.functions.columns import trim_text, zone_from_filename
@@ -22,10 +20,20 @@ ORDER_PAYLOAD = ("customer_id", "restaurant_id", "driver_id", "items", "order_ti
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], payload: list[Column | str]) -> DataFrame:
-    """One row per ``keys``: the payload of the row with the greatest ``order`` tuple."""
-    best = F.max(F.struct(*[F.col(o) if isinstance(o, str) else o for o in order],
-                          F.struct(*[F.col(p) if isinstance(p, str) else p for p in payload]).alias("_row")))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best._row.*")
+    """One row per ``keys``: the payload of the row with the greatest ``order`` tuple.
+
+    A ``row_number() == 1`` window per key: one shuffle on the key and one
+    sort, and Spark can cut each key to its first row before the shuffle.
+    The payload itself ends the ordering (non-null before null), so rows
+    tied on the whole ordering resolve the same way on every run.
+    """
+    def col(c):
+        return F.col(c) if isinstance(c, str) else c
+
+    ranking = [col(o).desc_nulls_last() for o in order] + [col(p).desc_nulls_last() for p in payload]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+    out = [col(p) for p in payload]
+    return df.withColumn("_rank", first).where(F.col("_rank") == 1).select(*keys, *out)
 
 
 def validate_orders(feed: DataFrame) -> DataFrame:
