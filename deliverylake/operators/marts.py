@@ -83,12 +83,17 @@ def kpi_weather_daily(facts: DataFrame, drivers_dim: DataFrame, weather: DataFra
     return rows.groupBy(*MART_KEYS, "zone", "weather_condition").agg(*_delivery_measures())
 
 
-def kpi_menu_item_sales(items: DataFrame, facts: DataFrame, menu_dim: DataFrame) -> DataFrame:
-    """Items sold and sales per date, period and menu category, over orders of every status."""
+def kpi_menu_item_sales(items: DataFrame, facts: DataFrame | None, menu_dim: DataFrame) -> DataFrame:
+    """Items sold and sales per date, period and menu category, over orders of every status.
+
+    ``items`` may already carry ``order_time``; otherwise it is looked up in
+    ``facts`` by order key.
+    """
     known = items.where(F.col("menu_item_key").isNotNull())
+    if "order_time" not in known.columns:
+        known = known.join(facts.select("order_key", "order_time"), "order_key")
     categories = small_side(menu_dim.select("menu_item_key", "category"))
-    rows = with_mart_keys(known.join(facts.select("order_key", "order_time"), "order_key")
-                          .join(categories, "menu_item_key", "left"))
+    rows = with_mart_keys(known.join(categories, "menu_item_key", "left"))
     return rows.groupBy(*MART_KEYS, "category").agg(
         F.sum("quantity").alias("total_items_sold"),
         F.coalesce(F.sum("extended_price"), F.lit(0)).cast(schemas.MONEY).alias("total_sales"))

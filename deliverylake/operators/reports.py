@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import round_half_ceiling
+from deliverylake.functions.columns import delivery_minutes, round_half_ceiling, sla_breached
 from deliverylake.operators.warehouse import small_side
 
 REPORT_MEASURES = ("avg_prep_time", "avg_rating", "orders_count", "cancel_rate", "avg_tip")
@@ -148,3 +148,30 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
                      F.array(*[F.lit(c) for c in df.columns]).alias("columns"))
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _delivery_stats(orders: DataFrame, key: str) -> DataFrame:
+    delivered = (orders.where(F.col("status") == "DELIVERED")
+                 .withColumn("_m", delivery_minutes("order_time", "delivery_time")))
+    return delivered.groupBy(key).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("_m").alias("avg_delivery_min"),
+        (F.count_if(sla_breached(F.col("_m"))) * 100.0 / F.count(F.lit(1))).alias("breach_pct"))
+
+
+def restaurant_sla(orders: DataFrame) -> DataFrame:
+    """Per restaurant over current delivered orders: orders, mean minutes, breach %.
+
+    One restaurant may hold a large share of all orders; the grouped
+    aggregate is partial, so each task reduces its share of that restaurant
+    to one row before the shuffle.
+    """
+    return _delivery_stats(orders, "restaurant_id").orderBy(F.desc("orders"), "restaurant_id")
+
+
+def driver_sla(orders: DataFrame, drivers_dim: DataFrame) -> DataFrame:
+    """Per driver over current delivered orders: orders, mean minutes, breach %, with zone and rating."""
+    stats = _delivery_stats(orders.where(F.col("driver_id").isNotNull()), "driver_id")
+    drivers = small_side(drivers_dim.select("driver_id", "zone", "rating"))
+    return (stats.join(drivers, "driver_id", "left")
+            .select("driver_id", "zone", "rating", "orders", "avg_delivery_min", "breach_pct")
+            .orderBy("driver_id"))

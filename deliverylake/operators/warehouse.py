@@ -90,19 +90,27 @@ def keyed_orders(orders: DataFrame) -> DataFrame:
     return with_dense_key(orders.select(*cols), ["order_id"], "order_key")
 
 
-def fact_order_items(orders_keyed: DataFrame, menu_dim: DataFrame) -> DataFrame:
-    """One row per list element (repeats kept; an empty list gives one row with a null item).
+def item_rows(orders_keyed: DataFrame, menu_dim: DataFrame) -> DataFrame:
+    """Numbered, priced item rows that still carry their order's ``order_time`` (materialised).
 
-    ``order_item_key`` numbers the rows by order key, then list position.
+    Marts that need the order time of an item read it here instead of
+    joining the item facts back to the order facts.
     """
-    exploded = orders_keyed.select("order_key", F.posexplode_outer("items").alias("_pos", "item_id"))
+    exploded = orders_keyed.select("order_key", "order_time", F.posexplode_outer("items").alias("_pos", "item_id"))
     prices = small_side(menu_dim.select("item_id", "menu_item_key", "base_price"))
     priced = (exploded.join(prices, "item_id", "left")
               .withColumn("_pos", F.coalesce(F.col("_pos"), F.lit(0))))
     numbered = with_dense_key(priced, ["order_key", "_pos"], "order_item_key")
-    return conform(numbered.withColumns({"quantity": F.lit(1).cast("bigint"),
-                                         "extended_price": F.col("base_price")}),
-                   schemas.FACT_ORDER_ITEMS)
+    return numbered.withColumns({"quantity": F.lit(1).cast("bigint"), "extended_price": F.col("base_price")})
+
+
+def fact_order_items(orders_keyed: DataFrame, menu_dim: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """One row per list element (repeats kept; an empty list gives one row with a null item).
+
+    ``order_item_key`` numbers the rows by order key, then list position.
+    """
+    rows = rows if rows is not None else item_rows(orders_keyed, menu_dim)
+    return conform(rows, schemas.FACT_ORDER_ITEMS)
 
 
 def order_totals(items: DataFrame) -> DataFrame:

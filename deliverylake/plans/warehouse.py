@@ -66,9 +66,13 @@ class Warehouse:
     def keyed_orders(self) -> DataFrame:
         return wh.keyed_orders(self.orders)
 
+    @cached_property
+    def item_rows(self) -> DataFrame:
+        return wh.item_rows(self.keyed_orders, self.dim_menu_items)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return wh.fact_order_items(self.keyed_orders, self.dim_menu_items)
+        return wh.fact_order_items(self.keyed_orders, self.dim_menu_items, self.item_rows)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -86,7 +90,7 @@ class Warehouse:
 
     @cached_property
     def kpi_menu_item_sales(self) -> DataFrame:
-        return marts.kpi_menu_item_sales(self.fact_order_items, self.fact_orders, self.dim_menu_items)
+        return marts.kpi_menu_item_sales(self.item_rows, None, self.dim_menu_items)
 
     @cached_property
     def kpi_cuisine_performance(self) -> DataFrame:
@@ -225,3 +229,14 @@ def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
 def profile_tables(spark: SparkSession, root: str) -> DataFrame:
     """Row count and column names of each raw input table."""
     return reports.profile_tables({name: read_raw(spark, root, name) for name in RAW_TABLES})
+
+
+def restaurant_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant: delivered orders, mean delivery minutes and breach rate of current orders."""
+    return reports.restaurant_sla(Warehouse(spark, root).orders)
+
+
+def driver_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver: delivered orders, mean minutes and breach rate, with the driver's zone and rating."""
+    w = Warehouse(spark, root)
+    return reports.driver_sla(w.orders, w.dim_drivers)

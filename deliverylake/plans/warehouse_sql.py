@@ -279,3 +279,17 @@ FROM fact_orders f LEFT JOIN dim_drivers d USING (driver_key)
 LEFT JOIN silver_weather w ON w.zone = d.zone AND w.weather_time = date_trunc('hour', f.order_time)
 LEFT JOIN delivery_distances dd ON dd.order_id = f.order_id
 ORDER BY f.order_id"""
+
+_DELIVERED_STATS = """count(*) AS orders,
+       avg((epoch_us(delivery_time) - epoch_us(order_time)) / 60000000.0) AS avg_delivery_min,
+       count_if((epoch_us(delivery_time) - epoch_us(order_time)) / 60000000.0 > 45) * 100.0 / count(*) AS breach_pct"""
+
+RESTAURANT_SLA = f"""WITH {SILVER_CTES}
+SELECT restaurant_id, {_DELIVERED_STATS}
+FROM silver_orders WHERE status = 'DELIVERED' GROUP BY restaurant_id ORDER BY orders DESC, restaurant_id"""
+
+DRIVER_SLA = f"""WITH {SILVER_CTES},
+s AS (SELECT driver_id, {_DELIVERED_STATS}
+      FROM silver_orders WHERE status = 'DELIVERED' AND driver_id IS NOT NULL GROUP BY driver_id)
+SELECT s.driver_id, d.zone, d.rating, s.orders, s.avg_delivery_min, s.breach_pct
+FROM s LEFT JOIN silver_drivers d USING (driver_id) ORDER BY s.driver_id"""

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Range-partition ``df`` on the table's partition columns plus a splitting key."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *partition_by, *(cluster_by or []))
+
+
 class TableStore:
     """Maps table names to folders under one root; CSV exports live under ``exports/``.
 
@@ -25,7 +31,17 @@ class TableStore:
     def csv_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              cluster_by: list[str] | None = None) -> str:
+        """Replace table ``name``; a partitioned table is range-clustered first.
+
+        Clustering on (partition columns, ``cluster_by``) gives every task a
+        contiguous run of partition values, so a task writes a few files
+        rather than one per partition value, and a large partition value is
+        still split across tasks by the second key.
+        """
+        if partition_by:
+            df = clustered_for_write(df, partition_by, cluster_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

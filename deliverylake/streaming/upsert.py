@@ -3,8 +3,8 @@
 Parquet has no ``MERGE``.  An upsert reads the existing rows of the
 partitions a micro-batch touches (a semi join with the touched partition
 values, which lets the scan prune partitions), merges them with the new
-rows by the same latest-wins rule as the batch load, materialises the
-result and publishes it with dynamic partition overwrite.  Only the touched
+rows by the same latest-wins rule as the batch load and publishes the
+result with dynamic partition overwrite.  Only the touched
 partitions are rewritten, and because the rule is latest-wins a replayed
 micro-batch produces the same table.  Publishing is not atomic across
 partitions: a reader may briefly see some partitions of a batch before
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deliverylake.session import materialize
 from deliverylake.sources.ingest import latest_by
+from deliverylake.sources.sinks import clustered_for_write
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,19 +31,37 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[Column | str],
-                      partition_col: str) -> DataFrame:
-    """Merge ``rows`` into the table at ``path``; return the touched partition values."""
+                      partition_col: str, keep_stored_partition: bool = False) -> DataFrame:
+    """Merge ``rows`` into the table at ``path``; return the touched partition values (materialised).
+
+    With ``keep_stored_partition`` a key that is already stored keeps the
+    partition value it was first stored under, even if a later version
+    would compute another one (an order whose order time changes), so a key
+    never has copies in two partitions.  Finding those stored values is a
+    semi join of the table's key and partition columns with the batch's keys.
+    """
     spark = rows.sparkSession
-    touched = rows.select(partition_col).distinct()
     existing = read_if_exists(spark, path)
+    if existing is not None and keep_stored_partition:
+        stored = (existing.select(*keys, F.col(partition_col).alias("_stored"))
+                  .join(rows.select(*keys).distinct(), keys, "left_semi"))
+        rows = (rows.join(stored, keys, "left")
+                .withColumn(partition_col, F.coalesce(F.col("_stored"), F.col(partition_col))).drop("_stored"))
+    touched = materialize(rows.select(partition_col).distinct())
     merged_in = rows
     if existing is not None:
         # one row per touched partition value: a small, bounded broadcast
         old = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*rows.columns)
         merged_in = rows.unionByName(old)
     payload = [c for c in rows.columns if c not in keys]
-    merged = materialize(latest_by(merged_in, keys, order, payload))
-    (merged.write.mode("overwrite").partitionBy(partition_col)
+    merged = latest_by(merged_in, keys, order, payload)
+    # Range clustering on (partition, key) before the write gives each task a
+    # contiguous run of partition values: a few files per task instead of one
+    # per partition value.  Dynamic overwrite stages the new files and
+    # replaces a partition only at job commit, after every task has read the
+    # old files it merges.
+    clustered = clustered_for_write(merged, [partition_col], [k for k in keys if k != partition_col])
+    (clustered.write.mode("overwrite").partitionBy(partition_col)
      .option("partitionOverwriteMode", "dynamic").parquet(path))
     return touched
 

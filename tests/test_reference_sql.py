@@ -18,7 +18,8 @@ CASES = [
         "hourly_weather_fallback", "kpi_delivery_daily", "kpi_driver_performance_daily", "kpi_menu_item_sales",
         "kpi_cuisine_performance", "kpi_weather_daily", "zone_sla_from_orders", "weekday_sla",
         "cuisine_summary", "menu_category_summary", "category_popularity", "top_dishes",
-        "latest_restaurant_report", "top_restaurants", "restaurant_matrix", "headline_kpis", "profile_tables")
+        "latest_restaurant_report", "top_restaurants", "restaurant_matrix", "headline_kpis", "profile_tables",
+        "restaurant_sla", "driver_sla")
 ] + [(eta, warehouse_sql, "delivery_features")]
 
 
