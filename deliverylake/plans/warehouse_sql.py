@@ -293,3 +293,15 @@ s AS (SELECT driver_id, {_DELIVERED_STATS}
       FROM silver_orders WHERE status = 'DELIVERED' AND driver_id IS NOT NULL GROUP BY driver_id)
 SELECT s.driver_id, d.zone, d.rating, s.orders, s.avg_delivery_min, s.breach_pct
 FROM s LEFT JOIN silver_drivers d USING (driver_id) ORDER BY s.driver_id"""
+
+RECENT_ACTIVITY = f"""WITH {SILVER_CTES},
+o AS (SELECT order_time AS activity_time, 'order' AS kind, order_id AS ref_id FROM silver_orders
+      ORDER BY order_time DESC, order_id DESC LIMIT 10),
+r AS (SELECT ingest_timestamp AS activity_time, 'report' AS kind, restaurant_id AS ref_id FROM silver_reports
+      ORDER BY ingest_timestamp DESC, restaurant_id DESC, report_date DESC LIMIT 5),
+u AS (SELECT *, row_number() OVER (ORDER BY activity_time DESC, ref_id DESC) AS i, 0 AS part FROM o
+      UNION ALL
+      SELECT *, row_number() OVER (ORDER BY activity_time DESC, ref_id DESC) + 10 AS i, 1 AS part FROM r)
+SELECT CAST(i AS INTEGER) AS seq, activity_time, strftime(activity_time, '%H:%M:%S') AS clock, kind, ref_id,
+       '' AS details
+FROM u ORDER BY seq"""

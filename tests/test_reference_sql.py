@@ -33,3 +33,19 @@ def test_matches_reference_sql(spark, mid_root, module, sql_module, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, module, sql_module, name):
     from tests.compare import assert_same_rows
     assert_same_rows(getattr(module, name)(spark, odd_root), getattr(sql_module, name.upper()), odd_root)
+
+
+JOB_CASES = ("bronze_to_silver", "refresh_warehouse", "publish_kpi_marts", "dashboard_snapshot")
+
+
+@pytest.mark.parametrize("name", JOB_CASES)
+def test_job_counts_match_reference_sql(spark, small_root, name):
+    from deliverylake.plans import jobs, jobs_sql
+    from tests.compare import assert_same_rows
+    assert_same_rows(getattr(jobs, name)(spark, small_root), getattr(jobs_sql, name.upper()), small_root)
+
+
+def test_recent_activity_matches_reference_sql_apart_from_details(spark, mid_root):
+    from tests.compare import assert_same_rows
+    assert_same_rows(warehouse.recent_activity(spark, mid_root), warehouse_sql.RECENT_ACTIVITY, mid_root,
+                     ignore=("details",))
