@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deliverylake.session import materialize, shuffle_partitions
+from deliverylake.session import materialize
 
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row position within the partition in the lower 33 bits.
@@ -28,8 +28,11 @@ def with_dense_key(df: DataFrame, order_cols: list[str], key: str, partitions: i
     ``order_cols`` should be unique per row; ties get distinct keys in an
     arbitrary order.  The result is materialised (checkpointed).
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Without an explicit count adaptive execution sizes the ranges from the
+    # real data (a small dimension gets a few tasks); coalesced ranges stay
+    # contiguous, so partition order is still key order.
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    ranged = (ranged.sortWithinPartitions(*order_cols)
               .withColumn("_mono", F.monotonically_increasing_id()))
     ranged = materialize(ranged.withColumn("_part", F.shiftright(F.col("_mono"), _POSITION_BITS)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylake.functions.columns import (KPI_PERIODS, SLA_LIMIT_MINUTES, delay_minutes,
-                                            performance_band, period_rank, ratio_or_zero,
+                                            performance_band, ratio_or_zero,
                                             round_half_ceiling, DELAY_BAND_LIMITS, TIME_BAND_LIMITS)
 
 
@@ -164,7 +164,3 @@ def zone_performance_bands(zone_perf: DataFrame) -> DataFrame:
         "avg_delay_min",
         performance_band("avg_delay_min", *DELAY_BAND_LIMITS).alias("delay_band"),
     ).orderBy("zone")
-
-
-def period_order(df: DataFrame) -> DataFrame:
-    return df.orderBy(period_rank("time_period"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deliverylake import schemas
 from deliverylake.functions.columns import delivery_minutes, round_half_ceiling, sla_breached
-from deliverylake.operators.warehouse import small_side
+from deliverylake.operators.warehouse import join_items_to_menu, small_side
 
 REPORT_MEASURES = ("avg_prep_time", "avg_rating", "orders_count", "cancel_rate", "avg_tip")
 
@@ -40,7 +40,7 @@ def restaurant_matrix(latest: DataFrame) -> DataFrame:
 def top_dishes(items: DataFrame, menu_dim: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most ordered dish names over all restaurants and statuses."""
     names = small_side(menu_dim.select("menu_item_key", "item_name"))
-    per_name = (items.where(F.col("menu_item_key").isNotNull()).join(names, "menu_item_key")
+    per_name = (join_items_to_menu(items.where(F.col("menu_item_key").isNotNull()), names)
                 .groupBy("item_name").agg(F.sum("quantity").alias("quantity")))
     ranked = _ranked(per_name, [F.desc("quantity"), F.asc("item_name")], k)
     return ranked.select("rank", "item_name", "quantity").orderBy("rank")
@@ -49,7 +49,7 @@ def top_dishes(items: DataFrame, menu_dim: DataFrame, k: int = 10) -> DataFrame:
 def category_popularity(items: DataFrame, menu_dim: DataFrame) -> DataFrame:
     """Quantity per menu category and its share of all quantity."""
     cats = small_side(menu_dim.select("menu_item_key", "category"))
-    per_cat = (items.join(cats, "menu_item_key").groupBy("category")
+    per_cat = (join_items_to_menu(items, cats).groupBy("category")
                .agg(F.sum("quantity").alias("quantity")))
     # one row per category: the total is a window over a bounded result
     total = F.sum("quantity").over(Window.partitionBy())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import delivery_minutes, order_hour, sla_breached
+from deliverylake.functions.columns import delivery_minutes, normalize_item_key, order_hour, sla_breached
 from deliverylake.operators.keys import with_dense_key
 from deliverylake.sources.ingest import conform
 
@@ -155,3 +155,35 @@ def hourly_weather_fallback(orders: DataFrame, weather: DataFrame) -> DataFrame:
             .select("order_id", "order_hour", F.col("_w.zone").alias("weather_zone"),
                     F.col("_w.condition").alias("weather_condition"),
                     F.col("_w.temperature").alias("temperature")))
+
+
+# Item-to-menu key pairs in order of preference: (item side, menu side).
+ITEM_MENU_KEY_PAIRS = (
+    ("menu_item_key", "menu_item_key"),
+    ("menu_item_id", "menu_item_id"),
+    ("item_id", "item_id"),
+    ("menu_item_key", "item_id"),
+    ("menu_item_id", "item_id"),
+)
+
+
+def join_items_to_menu(items: DataFrame, menu: DataFrame) -> DataFrame:
+    """Inner join of item rows to menu rows on the first key pair both schemas can compare.
+
+    When the items carry a menu item id but no surrogate key and the menu
+    carries item ids, both sides are compared on the id with every ``M``
+    removed (``M412`` meets ``412``).  Otherwise the first pair from
+    ``ITEM_MENU_KEY_PAIRS`` present on both sides with the same type is
+    used; a pair of different types (a numeric key against a text id) is
+    skipped.  Without any usable pair the join fails instead of guessing.
+    """
+    item_types, menu_types = dict(items.dtypes), dict(menu.dtypes)
+    if "item_id" in menu_types and "menu_item_key" not in item_types and "menu_item_id" in item_types:
+        return items.join(menu, normalize_item_key(items["menu_item_id"]) == normalize_item_key(menu["item_id"]))
+    for left, right in ITEM_MENU_KEY_PAIRS:
+        if left in item_types and right in menu_types and item_types[left] == menu_types[right]:
+            if left == right:
+                return items.join(menu, left)
+            return items.join(menu, items[left] == menu[right])
+    raise ValueError(f"no comparable key between item columns {sorted(item_types)} "
+                     f"and menu columns {sorted(menu_types)}")

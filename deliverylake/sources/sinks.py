@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 
 def clustered_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
-    """Range-partition ``df`` on the table's partition columns plus a splitting key."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *partition_by, *(cluster_by or []))
+    """Range-partition ``df`` on the table's partition columns plus a splitting key.
+
+    No partition count is fixed, so adaptive execution sizes the ranges from
+    the data actually written.
+    """
+    return df.repartitionByRange(*partition_by, *(cluster_by or []))
 
 
 class TableStore:
