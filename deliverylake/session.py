@@ -71,7 +71,11 @@ def materialize(df: DataFrame) -> DataFrame:
     twice.  Later scans prune columns and push filters into the table.
     """
     path = f"{checkpoint_root(df.sparkSession)}/materialized/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    # A private, uniquely named table read only after the job succeeds: the
+    # committer may move task output into place at task commit (algorithm 2)
+    # instead of renaming every file again at job commit.
+    (df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
