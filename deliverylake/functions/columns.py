@@ -22,6 +22,8 @@ TIME_BAND_LIMITS = (35, 45)
 DELAY_BAND_LIMITS = (1, 3)
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _c(c) -> Column:
@@ -39,9 +41,27 @@ def unpack_items(text) -> Column:
     return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, ","))
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """The UTC hour of day (0-23) of an instant, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def utc_clock(ts) -> Column:
+    """The UTC wall-clock time of an instant as HH:mm:ss."""
+    seconds = F.pmod(F.floor(F.unix_micros(_c(ts)) / F.lit(1_000_000)), F.lit(86_400))
+    return F.format_string("%02d:%02d:%02d", (seconds / 3600).cast("int"), (seconds % 3600 / 60).cast("int"),
+                           (seconds % 60).cast("int"))
+
+
 def order_hour(ts) -> Column:
-    """Timestamp floored to its hour (session time zone UTC)."""
-    return F.date_trunc("hour", _c(ts))
+    """Instant floored to its UTC hour (hours are whole in every offset the data uses)."""
+    micros = F.unix_micros(_c(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
 def delivery_minutes(start, end) -> Column:
@@ -55,16 +75,16 @@ def sla_breached(minutes, limit: float = SLA_LIMIT_MINUTES) -> Column:
 
 
 def time_of_day(ts) -> Column:
-    """Three ML buckets: hours 6-11 Morning, 12-17 Afternoon, all others Evening."""
-    h = F.hour(_c(ts))
+    """Three ML buckets by UTC hour: 6-11 Morning, 12-17 Afternoon, all others Evening."""
+    h = utc_hour(ts)
     return (F.when(h.between(6, 11), "Morning")
             .when(h.between(12, 17), "Afternoon")
             .otherwise("Evening"))
 
 
 def time_period(ts) -> Column:
-    """Four KPI periods: hours 0-5 Night, 6-11 Morning, 12-17 Afternoon, 18-23 Evening."""
-    h = F.hour(_c(ts))
+    """Four KPI periods by UTC hour: 0-5 Night, 6-11 Morning, 12-17 Afternoon, 18-23 Evening."""
+    h = utc_hour(ts)
     return (F.when(h < 6, "Night")
             .when(h < 12, "Morning")
             .when(h < 18, "Afternoon")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import order_hour, time_period
+from deliverylake.functions.columns import order_hour, time_period, utc_date
 from deliverylake.operators.warehouse import small_side
 
 MART_KEYS = ("order_date", "time_period")
@@ -47,7 +47,7 @@ def breach_fraction_4dp() -> Column:
 
 
 def with_mart_keys(facts: DataFrame) -> DataFrame:
-    return facts.withColumns({"order_date": F.to_date("order_time"), "time_period": time_period("order_time")})
+    return facts.withColumns({"order_date": utc_date("order_time"), "time_period": time_period("order_time")})
 
 
 def delivered_with_zone(facts: DataFrame, drivers_dim: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import delivery_minutes, round_half_ceiling, sla_breached
+from deliverylake.functions.columns import delivery_minutes, round_half_ceiling, sla_breached, utc_clock, utc_date
 from deliverylake.operators.warehouse import join_items_to_menu, small_side
 
 REPORT_MEASURES = ("avg_prep_time", "avg_rating", "orders_count", "cancel_rate", "avg_tip")
@@ -58,7 +58,7 @@ def category_popularity(items: DataFrame, menu_dim: DataFrame) -> DataFrame:
 
 def weekday_sla(facts: DataFrame) -> DataFrame:
     """Delivered orders by weekday (Monday 0): distinct days, orders, mean minutes, breach %."""
-    rows = facts.where(F.col("status") == "DELIVERED").withColumn("_date", F.to_date("order_time"))
+    rows = facts.where(F.col("status") == "DELIVERED").withColumn("_date", utc_date("order_time"))
     return (rows.groupBy(F.weekday("_date").cast("int").alias("weekday"))
             .agg(F.count_distinct("_date").alias("days"), F.count(F.lit(1)).alias("orders"),
                  F.avg("delivery_minutes").alias("avg_delivery_min"),
@@ -103,7 +103,7 @@ def menu_category_summary(menu_sales: DataFrame) -> DataFrame:
 def headline_kpis(kpi: DataFrame, facts: DataFrame) -> DataFrame:
     """Cards for the latest KPI date: orders, mean minutes, mean breach fraction, that day's revenue."""
     latest = kpi.agg(F.max("order_date")).scalar()
-    revenue = (facts.where(F.to_date("order_time") == latest)
+    revenue = (facts.where(utc_date("order_time") == latest)
                .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast(schemas.MONEY))).scalar()
     day = kpi.where(F.col("order_date") == latest)
     return day.agg(F.sum("orders").alias("total_orders"), F.avg("avg_delivery_min").alias("avg_delivery_min"),
@@ -137,7 +137,7 @@ def recent_activity(orders: DataFrame, reports: DataFrame, n_orders: int = 10, n
     # at most n_orders + n_reports rows: numbering them is a bounded sort
     seq = F.row_number().over(Window.orderBy("_part", F.desc("activity_time"), F.desc("_t1"), F.desc("_t2")))
     return both.select(seq.cast("int").alias("seq"), "activity_time",
-                       F.date_format("activity_time", "HH:mm:ss").alias("clock"), "kind", "ref_id",
+                       utc_clock("activity_time").alias("clock"), "kind", "ref_id",
                        "details").orderBy("seq")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
+from deliverylake.functions.columns import utc_date
 from deliverylake.operators import eta, insights, marts, panels
 from deliverylake.plans.eta import EtaRun
 from deliverylake.plans.warehouse import Warehouse
@@ -69,7 +70,7 @@ def bronze_to_silver_job(spark: SparkSession, raw_root: str, store: TableStore,
     """Load all five raw sources into silver tables (orders partitioned by order date)."""
     w = Warehouse(spark, raw_root, run_ts)
     stamp = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
-    store.write(w.orders.withColumn("order_date", F.to_date("order_time")), "silver_orders", ["order_date"],
+    store.write(w.orders.withColumn("order_date", utc_date("order_time")), "silver_orders", ["order_date"],
                 ["order_id"])
     store.write(w.menu, "silver_menu_items")
     store.write(w.drivers.withColumn("ingest_timestamp", stamp), "silver_drivers")
@@ -92,7 +93,7 @@ def refresh_warehouse_job(w: Warehouse, store: TableStore) -> list[str]:
     store.write(w.dim_drivers, "dim_drivers")
     store.write(w.dim_restaurants, "dim_restaurants")
     store.write(w.dim_menu_items, "dim_menu_items")
-    store.write(w.fact_orders.withColumn("order_date", F.to_date("order_time")), "fact_orders", ["order_date"],
+    store.write(w.fact_orders.withColumn("order_date", utc_date("order_time")), "fact_orders", ["order_date"],
                 ["order_key"])
     store.write(w.fact_order_items, "fact_order_items")
     check_order_totals(store.read(w.spark, "fact_orders"), store.read(w.spark, "fact_order_items"))

@@ -59,3 +59,16 @@ def test_calendar_columns(spark):
     out = df.select(*[v.alias(k) for k, v in c.calendar_columns("d").items()]).collect()
     assert (out[0].weekday, out[0].is_weekend) == (5, True)
     assert (out[1].weekday, out[1].is_weekend, out[1].month) == (0, False, 5)
+
+
+def test_utc_columns_ignore_the_session_time_zone(spark):
+    ts = dt.datetime(2024, 5, 1, 23, 30, 15)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        r = df.select(c.utc_date("ts").alias("d"), c.utc_hour("ts").alias("h"), c.utc_clock("ts").alias("k"),
+                      c.time_period("ts").alias("p")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (r.d, r.h, r.k, r.p) == (dt.date(2024, 5, 1), 23, "23:30:15", "Evening")
