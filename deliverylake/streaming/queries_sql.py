@@ -24,7 +24,7 @@ WHERE o.status = 'DELIVERED' GROUP BY d.zone ORDER BY d.zone NULLS LAST"""
 
 STREAM_METRIC_HISTORY = f"""WITH {SILVER_CTES},
 w AS (
-  SELECT make_timestamp(epoch_us(o.delivery_time) // 5000000 * 5000000) AS window_start,
+  SELECT to_timestamp(epoch_us(o.delivery_time) // 5000000 * 5) AS window_start,
          count(*) AS orders, avg({_MINUTES}) AS avg_delivery_min
   FROM silver_orders o WHERE o.status = 'DELIVERED' AND o.delivery_time IS NOT NULL GROUP BY 1
 )
