@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from deliverylake.functions.columns import (KPI_PERIODS, SLA_LIMIT_MINUTES, delay_minutes,
                                             performance_band, ratio_or_zero,
                                             round_half_ceiling, DELAY_BAND_LIMITS, TIME_BAND_LIMITS)
+from deliverylake.operators.quantiles import discrete_quantiles
 
 
 def _whole_row_sums():
@@ -109,18 +110,14 @@ def sla_by_time_period(kpi: DataFrame) -> DataFrame:
 def period_quartiles(kpi: DataFrame) -> DataFrame:
     """Per period: min, q1, median, q3, max of the rows' mean minutes, x[floor(p*n)] (no interpolation).
 
-    ``percentile_disc(1 - p)`` over descending values picks exactly
-    ``x[floor(p*n)]`` of the ascending order; it is a partial aggregate that
-    keeps one count per distinct value.
+    The quartiles come from distributed ranks, so a period's values are
+    never gathered in one task however large the feed grows.
     """
+    rows = kpi.filter(F.col("time_period").isin(*KPI_PERIODS)).select("time_period", "avg_delivery_min")
     x = F.col("avg_delivery_min")
-
-    def q(p):
-        return _disc_quantile("avg_delivery_min", p)
-
-    stats = (kpi.filter(F.col("time_period").isin(*KPI_PERIODS)).groupBy("time_period")
-             .agg(F.min(x).alias("min_min"), q(0.25).alias("q1"), q(0.5).alias("median"),
-                  q(0.75).alias("q3"), F.max(x).alias("max_min")))
+    ends = rows.groupBy("time_period").agg(F.min(x).alias("min_min"), F.max(x).alias("max_min"))
+    quarts = discrete_quantiles(rows, "time_period", "avg_delivery_min", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    stats = ends.join(quarts, "time_period")
     full = periods_frame(kpi.sparkSession).join(F.broadcast(stats), "time_period", "left")
     cols = ["min_min", "q1", "median", "q3", "max_min"]
     return full.orderBy("_pos").select("time_period", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
