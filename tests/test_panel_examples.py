@@ -152,3 +152,32 @@ def test_split_at_middle_date(spark):
 def test_latest_date_rows(kpi):
     rows = panels.latest_kpi_date_rows(kpi).collect()
     assert {r.order_date for r in rows} == {D2} and len(rows) == 2
+
+
+def test_zero_order_groups_give_zero_rates_and_no_price(spark):
+    from decimal import Decimal
+    from deliverylake.operators import reports
+    rows = [(D1, "Morning", "Z9", "Fog", 0, 0.0, 0.0)]
+    k = kpi_frame(spark, rows)
+    w = panels.sla_by_weather(k).collect()[0]
+    assert (w.breach_pct, w.avg_delivery_min, w.orders) == (0.0, 0.0, 0)
+    z = panels.driver_zone_performance(k).collect()[0]
+    assert (z.avg_delivery_min, z.breach_pct) == (0.0, 0.0)
+    sales = spark.createDataFrame([(D1, "Morning", "Thai", 0, Decimal("0.00"))],
+                                  "order_date date, time_period string, category string, "
+                                  "total_items_sold bigint, total_sales decimal(18,2)")
+    m = reports.menu_category_summary(sales).collect()[0]
+    assert m.items == 0 and m.price_per_item is None and m.sales == 0.0
+
+
+def test_batch_without_night_rows_keeps_nights_running_minimum(spark):
+    from deliverylake.streaming import kpi
+    rows = [(1, 0, D1, "Night", "Z1", "Sunny", 10, 30.0, 0.1), (1, 1, D1, "Morning", "Z1", "Sunny", 10, 40.0, 0.1),
+            (2, 0, D2, "Morning", "Z1", "Sunny", 10, 50.0, 0.2), (2, 1, D2, "Morning", "Z2", "Rain", 30, 20.0, 0.2)]
+    ledger = spark.createDataFrame(rows, schemas.KPI_ROWS)
+    got = {r.time_period: r for r in kpi.sla_by_period_merged(ledger).collect()}
+    assert got["Night"].min_min == 30.0 and got["Night"].max_min == 30.0 and got["Night"].orders == 10
+    assert got["Afternoon"].min_min == 0.0 and got["Afternoon"].orders == 0
+    # Morning: batch 1 median 40 (10 orders), batch 2 median x[1] of [20, 50] = 50 (40 orders)
+    assert got["Morning"].median == pytest.approx((40 * 10 + 50 * 40) / 50)
+    assert got["Morning"].min_min == 20.0
