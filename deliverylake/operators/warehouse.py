@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deliverylake import schemas
 from deliverylake.functions.columns import delivery_minutes, normalize_item_key, order_hour, sla_breached
-from deliverylake.operators.keys import with_dense_key
+from deliverylake.operators.keys import SINGLE_TASK_ROW_LIMIT, with_dense_key
 from deliverylake.sources.ingest import conform
 
 # Initial SCD-2 stamp: every dimension row is the current version from the
@@ -47,7 +47,8 @@ def _run_time(run_ts) -> Column:
 
 def dim_drivers(drivers: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per silver driver, keyed 1..N in text order of ``driver_id``."""
-    keyed = with_dense_key(drivers.select("driver_id", "name", "rating", "zone"), ["driver_id"], "driver_key")
+    keyed = with_dense_key(drivers.select("driver_id", "name", "rating", "zone"), ["driver_id"], "driver_key",
+                           single_task_limit=SINGLE_TASK_ROW_LIMIT)
     return conform(stamp_current_version(keyed.withColumn("ingest_timestamp", _run_time(run_ts))),
                    schemas.DIM_DRIVERS)
 
@@ -70,7 +71,7 @@ def restaurant_cuisine(menu: DataFrame) -> DataFrame:
 def dim_restaurants(reports: DataFrame, menu: DataFrame) -> DataFrame:
     """One row per restaurant that reports: key, last known prep time, cuisine, version stamp."""
     ids = reports.select("restaurant_id").distinct()
-    keyed = with_dense_key(ids, ["restaurant_id"], "restaurant_key")
+    keyed = with_dense_key(ids, ["restaurant_id"], "restaurant_key", single_task_limit=SINGLE_TASK_ROW_LIMIT)
     out = (keyed.join(last_prep_time(reports), "restaurant_id", "left")
            .join(restaurant_cuisine(menu), "restaurant_id", "left")
            .withColumn("active_flag", F.lit(True)))
@@ -79,7 +80,7 @@ def dim_restaurants(reports: DataFrame, menu: DataFrame) -> DataFrame:
 
 def dim_menu_items(menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every silver menu item with its key and its restaurant's key (null if the restaurant has none)."""
-    keyed = with_dense_key(menu, ["item_id"], "menu_item_key")
+    keyed = with_dense_key(menu, ["item_id"], "menu_item_key", single_task_limit=SINGLE_TASK_ROW_LIMIT)
     rkeys = small_side(restaurants.select("restaurant_id", "restaurant_key"))
     return conform(keyed.join(rkeys, "restaurant_id", "left"), schemas.DIM_MENU_ITEMS)
 
