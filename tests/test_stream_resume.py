@@ -68,6 +68,9 @@ def test_gold_load_resume_and_replay(spark, small_root, copy_root, tmp_path):
     assert facts.select("order_key").distinct().count() == facts.count()
     items = spark.read.parquet(gold.fact_order_items)
     assert items.select("order_item_key").distinct().count() == items.count()
+    keymap = spark.read.parquet(gold.order_keys).select("order_id", F.col("order_key").alias("mapped"))
+    assert keymap.count() == facts.count()
+    assert facts.join(keymap, "order_id").where(F.col("order_key") != F.col("mapped")).count() == 0
 
 
 def test_kpi_ledger_counts_a_replayed_batch_once(spark, small_root, copy_root, tmp_path):
