@@ -109,3 +109,21 @@ def test_ewma_worked_example(spark):
     assert got["Z1"][0] == pytest.approx(50.8) and got["Z1"][1] == 3 and got["Z2"][0] == pytest.approx(10.0)
     daily = {r.zone: r.value for r in kpi.smoothed(per_batch, "zone", "x", 0.3).collect()}
     assert daily["Z1"] == pytest.approx(51.8)
+
+
+def test_live_orders_count_once_across_batches_and_late_files(spark, small_root, copy_root, tmp_path):
+    from tests.compare import assert_same_rows
+    from deliverylake.operators import reports
+    from deliverylake.plans.dashboard import clean_kpi
+    # newest versions first, then older ones days behind them, then a replay
+    parts = list(reversed(_split_copy(spark, small_root, "order_feed", "file_modified", 3)))
+    ids, cp = str(tmp_path / "live_ids"), str(tmp_path / "cp")
+    for p in parts + [parts[0]]:
+        _append(p, copy_root, "order_feed")
+    orders.collect_live_order_ids(stream_raw(spark, copy_root, "order_feed", 1), ids, cp)
+    stored = spark.read.parquet(ids)
+    assert stored.count() == stored.select("order_id").distinct().count()
+    w = Warehouse(spark, small_root)
+    result = orders.live_headline(reports.headline_kpis(clean_kpi(spark, small_root), w.fact_orders),
+                                  stored, w.fact_orders)
+    assert_same_rows(result, queries_sql.STREAM_HEADLINE, small_root)
