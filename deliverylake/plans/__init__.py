@@ -1,0 +1 @@
+"""Query functions f(spark, root) over the raw tables, whole jobs, and their reference SQL."""
