@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 
 def clustered_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
-    """Range-partition ``df`` on the table's partition columns plus a splitting key.
+    """Range-partition ``df`` on the table's partition columns plus a splitting key, sorted within tasks.
 
     No partition count is fixed, so adaptive execution sizes the ranges from
-    the data actually written.
+    the data actually written.  Sorting by the key inside each task makes the
+    files' row-group statistics on the key narrow, so key lookups skip most
+    row groups.
     """
-    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+    cols = [*partition_by, *(cluster_by or [])]
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
 class TableStore:
