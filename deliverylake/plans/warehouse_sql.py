@@ -305,3 +305,13 @@ u AS (SELECT *, row_number() OVER (ORDER BY activity_time DESC, ref_id DESC) AS
 SELECT CAST(i AS INTEGER) AS seq, activity_time, strftime(activity_time, '%H:%M:%S') AS clock, kind, ref_id,
        '' AS details
 FROM u ORDER BY seq"""
+
+# The two tables below carry the load time, which SQL cannot state; the
+# column is NULL here and left out of comparisons.
+FACT_ORDERS = f"""WITH {STAR_CTES}
+SELECT *, CAST(NULL AS TIMESTAMP WITH TIME ZONE) AS inserted_at FROM fact_orders ORDER BY order_key"""
+
+DIM_DRIVERS = f"""WITH {STAR_CTES}
+SELECT driver_key, driver_id, name, rating, zone, CAST(NULL AS TIMESTAMP WITH TIME ZONE) AS ingest_timestamp,
+       DATE '2024-04-01' AS record_start_date, DATE '9999-12-31' AS record_end_date, true AS is_current
+FROM dim_drivers ORDER BY driver_key"""

@@ -49,3 +49,11 @@ def test_recent_activity_matches_reference_sql_apart_from_details(spark, mid_roo
     from tests.compare import assert_same_rows
     assert_same_rows(warehouse.recent_activity(spark, mid_root), warehouse_sql.RECENT_ACTIVITY, mid_root,
                      ignore=("details",))
+
+
+@pytest.mark.parametrize("name,stamp", [("fact_orders", "inserted_at"), ("dim_drivers", "ingest_timestamp")])
+def test_stamped_tables_match_reference_sql_apart_from_the_load_time(spark, mid_root, odd_root, name, stamp):
+    from tests.compare import assert_same_rows
+    for root in (mid_root, odd_root):
+        assert_same_rows(getattr(warehouse, name)(spark, root), getattr(warehouse_sql, name.upper()), root,
+                         ignore=(stamp,))
