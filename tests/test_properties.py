@@ -39,3 +39,18 @@ def test_half_up_rounding_of_exact_halves(spark, cents):
         exact = Decimal(v).quantize(Decimal("0.0001"))
         shifted = (exact * 10 + Decimal("0.5")).to_integral_value(rounding="ROUND_FLOOR") / 10  # floor(10x + 1/2) / 10
         assert abs(r - float(shifted)) < 1e-9
+
+
+def test_silver_loads_do_not_depend_on_row_order_or_partitioning(spark, odd_root):
+    from pyspark.sql import functions as F
+
+    from deliverylake.sources import ingest
+    from deliverylake.sources.raw import read_raw
+    loads = {"order_feed": ingest.ingest_orders, "menu_dump": ingest.ingest_menu_items,
+             "driver_roster": ingest.ingest_drivers, "restaurant_reports": ingest.ingest_restaurant_reports,
+             "weather_readings": ingest.ingest_weather}
+    for table, load in loads.items():
+        raw = read_raw(spark, odd_root, table)
+        shuffled = raw.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+        a, b = load(raw), load(shuffled)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, table
