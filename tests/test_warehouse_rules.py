@@ -134,3 +134,17 @@ def test_items_join_the_menu_on_the_first_comparable_key(spark):
     # a numeric key never meets a text id: no usable pair is an error, not a guess
     with pytest.raises(ValueError):
         join_items_to_menu(keyed_items, menu)
+
+
+def test_loading_twice_gives_the_same_silver_and_star_tables(spark, small_root, tmp_path):
+    from deliverylake.plans import jobs
+    from deliverylake.sources.sinks import TableStore
+    stores = [TableStore(str(tmp_path / f"run{i}")) for i in (1, 2)]
+    for store in stores:
+        jobs.bronze_to_silver_job(spark, small_root, store)
+        jobs.refresh_warehouse_job(jobs.SilverWarehouse(spark, small_root, store), store)
+    stamps = {"silver_drivers": ["ingest_timestamp"], "dim_drivers": ["ingest_timestamp"],
+              "fact_orders": ["inserted_at"]}
+    for name in (*jobs.SILVER_TABLES, *jobs.STAR_TABLES):
+        a, b = (s.read(spark, name).drop(*stamps.get(name, [])) for s in stores)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, name
