@@ -148,3 +148,14 @@ def test_loading_twice_gives_the_same_silver_and_star_tables(spark, small_root,
     for name in (*jobs.SILVER_TABLES, *jobs.STAR_TABLES):
         a, b = (s.read(spark, name).drop(*stamps.get(name, [])) for s in stores)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0, name
+
+
+def test_surrogate_keys_are_dense_in_every_star_table(spark, mid_root):
+    from deliverylake.plans.warehouse import Warehouse
+    w = Warehouse(spark, mid_root)
+    for df, key in ((w.dim_drivers, "driver_key"), (w.dim_restaurants, "restaurant_key"),
+                    (w.dim_menu_items, "menu_item_key"), (w.fact_orders, "order_key"),
+                    (w.fact_order_items, "order_item_key")):
+        n, lo, hi, distinct = df.selectExpr("count(*)", f"min({key})", f"max({key})",
+                                            f"count(DISTINCT {key})").first()
+        assert (lo, hi, distinct) == (1, n, n), key
