@@ -159,3 +159,15 @@ def test_surrogate_keys_are_dense_in_every_star_table(spark, mid_root):
         n, lo, hi, distinct = df.selectExpr("count(*)", f"min({key})", f"max({key})",
                                             f"count(DISTINCT {key})").first()
         assert (lo, hi, distinct) == (1, n, n), key
+
+
+def test_weather_split_sums_back_to_the_delivery_mart(spark, mid_root):
+    from pyspark.sql import functions as F
+
+    from deliverylake.plans.warehouse import Warehouse
+    w = Warehouse(spark, mid_root)
+    keys = ["order_date", "time_period", "zone"]
+    daily = w.kpi_delivery_daily.select(*keys, "orders")
+    summed = w.kpi_weather_daily.groupBy(*keys).agg(F.sum("orders").alias("orders"))
+    assert daily.exceptAll(summed).count() == 0 and summed.exceptAll(daily).count() == 0
+    assert w.kpi_driver_performance_daily.count() == w.kpi_delivery_daily.count()
