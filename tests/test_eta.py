@@ -94,3 +94,9 @@ def test_approximate_quartiles_are_within_one_percent_rank(run):
 def test_mae_counts(run):
     m = eta.eta_mae(run.scored).collect()[0]
     assert m.all_rows == run.split.count() and 0 < m.test_rows < m.all_rows
+
+
+def test_scoring_twice_gives_identical_predictions(run):
+    a = eta.predict_eta(run.loaded_model, run.features)
+    b = eta.predict_eta(run.loaded_model, run.features.repartition(3))
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
