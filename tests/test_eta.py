@@ -100,3 +100,13 @@ def test_scoring_twice_gives_identical_predictions(run):
     a = eta.predict_eta(run.loaded_model, run.features)
     b = eta.predict_eta(run.loaded_model, run.features.repartition(3))
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_encoding_has_one_row_per_labelled_order_and_training_categories(run):
+    encoded = eta.encode_eta_features(run.train, run.split)
+    assert encoded.count() == run.split.count()
+    n_weather = run.train.where(F.col("weather_condition").isNotNull()).select("weather_condition").distinct().count()
+    n_time = run.train.select("time_of_day").distinct().count()
+    widths = encoded.selectExpr("min(size(weather_vec))", "max(size(weather_vec))",
+                                "min(size(time_vec))", "max(size(time_vec))").first()
+    assert tuple(widths) == (n_weather, n_weather, n_time, n_time)
