@@ -127,3 +127,23 @@ def test_live_orders_count_once_across_batches_and_late_files(spark, small_root,
     result = orders.live_headline(reports.headline_kpis(clean_kpi(spark, small_root), w.fact_orders),
                                   stored, w.fact_orders)
     assert_same_rows(result, queries_sql.STREAM_HEADLINE, small_root)
+
+
+def test_a_late_report_never_displaces_a_newer_date(spark, tmp_path):
+    import datetime as dt
+
+    from deliverylake import schemas
+    from deliverylake.operators import reports
+    root = str(tmp_path / "tables")
+    t0 = dt.datetime(2024, 5, 3, 2, 0)
+    on_time = [(dt.date(2024, 5, 2), "R1", 20.0, 4.5, 10, 0.1, 1.0, "restaurant_perf.csv", t0)]
+    late = [(dt.date(2024, 4, 30), "R1", 30.0, 3.0, 5, 0.2, 0.5, "late_perf.csv", t0 + dt.timedelta(days=2))]
+    table, cp = str(tmp_path / "reports"), str(tmp_path / "cp")
+    for rows in (on_time, late):
+        spark.createDataFrame(rows, schemas.RESTAURANT_REPORTS).coalesce(1).write.mode("append") \
+            .parquet(f"{root}/restaurant_reports.parquet")
+        late_reports.stream_late_reports(stream_raw(spark, root, "restaurant_reports", 1), table, cp)
+    stored = late_reports.read_stored_reports(spark, table)
+    assert stored.count() == 2
+    latest = reports.latest_restaurant_report(stored).collect()[0]
+    assert latest.report_date == dt.date(2024, 5, 2) and latest.avg_prep_time == 20.0
