@@ -181,3 +181,15 @@ def test_batch_without_night_rows_keeps_nights_running_minimum(spark):
     # Morning: batch 1 median 40 (10 orders), batch 2 median x[1] of [20, 50] = 50 (40 orders)
     assert got["Morning"].median == pytest.approx((40 * 10 + 50 * 40) / 50)
     assert got["Morning"].min_min == 20.0
+
+
+def test_headline_revenue_is_zero_on_a_day_without_orders(spark):
+    from decimal import Decimal
+    from deliverylake.operators import reports
+    k = kpi_frame(spark, [(dt.date(2030, 1, 1), "Morning", "Z1", "Sunny", 5, 40.0, 0.2),
+                          (dt.date(2030, 1, 1), "Evening", "Z2", "Rain", 7, 50.0, 0.4)])
+    facts = spark.createDataFrame([(1, "O-1", None, None, dt.datetime(2024, 5, 1, 12), None, "PLACED",
+                                    Decimal("9.99"), None, False, dt.datetime(2024, 5, 1, 12))], schemas.FACT_ORDERS)
+    h = reports.headline_kpis(k, facts).collect()[0]
+    assert (h.kpi_date, h.total_orders, h.revenue) == (dt.date(2030, 1, 1), 12, Decimal("0.00"))
+    assert h.avg_delivery_min == pytest.approx(45.0) and h.sla_breach_pct == pytest.approx(0.3)
