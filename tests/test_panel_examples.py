@@ -193,3 +193,12 @@ def test_headline_revenue_is_zero_on_a_day_without_orders(spark):
     h = reports.headline_kpis(k, facts).collect()[0]
     assert (h.kpi_date, h.total_orders, h.revenue) == (dt.date(2030, 1, 1), 12, Decimal("0.00"))
     assert h.avg_delivery_min == pytest.approx(45.0) and h.sla_breach_pct == pytest.approx(0.3)
+
+
+def test_edge_change_with_one_day_and_with_none(spark):
+    one = insights.trend_edge_change(trend_frame(spark, [40], [10])).collect()[0]
+    assert (one.days, one.first_mean, one.last_mean, one.change_pct) == (1, None, 40.0, None)
+    none = insights.trend_edge_change(trend_frame(spark, [], [])).collect()[0]
+    assert (none.days, none.first_mean, none.last_mean, none.change_pct) == (0, None, None, None)
+    verdict = insights.trend_verdict(trend_frame(spark, [], [])).collect()[0]
+    assert verdict.verdict == "insufficient" and verdict.slope is None
