@@ -202,3 +202,17 @@ def test_edge_change_with_one_day_and_with_none(spark):
     assert (none.days, none.first_mean, none.last_mean, none.change_pct) == (0, None, None, None)
     verdict = insights.trend_verdict(trend_frame(spark, [], [])).collect()[0]
     assert verdict.verdict == "insufficient" and verdict.slope is None
+
+
+def test_sunny_as_worst_condition_has_no_extra_minutes(spark):
+    rows = [(D1, "Morning", "Z1", "Sunny", 10, 50.0, 0.9), (D1, "Evening", "Z1", "Rain", 10, 40.0, 0.1)]
+    i = insights.weather_impact(panels.sla_by_weather(kpi_frame(spark, rows))).collect()[0]
+    assert i.worst_condition == "Sunny" and i.extra_min_vs_sunny is None
+    assert i.rain_minus_sunny_min == pytest.approx(-10.0)
+
+
+def test_period_ties_go_to_the_earlier_period(spark):
+    rows = [(D1, "Evening", "Z1", "Sunny", 10, 50.0, 0.5), (D1, "Morning", "Z1", "Sunny", 10, 50.0, 0.5)]
+    p = insights.period_insights(panels.sla_by_time_period(kpi_frame(spark, rows))).collect()[0]
+    assert (p.worst_period, p.slowest_period, p.evening_gap_min, p.evening_direction) == \
+        ("Morning", "Morning", 0.0, "faster")
