@@ -216,3 +216,10 @@ def test_period_ties_go_to_the_earlier_period(spark):
     p = insights.period_insights(panels.sla_by_time_period(kpi_frame(spark, rows))).collect()[0]
     assert (p.worst_period, p.slowest_period, p.evening_gap_min, p.evening_direction) == \
         ("Morning", "Morning", 0.0, "faster")
+
+
+def test_busiest_zone_with_the_longest_delay_is_a_bottleneck(spark):
+    rows = [(D1, "Morning", "Z1", "Sunny", 50, 60.0, 0.9), (D1, "Morning", "Z2", "Sunny", 10, 40.0, 0.1)]
+    w = insights.workload_insights(panels.driver_zone_performance(kpi_frame(spark, rows))).collect()[0]
+    assert (w.busiest_zone, w.longest_delay_zone, w.bottleneck, w.total_orders) == ("Z1", "Z1", True, 60)
+    assert w.longest_delay_min == 15.0 and w.spread == pytest.approx(50 / 30)
