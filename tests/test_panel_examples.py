@@ -223,3 +223,9 @@ def test_busiest_zone_with_the_longest_delay_is_a_bottleneck(spark):
     w = insights.workload_insights(panels.driver_zone_performance(kpi_frame(spark, rows))).collect()[0]
     assert (w.busiest_zone, w.longest_delay_zone, w.bottleneck, w.total_orders) == ("Z1", "Z1", True, 60)
     assert w.longest_delay_min == 15.0 and w.spread == pytest.approx(50 / 30)
+
+
+def test_trend_summary_ties_to_the_earliest_day_and_rounds_half_up(spark):
+    s = insights.trend_summary(trend_frame(spark, [40, 40], [2, 3])).collect()[0]
+    assert (s.peak_breach_date, s.peak_volume_date, s.peak_orders) == (dt.date(2024, 5, 1), dt.date(2024, 5, 2), 3)
+    assert (s.total_orders, s.days, s.mean_daily_orders, s.mean_breach_pct) == (5, 2, 3.0, 40.0)
