@@ -229,3 +229,10 @@ def test_trend_summary_ties_to_the_earliest_day_and_rounds_half_up(spark):
     s = insights.trend_summary(trend_frame(spark, [40, 40], [2, 3])).collect()[0]
     assert (s.peak_breach_date, s.peak_volume_date, s.peak_orders) == (dt.date(2024, 5, 1), dt.date(2024, 5, 2), 3)
     assert (s.total_orders, s.days, s.mean_daily_orders, s.mean_breach_pct) == (5, 2, 3.0, 40.0)
+
+
+def test_zone_series_skips_undated_and_unzoned_rows(spark):
+    rows = [(D1, "Morning", "Z1", "Sunny", 10, 40.0, 0.2), (None, "Morning", "Z1", "Sunny", 99, 99.0, 0.9),
+            (D1, "Morning", "", "Sunny", 99, 99.0, 0.9), (D1, "Night", "Z1", "Rain", 30, 50.0, 0.6)]
+    got = panels.zone_daily_series(kpi_frame(spark, rows)).collect()
+    assert [(r.order_date, r.zone, r.orders, r.avg_delivery_min) for r in got] == [(D1, "Z1", 40, 47.5)]
