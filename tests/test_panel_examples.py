@@ -236,3 +236,9 @@ def test_zone_series_skips_undated_and_unzoned_rows(spark):
             (D1, "Morning", "", "Sunny", 99, 99.0, 0.9), (D1, "Night", "Z1", "Rain", 30, 50.0, 0.6)]
     got = panels.zone_daily_series(kpi_frame(spark, rows)).collect()
     assert [(r.order_date, r.zone, r.orders, r.avg_delivery_min) for r in got] == [(D1, "Z1", 40, 47.5)]
+
+
+def test_zone_means_count_rows_with_zero_orders(spark):
+    rows = [(D1, "Morning", "Z1", "Sunny", 10, 40.0, 0.5), (D1, "Evening", "Z1", "Sunny", 0, 0.0, 0.0)]
+    z = panels.sla_by_zone(kpi_frame(spark, rows)).collect()[0]
+    assert (z.breach_pct, z.avg_delivery_min, z.total_orders) == (pytest.approx(25.0), 20.0, 10)
