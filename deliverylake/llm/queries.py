@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deliverylake.llm.pieces import piece_digests, read_model
+from deliverylake.llm.shingle_join import similar_texts
 from deliverylake.llm.vector_duplicates import near_duplicate_vectors
+from deliverylake.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +19,20 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Vectors that link with others at a cosine of 0.93 or more, and their components."""
     return near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def shingle_join(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share three quarters of their five-word shingles, as components."""
+    return similar_texts(_table(spark, root, "documents"))
+
+
+def piece_encoding(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every text encoded into pieces and decoded again, as digests."""
+    model = read_model(f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return piece_digests(_table(spark, root, "documents"), model)
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
