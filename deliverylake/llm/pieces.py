@@ -3,8 +3,8 @@
 The encoder keeps an agenda of adjacent symbol pairs ordered by the score of
 the piece they would form, and merges the best pair until none is left.  No
 piece of such a vocabulary holds a space mark behind another character, which
-is checked when it is loaded, so texts are encoded word by word and the result
-for a word is kept for the next time.
+is checked when it is loaded.  So a batch of texts is encoded by its distinct
+words, all of them at once, each with an agenda of its own.
 """
 
 from __future__ import annotations
@@ -16,15 +16,17 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from deliverylake.llm.arrow import slices
+from deliverylake.llm.words import spread, units
 
 SPACE = "▁"
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Characters of a word that is merged together with others; a longer one has a heap for its agenda.
+SHORT = 32
 
 
 class PieceCodec:
@@ -47,31 +49,89 @@ class PieceCodec:
             self.spelled[i] = names[i].replace(SPACE, " ")
         for value, i in self.bytes.items():  # surrogates stand for the bytes of a character until the text is whole
             self.spelled[i] = chr(value) if value < 128 else chr(0xDC00 + value)
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, text: str) -> tuple[int, ...]:
-        """Ids of a text whose spaces are marks already, by the agenda of adjacent pairs."""
-        symbols = list(text)
-        if len(symbols) > 64:
-            symbols = self._merge_long(symbols)
-        else:
-            none, rank = len(self.ranks), self.ranks.get
-            agenda = [rank(a + b, none) for a, b in zip(symbols, symbols[1:])]
-            while agenda and (best := min(agenda)) < none:
-                k = agenda.index(best)
-                symbols[k:k + 2] = [symbols[k] + symbols[k + 1]]
-                del agenda[k]
-                if k:
-                    agenda[k - 1] = rank(symbols[k - 1] + symbols[k], none)
-                if k < len(agenda):
-                    agenda[k] = rank(symbols[k] + symbols[k + 1], none)
+
+        self.by_rank = np.array([*(self.ids[p] for p in self.ranks), -1], np.int64)
+        self.symbols = np.full(0x110000, -1, np.int64)  # characters without a piece and of several bytes stay at -1
+        self.symbols[:128] = [self.bytes[b] for b in range(128)]
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        pairs = sorted((self._pair(self.ids[p[:k]], self.ids[p[k:]]), rank) for p, rank in self.ranks.items()
+                       for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
+        self.pairs, self.pair_ranks = (np.array(c, np.int64) for c in zip(*pairs))
+
+    @staticmethod
+    def _pair(left, right):
+        return left * (1 << 32) + right + 1
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the piece that each pair of ids forms, or the number of pieces if it forms none."""
+        pair = self._pair(left, right)
+        at = np.searchsorted(self.pairs, pair).clip(max=len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], len(self.ranks))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one flat array, and how many each word has."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        lengths, ids = np.zeros(len(words), np.int64), [np.zeros(0, np.int64)] * len(words)
+        for low, high in ((0, 8), (8, 12), (12, 18), (18, SHORT)):
+            some = np.flatnonzero((size > low) & (size <= high))
+            if len(some):
+                symbols, lengths[some] = self._merge_short(np.array([words[k] for k in some]), size[some])
+                rest = np.flatnonzero(lengths[some] < 0)
+                for k, row, n in zip(some.tolist(), symbols, lengths[some].tolist()):
+                    ids[k] = row[:n]
+                size[some[rest]] = SHORT + 1
+        for k in np.flatnonzero(size > SHORT).tolist():
+            ids[k] = np.array(self.merge(words[k]), np.int64)
+            lengths[k] = len(ids[k])
+        return np.concatenate(ids) if ids else np.zeros(0, np.int64), lengths
+
+    def _merge_short(self, words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge many words at a time; the length is -1 for those with characters that only bytes can spell."""
+        letters = words.view(np.uint32).reshape(len(words), -1)
+        length = (letters > 0).sum(1)
+        symbols = self.symbols[letters]
+        odd = ((symbols < 0) & (letters > 0)).any(1) | (length != size)
+        symbols[letters == 0] = -1
+        none, last = len(self.ranks), symbols.shape[1] - 1
+        agenda = self._ranks(symbols[:, :-1], symbols[:, 1:])
+        active = np.arange(len(words))
+        out = symbols.copy()
+        column = np.arange(last)
+        while len(active) and last:
+            k = agenda.argmin(1)
+            row = np.arange(len(k))
+            best = agenda[row, k]
+            more = best < none
+            if not more.all():
+                out[active[~more]] = symbols[~more]
+                active, symbols, agenda, k, best = active[more], symbols[more], agenda[more], k[more], best[more]
+                row = row[:len(k)]
+            if not len(active):
+                break
+            symbols[:, :-1] = np.where(column > k[:, None], symbols[:, 1:], symbols[:, :-1])
+            symbols[:, -1] = -1
+            symbols[row, k] = self.by_rank[best]
+            agenda[:, :-1] = np.where(column[:-1] >= k[:, None], agenda[:, 1:], agenda[:, :-1])
+            agenda[:, -1] = none
+            right = np.minimum(k, last - 1)
+            agenda[row, right] = self._ranks(symbols[row, right], symbols[row, right + 1])
+            left = np.maximum(k - 1, 0)
+            agenda[row, left] = self._ranks(symbols[row, left], symbols[row, left + 1])
+        length = (out >= 0).sum(1)
+        length[odd] = -1
+        return out, length
+
+    def merge(self, text: str) -> list[int]:
+        """Ids of one word of any length and any characters."""
         out: list[int] = []
-        for symbol in symbols:
+        for symbol in self._merge_long(list(text)):
             if symbol in self.ids:
                 out.append(self.ids[symbol])
             else:
                 out.extend(self.bytes[b] for b in symbol.encode("utf-8"))
-        return tuple(out)
+        return out
 
     def _merge_long(self, symbols: list[str]) -> list[str]:
         """The same merges with the agenda as a heap, whose cost does not grow with the square of the length."""
@@ -94,27 +154,31 @@ class PieceCodec:
                 heapq.heappush(agenda, (self.ranks[wider], left, wider))
         return [s for s in symbols if s]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words (without their one leading space) and check them against the library."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(words) if not self.known else [w for w in words if w not in self.known]
-        for start in range(0, len(new), 4096):
-            some = new[start:start + 4096]
-            for word, expected in zip(some, self.library.encode(some, num_threads=1)):
-                ids = self.merge(SPACE + word.replace(" ", SPACE))
-                if word and list(ids) != expected:
-                    raise ValueError(f"the library encodes {word!r} as {expected}, not {ids}")
-                self.known[word] = ids
-
-    def encode_all(self, texts: list[str | None]) -> Iterator[list[int]]:
-        """The ids of each text, the end id included; null counts as empty."""
-        split = [_split(text) if text else [] for text in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            ids = list(chain.from_iterable(map(self.known.__getitem__, words)))
-            ids.append(self.end)
-            yield ids
+    def encode_all(self, texts: pa.Array) -> Iterator[list[int]]:
+        """The ids of each text, the end id included; null counts as empty.
+
+        The library encodes every distinct word too, and must agree.
+        """
+        found = units(texts)
+        flat, lengths = self.encode_words([SPACE + w for w in found.words])
+        expected = self.library.encode(found.words, num_threads=1)
+        if not np.array_equal(flat, np.fromiter(chain.from_iterable(expected), np.int64)):
+            raise ValueError("the sentencepiece library encodes some words otherwise")
+        ids = flat[spread(lengths, found.places)]
+        ends = np.concatenate(([0], np.cumsum(lengths[found.places])))[np.concatenate(([0], np.cumsum(found.counts)))]
+        for k, plain in enumerate(found.plain.tolist()):
+            if plain:
+                own = ids[ends[k]:ends[k + 1]].tolist()
+            else:
+                text = texts[k].as_py()
+                own = self.merge_text(text) if text else []
+            own.append(self.end)
+            yield own
+
+    def merge_text(self, text: str) -> list[int]:
+        """Ids of a text with several spaces in a row or at an end, which stay in front of their word."""
+        marked = SPACE + text.replace(" ", SPACE)
+        return [i for word in re.findall(f"{SPACE}+[^{SPACE}]+|{SPACE}+$", marked) for i in self.merge(word)]
 
     def decode(self, ids: list[int]) -> bytes:
         """The text of some ids in UTF-8, without the space that encoding puts in front."""
@@ -122,15 +186,6 @@ class PieceCodec:
         return text.removeprefix(" ").encode("utf-8", "surrogateescape")
 
 
-def _split(text: str) -> list[str]:
-    """Words of a text, each without the one space before it; further spaces stay in front of their word."""
-    if SPACE in text:
-        text = text.replace(SPACE, " ")
-    if "  " in text or text[0] == " " or text[-1] == " ":
-        return [word[1:] for word in re.findall(" +[^ ]+| +$", " " + text)]
-    return text.split(" ")
-
-
 @lru_cache(maxsize=1)
 def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
@@ -151,9 +206,9 @@ def piece_digests(documents: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 16 << 20):
             count, encoded, decoded = [], [], []
-            for ids in codec.encode_all(batch.column("text").to_pylist()):
+            for ids in codec.encode_all(batch.column("text")):
                 count.append(len(ids))
                 encoded.append(hashlib.sha256(" ".join(map(codec.numbers.__getitem__, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(codec.decode(ids)).hexdigest())

@@ -21,19 +21,35 @@ SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 #: Every ASCII character that is neither a letter nor a digit.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+BLANK = np.arange(256) == 0x20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Words(NamedTuple):
-    """Hash, row in the batch and, if asked for, ending (first three and last two bytes) of each word."""
+    """Hash, row in the batch and place in the batch's bytes of each word; if asked for, a hash of its first three and last two bytes."""
 
     hashes: np.ndarray
     rows: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
     shapes: np.ndarray
 
 
+class Units(NamedTuple):
+    """The distinct space-separated words of some texts, and each text as positions in that list.
+
+    ``plain`` marks the texts that single spaces between words rebuild exactly;
+    the others have no entries.
+    """
+
+    words: list[str]
+    places: np.ndarray
+    counts: np.ndarray
+    plain: np.ndarray
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -60,16 +76,37 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, separators: np.ndarray = SPACES, shapes: bool = False) -> Words:
-    """Split every text at ``separators``, with A-Z in lower case."""
+def units(texts: pa.Array) -> Units:
+    """Split texts at single spaces and find the distinct words, case and line breaks included."""
+    data, offsets = text_bytes(texts)
+    found = words(texts, BLANK, lower=False)
+    counts = np.bincount(found.rows, minlength=len(texts))
+    blanks = np.concatenate(([0], np.cumsum(data == 0x20)))
+    plain = (counts > 0) & (blanks[offsets[1:]] - blanks[offsets[:-1]] == counts - 1)
+    kept = plain[found.rows]
+    _, first, places = np.unique(found.hashes[kept], return_index=True, return_inverse=True)
+    text = data.tobytes()
+    begin, end = found.begin[kept][first].tolist(), found.end[kept][first].tolist()
+    return Units([text[b:e].decode() for b, e in zip(begin, end)], places, np.where(plain, counts, 0), plain)
+
+
+def spread(lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Positions in a flat array of items of ``lengths`` that write out the items at ``places`` in turn."""
+    starts, size = np.cumsum(lengths) - lengths, lengths[places]
+    return np.repeat(starts[places] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
+def words(texts: pa.Array, separators: np.ndarray = SPACES, shapes: bool = False, lower: bool = True) -> Words:
+    """Split every text at ``separators``, by default with A-Z in lower case."""
     data, offsets = text_bytes(texts)
     found, start = [], 0
     while start < len(data):
         stop = _block_end(data, offsets, start, separators)
-        found.append(_block_words(data[start:stop], offsets, start, separators, shapes))
+        found.append(_block_words(data[start:stop], offsets, start, separators, shapes, lower))
         start = stop
     if not found:
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        none = np.zeros(0, np.int64)
+        return Words(none.astype(np.uint64), none, none, none, none.astype(np.uint64))
     return Words(*(np.concatenate(x) for x in zip(*found)))
 
 
@@ -88,7 +125,7 @@ def _block_end(data, offsets, start, separators) -> int:
     return text_end
 
 
-def _block_words(data, offsets, start, separators, shapes) -> Words:
+def _block_words(data, offsets, start, separators, shapes, lower) -> Words:
     n = len(data)
     power, inverse = _powers(2 * BLOCK if n < 2 * BLOCK else n + 1)
     gap = np.ones(n + 2, bool)
@@ -99,10 +136,10 @@ def _block_words(data, offsets, start, separators, shapes) -> Words:
     begin = np.flatnonzero(~gap[1:-1] & (gap[:-2] | border[:-1]))
     end = np.flatnonzero(~gap[1:-1] & (gap[2:] | border[1:])) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(VALUES[LOWER[data]] * power[:n], out=total[1:])
+    np.cumsum(VALUES[LOWER[data] if lower else data] * power[:n], out=total[1:])
 
     def span(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
 
     shape = mix(span(begin, np.minimum(begin + 3, end)) + span(np.maximum(end - 2, begin), end)) if shapes else np.zeros(0, np.uint64)
-    return Words(span(begin, end), np.searchsorted(offsets, begin + start, "right") - 1, shape)
+    return Words(span(begin, end), np.searchsorted(offsets, begin + start, "right") - 1, begin + start, end + start, shape)
