@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deliverylake.llm.packing import pack_documents
 from deliverylake.llm.pieces import piece_digests, read_model
 from deliverylake.llm.shingle_join import similar_texts
 from deliverylake.llm.vector_duplicates import near_duplicate_vectors
@@ -36,3 +37,9 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, root, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document packed into sequences of 1024 tokens."""
+    ranks = read_model(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return pack_documents(_table(spark, root, "documents"), ranks)
