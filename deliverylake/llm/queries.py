@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from deliverylake.llm.hidden_markov import score_texts
+from deliverylake.llm.languages import identify_languages
 from deliverylake.llm.packing import pack_documents
 from deliverylake.llm.pieces import piece_digests, read_model
 from deliverylake.llm.shingle_join import similar_texts
@@ -43,3 +45,20 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
     """Every document packed into sequences of 1024 tokens."""
     ranks = read_model(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     return pack_documents(_table(spark, root, "documents"), ranks)
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold: the checksum of its id as text, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of every text, one fold in five held out."""
+    return score_texts(_table(spark, root, "documents"), _fold(5) != 1)
+
+
+def text_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every text, one fold in four held out."""
+    documents = _table(spark, root, "documents")
+    found = identify_languages(documents, _fold(4) != 2)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
