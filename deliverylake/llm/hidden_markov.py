@@ -40,7 +40,7 @@ class Model(NamedTuple):
 
 def classed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, their classes and each text's number of tokens, with an end behind every text."""
-    found = words(texts, shapes=True)
+    found = words(texts, shapes=(3, 2))
     counts = np.bincount(found.rows, minlength=len(texts))
     ends = np.cumsum(counts)
     word = np.insert(found.hashes.view(np.int64), ends, END_WORD)

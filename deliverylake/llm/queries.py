@@ -11,6 +11,8 @@ from deliverylake.llm.languages import identify_languages
 from deliverylake.llm.packing import pack_documents
 from deliverylake.llm.pieces import piece_digests, read_model
 from deliverylake.llm.shingle_join import similar_texts
+from deliverylake.llm.text_quality import score_quality
+from deliverylake.llm.toxic_language import score_toxicity
 from deliverylake.llm.vector_duplicates import near_duplicate_vectors
 from deliverylake.llm.vector_search import nearest_vectors
 
@@ -62,3 +64,14 @@ def text_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     found = identify_languages(documents, _fold(4) != 2)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every text is, one fold in three held out."""
+    found = score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"), _fold(3) != 1)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document is, and whether to keep it."""
+    return score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))

@@ -28,7 +28,7 @@ VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Words(NamedTuple):
-    """Hash, row in the batch and place in the batch's bytes of each word; if asked for, a hash of its first three and last two bytes."""
+    """Hash, row in the batch and place in the batch's bytes of each word; if asked for, a hash of its first and last bytes."""
 
     hashes: np.ndarray
     rows: np.ndarray
@@ -96,8 +96,11 @@ def spread(lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.repeat(starts[places] - (np.cumsum(size) - size), size) + np.arange(size.sum())
 
 
-def words(texts: pa.Array, separators: np.ndarray = SPACES, shapes: bool = False, lower: bool = True) -> Words:
-    """Split every text at ``separators``, by default with A-Z in lower case."""
+def words(texts: pa.Array, separators: np.ndarray = SPACES, shapes: tuple[int, int] | None = None, lower: bool = True) -> Words:
+    """Split every text at ``separators``, by default with A-Z in lower case.
+
+    ``shapes`` says how many of a word's first and last bytes make its shape.
+    """
     data, offsets = text_bytes(texts)
     found, start = [], 0
     while start < len(data):
@@ -141,5 +144,7 @@ def _block_words(data, offsets, start, separators, shapes, lower) -> Words:
     def span(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
 
-    shape = mix(span(begin, np.minimum(begin + 3, end)) + span(np.maximum(end - 2, begin), end)) if shapes else np.zeros(0, np.uint64)
+    shape = np.zeros(0, np.uint64)
+    if shapes:
+        shape = mix(span(begin, np.minimum(begin + shapes[0], end)) + span(np.maximum(end - shapes[1], begin), end))
     return Words(span(begin, end), np.searchsorted(offsets, begin + start, "right") - 1, begin + start, end + start, shape)
