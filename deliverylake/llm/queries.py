@@ -11,6 +11,7 @@ from deliverylake.llm.languages import identify_languages
 from deliverylake.llm.packing import pack_documents
 from deliverylake.llm.pieces import piece_digests, read_model
 from deliverylake.llm.shingle_join import similar_texts
+from deliverylake.llm.surrogates import with_surrogates
 from deliverylake.llm.text_quality import score_quality
 from deliverylake.llm.toxic_language import score_toxicity
 from deliverylake.llm.vector_duplicates import near_duplicate_vectors
@@ -75,3 +76,8 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good every document is, and whether to keep it."""
     return score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def private_texts(spark: SparkSession, root: str, key: str = "surrogates") -> DataFrame:
+    """Every text with its personal data replaced."""
+    return with_surrogates(_table(spark, root, "documents").select("doc_id", "text"), key)

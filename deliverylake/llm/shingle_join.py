@@ -77,6 +77,16 @@ def similar_texts(documents: DataFrame, percent: int = 75) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("found")).alias("component_id")))
 
 
+def without_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of ``documents``, with all their columns, less all but the smallest id of each group of similar texts.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    copies = similar_texts(documents, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    named = documents.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.unionByName(documents.where("doc_id is null"))
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted hashes of each text's distinct shingles."""
     found = words(texts)

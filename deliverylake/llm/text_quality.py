@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ ROUNDS, SURE = 5, 0.95
 #: Columns that languages and sources are hashed into.
 NAMES = 32
 KEPT_FROM = 0.5
+#: What the two classifiers look at.
+VIEWED = ["text", "lang", "source", "n_chars"]
 
 _LINES = np.arange(256) == 0x0A
 _KINDS = [np.array([test(b) for b in range(256)]) for test in (
@@ -108,6 +110,26 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray) -> Classifie
     return Classifiers(centre, spread, *weights, both)
 
 
+def quality_scorer(documents: DataFrame, labels: DataFrame) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function that scores the documents of a batch, for use in tasks, learned from ``labels(doc_id, quality)``."""
+    docs = documents.select("doc_id", *VIEWED)
+    known = labelled_sample(docs, labels, "quality", LABELLED).drop("draw")
+    drawn = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id", F.lit("free")), "doc_id").limit(UNLABELLED)
+    free = docs.join(F.broadcast(drawn), "doc_id").join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_anti").withColumn("label", F.lit(-1))
+    sample = known.unionByName(free).mapInArrow(_measurer, "doc_id long, label int, text array<double>, page array<double>").toPandas().sort_values(["doc_id", "label"])
+    label = sample["label"].to_numpy()
+    if not {0, 1} <= set(label):
+        return lambda batch: np.ones(batch.num_rows)
+    fitted = co_train(np.stack(sample["text"]), np.stack(sample["page"]), label)
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        text, page = _measures(batch)
+        text = ((text - fitted.centre) / fitted.spread).clip(-8, 8)
+        return chance(_both(np.column_stack((_both(text, fitted.text), _both(page, fitted.page))), fitted.both))
+
+    return score
+
+
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, score, kept)`` for every row of ``documents(doc_id, text, lang, source, n_chars)``.
 
@@ -117,25 +139,20 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     null languages, sources and lengths are values of their own.  Without
     labels of both kinds every document scores 1.
     """
-    docs = documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "n_chars")
-    known = labelled_sample(docs, labels, "quality", LABELLED).drop("draw")
-    drawn = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id", F.lit("free")), "doc_id").limit(UNLABELLED)
-    free = docs.join(F.broadcast(drawn), "doc_id").join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    sample = known.unionByName(free).mapInArrow(_measurer, "doc_id long, label int, text array<double>, page array<double>").toPandas().sort_values(["doc_id", "label"])
-    label = sample["label"].to_numpy()
-    fitted = co_train(np.stack(sample["text"]), np.stack(sample["page"]), label) if {0, 1} <= set(label) else None
+    score = quality_scorer(documents, labels)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            if fitted is None:
-                score = np.ones(batch.num_rows)
-            else:
-                text, page = _measures(batch)
-                text = ((text - fitted.centre) / fitted.spread).clip(-8, 8)
-                score = chance(_both(np.column_stack((_both(text, fitted.text), _both(page, fitted.page))), fitted.both))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(score), pa.array(score >= KEPT_FROM)], ["doc_id", "score", "kept"])
-
-    return docs.mapInArrow(run, "doc_id long, score double, kept boolean")
+            found = score(batch)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(found), pa.array(found >= KEPT_FROM)], ["doc_id", "score", "kept"])
+
+    return documents.select("doc_id", *VIEWED).mapInArrow(run, "doc_id long, score double, kept boolean")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that are more likely good than bad."""
+    score = quality_scorer(documents, labels)
+    return documents.mapInArrow(lambda batches: (b.filter(pa.array(score(b) >= KEPT_FROM)) for b in slices(batches, "text")), documents.schema)
 
 
 def _measurer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

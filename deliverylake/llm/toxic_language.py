@@ -7,7 +7,7 @@ counts by how its beginning is used.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from deliverylake.llm.arrow import slices
-from deliverylake.llm.sampling import fit_logistic, labelled_sample
+from deliverylake.llm.sampling import chance, fit_logistic, labelled_sample
 from deliverylake.llm.words import PUNCTUATION, words
 
 #: Labelled documents of each kind that are learned from, at most and as many of either, and how many in a thousand of them calibrate the score.
@@ -107,6 +107,22 @@ def likelihood_ratios(ratios: Ratios, texts: pa.Array) -> np.ndarray:
     return np.bincount(found.rows, value, len(texts)) / np.maximum(n, 1)
 
 
+def toxicity_scorer(documents: DataFrame, labels: DataFrame, learned: Column | None = None) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function that scores the texts of a batch, for use in tasks, learned from ``labels(doc_id, toxic)``."""
+    docs = documents.select("doc_id", "text")
+    sample = labelled_sample(docs if learned is None else docs.where(learned), labels, "toxic", SAMPLE, even=True)
+    ratios = learn_ratios(sample.where(F.col("draw") >= CALIBRATING).select("text", "label"))
+    shared = documents.sparkSession.sparkContext.broadcast(ratios)  # its size follows SAMPLE
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(likelihood_ratios(shared.value, batch.column("text")))], ["label", "ratio"])
+
+    held = sample.where(F.col("draw") < CALIBRATING).select(F.col("label").cast("long"), "text").mapInArrow(measure, "label long, ratio double").toPandas()
+    weights = fit_logistic(held[["ratio"]].to_numpy() * 100, held["label"].to_numpy(), ridge=1e-3) if held["label"].nunique() == 2 else np.array([0.0, -40.0])
+    return lambda batch: chance(100 * weights[0] * likelihood_ratios(shared.value, batch.column("text")) + weights[1])
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, learned: Column | None = None) -> DataFrame:
     """``(doc_id, score, predicted)`` for every row of ``documents(doc_id, text)``.
 
@@ -114,19 +130,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learned: Column | No
     ``learned`` holds teach the models.  A score is between 0 and 1 and rests
     on the text alone; from 0.7 on the text is predicted to be toxic.  A null
     text counts as empty, and a text without words gets the score of one that
-    is as likely to both models.  Without labels of both kinds every score is 0.
+    is as likely to both models.  Without labels of both kinds nothing is
+    predicted to be toxic.
     """
-    docs = documents.select("doc_id", "text")
-    sample = labelled_sample(docs if learned is None else docs.where(learned), labels, "toxic", SAMPLE, even=True)
-    ratios = learn_ratios(sample.where(F.col("draw") >= CALIBRATING).select("text", "label"))
-    shared = documents.sparkSession.sparkContext.broadcast(ratios)  # its size follows SAMPLE
+    score = toxicity_scorer(documents, labels, learned)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(likelihood_ratios(shared.value, batch.column("text")))], ["key", "ratio"])
+            found = score(batch)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(found), pa.array((found >= TOXIC_FROM).astype(np.int32))], ["doc_id", "score", "predicted"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
+
 
-    held = sample.where(F.col("draw") < CALIBRATING).select(F.col("label").cast("long").alias("key"), "text").mapInArrow(run, "key long, ratio double").toPandas()
-    weights = fit_logistic(held[["ratio"]].to_numpy() * 100, held["key"].to_numpy(), ridge=1e-3) if held["key"].nunique() == 2 else np.array([0.0, -40.0])
-    scored = docs.mapInArrow(run, "key long, ratio double")
-    score = 1 / (1 + F.exp(-(F.col("ratio") * float(100 * weights[0]) + float(weights[1]))))
-    return scored.select(F.col("key").alias("doc_id"), score.alias("score")).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text is not predicted to be toxic."""
+    score = toxicity_scorer(documents, labels)
+    return documents.mapInArrow(lambda batches: (b.filter(pa.array(score(b) < TOXIC_FROM)) for b in slices(batches, "text")), documents.schema)
