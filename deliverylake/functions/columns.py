@@ -109,11 +109,6 @@ def zone_from_filename(name) -> Column:
     return F.try_element_at(F.split(base, "_"), F.lit(2))
 
 
-def normalize_item_key(c) -> Column:
-    """Item key as text with every ``M`` removed, so ``M412`` and ``412`` meet."""
-    return F.replace(_c(c).cast("string"), F.lit("M"), F.lit(""))
-
-
 def delay_minutes(minutes, limit: float = SLA_LIMIT_MINUTES) -> Column:
     """Minutes beyond the promise, never negative."""
     return F.greatest(F.lit(0.0), _c(minutes) - F.lit(float(limit)))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from deliverylake.functions.columns import order_hour, time_of_day
 from deliverylake.operators.quantiles import interpolated_quantiles
-from deliverylake.operators.warehouse import small_side
 
 LABEL = "delivery_minutes"
 NUMERIC_FEATURES = ("distance_km", "driver_rating")
@@ -32,9 +31,9 @@ _HASH_BUCKETS = 1_000_000
 def delivery_features(facts: DataFrame, drivers_dim: DataFrame, weather: DataFrame,
                       distances: DataFrame) -> DataFrame:
     """Per order: label, route distance, driver rating, weather of its zone and hour, time of day."""
-    drivers = small_side(drivers_dim.select("driver_key", F.col("rating").alias("driver_rating"), "zone"))
-    readings = small_side(weather.select("zone", F.col("weather_time").alias("_hour"),
-                                         F.col("condition").alias("weather_condition")))
+    drivers = drivers_dim.select("driver_key", F.col("rating").alias("driver_rating"), "zone")
+    readings = weather.select("zone", F.col("weather_time").alias("_hour"),
+                             F.col("condition").alias("weather_condition"))
     rows = (facts.select("order_key", "order_id", "driver_key", "order_time", LABEL)
             .join(drivers, "driver_key", "left")
             .withColumn("_hour", order_hour("order_time"))

@@ -22,24 +22,12 @@ from deliverylake.session import materialize
 _POSITION_BITS = 33
 
 
-# Largest table (in rows, checked by a count) that is numbered in one ordered
-# task instead of by the distributed method below.
-SINGLE_TASK_ROW_LIMIT = 200_000
-
-
-def with_dense_key(df: DataFrame, order_cols: list[str], key: str, partitions: int | None = None,
-                   single_task_limit: int | None = None) -> DataFrame:
+def with_dense_key(df: DataFrame, order_cols: list[str], key: str, partitions: int | None = None) -> DataFrame:
     """Add ``key`` numbering the rows 1..N in ascending order of ``order_cols``.
 
     ``order_cols`` should be unique per row; ties get distinct keys in an
-    arbitrary order.  The result is materialised in the shared folder.  With
-    ``single_task_limit`` a table whose counted size is within the limit is
-    numbered by one ordered window task and cached instead: a bounded amount
-    of work that skips range sampling, the write and the offsets join.
+    arbitrary order.  The result is materialised in the shared folder.
     """
-    if single_task_limit is not None and df.count() <= single_task_limit:
-        numbered = df.withColumn(key, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
-        return numbered.cache()
     # Without an explicit count adaptive execution sizes the ranges from the
     # real data (a small dimension gets a few tasks); coalesced ranges stay
     # contiguous, so partition order is still key order.
@@ -56,12 +44,6 @@ def with_dense_key(df: DataFrame, order_cols: list[str], key: str, partitions: i
     return keyed.withColumn(key, (F.col("_offset") + position + 1).cast("bigint")).drop("_mono", "_part", "_offset")
 
 
-def key_map(df: DataFrame, natural: str, key: str) -> DataFrame:
-    """Natural key to dense surrogate key for the distinct non-null values of ``natural``."""
-    distinct = df.select(natural).where(F.col(natural).isNotNull()).distinct()
-    return with_dense_key(distinct, [natural], key, single_task_limit=SINGLE_TASK_ROW_LIMIT)
-
-
 def with_group_rank(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
     """Add ``_r`` (0-based position in ``order_cols`` order within the group) and ``_n`` (group size).
 

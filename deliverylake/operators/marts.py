@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from deliverylake import schemas
 from deliverylake.functions.columns import order_hour, time_period, utc_date
-from deliverylake.operators.warehouse import small_side
 
 MART_KEYS = ("order_date", "time_period")
 
@@ -52,7 +51,7 @@ def with_mart_keys(facts: DataFrame) -> DataFrame:
 
 def delivered_with_zone(facts: DataFrame, drivers_dim: DataFrame) -> DataFrame:
     """Delivered orders whose driver has a zone, with mart keys and that zone."""
-    zones = small_side(drivers_dim.where(F.col("zone").isNotNull()).select("driver_key", "zone"))
+    zones = drivers_dim.where(F.col("zone").isNotNull()).select("driver_key", "zone")
     delivered = facts.where(F.col("status") == "DELIVERED")
     return with_mart_keys(delivered.join(zones, "driver_key", "inner"))
 
@@ -76,8 +75,8 @@ def kpi_driver_performance_daily(delivery_daily: DataFrame) -> DataFrame:
 
 def kpi_weather_daily(facts: DataFrame, drivers_dim: DataFrame, weather: DataFrame) -> DataFrame:
     """The delivery mart further split by the weather of the order's zone and hour."""
-    readings = small_side(weather.select("zone", F.col("weather_time").alias("_hour"),
-                                         F.col("condition").alias("weather_condition")))
+    readings = weather.select("zone", F.col("weather_time").alias("_hour"),
+                             F.col("condition").alias("weather_condition"))
     rows = (delivered_with_zone(facts, drivers_dim).withColumn("_hour", order_hour("order_time"))
             .join(readings, ["zone", "_hour"], "left"))
     return rows.groupBy(*MART_KEYS, "zone", "weather_condition").agg(*_delivery_measures())
@@ -92,7 +91,7 @@ def kpi_menu_item_sales(items: DataFrame, facts: DataFrame | None, menu_dim: Dat
     known = items.where(F.col("menu_item_key").isNotNull())
     if "order_time" not in known.columns:
         known = known.join(facts.select("order_key", "order_time"), "order_key")
-    categories = small_side(menu_dim.select("menu_item_key", "category"))
+    categories = menu_dim.select("menu_item_key", "category")
     rows = with_mart_keys(known.join(categories, "menu_item_key", "left"))
     return rows.groupBy(*MART_KEYS, "category").agg(
         F.sum("quantity").alias("total_items_sold"),
@@ -101,8 +100,7 @@ def kpi_menu_item_sales(items: DataFrame, facts: DataFrame | None, menu_dim: Dat
 
 def kpi_cuisine_performance(facts: DataFrame, restaurants_dim: DataFrame) -> DataFrame:
     """Delivered orders per date, period and restaurant cuisine: count, mean minutes, revenue."""
-    cuisines = small_side(restaurants_dim.where(F.col("cuisine_type").isNotNull())
-                          .select("restaurant_key", "cuisine_type"))
+    cuisines = restaurants_dim.where(F.col("cuisine_type").isNotNull()).select("restaurant_key", "cuisine_type")
     rows = with_mart_keys(facts.where(F.col("status") == "DELIVERED").join(cuisines, "restaurant_key"))
     return rows.groupBy(*MART_KEYS, "cuisine_type").agg(
         F.count(F.lit(1)).alias("orders"), mean_minutes_2dp().alias("avg_delivery_min"),

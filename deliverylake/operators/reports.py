@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from deliverylake import schemas
 from deliverylake.functions.columns import delivery_minutes, round_half_ceiling, sla_breached, utc_clock, utc_date
-from deliverylake.operators.warehouse import join_items_to_menu, small_side
 
 REPORT_MEASURES = ("avg_prep_time", "avg_rating", "orders_count", "cancel_rate", "avg_tip")
 
@@ -39,8 +38,8 @@ def restaurant_matrix(latest: DataFrame) -> DataFrame:
 
 def top_dishes(items: DataFrame, menu_dim: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most ordered dish names over all restaurants and statuses."""
-    names = small_side(menu_dim.select("menu_item_key", "item_name"))
-    per_name = (join_items_to_menu(items.where(F.col("menu_item_key").isNotNull()), names)
+    names = menu_dim.select("menu_item_key", "item_name")
+    per_name = (items.join(names, "menu_item_key")
                 .groupBy("item_name").agg(F.sum("quantity").alias("quantity")))
     ranked = _ranked(per_name, [F.desc("quantity"), F.asc("item_name")], k)
     return ranked.select("rank", "item_name", "quantity").orderBy("rank")
@@ -48,8 +47,8 @@ def top_dishes(items: DataFrame, menu_dim: DataFrame, k: int = 10) -> DataFrame:
 
 def category_popularity(items: DataFrame, menu_dim: DataFrame) -> DataFrame:
     """Quantity per menu category and its share of all quantity."""
-    cats = small_side(menu_dim.select("menu_item_key", "category"))
-    per_cat = (join_items_to_menu(items, cats).groupBy("category")
+    cats = menu_dim.select("menu_item_key", "category")
+    per_cat = (items.join(cats, "menu_item_key").groupBy("category")
                .agg(F.sum("quantity").alias("quantity")))
     # one row per category: the total is a window over a bounded result
     total = F.sum("quantity").over(Window.partitionBy())
@@ -71,8 +70,8 @@ def weekday_sla(facts: DataFrame) -> DataFrame:
 def zone_sla_from_orders(delivery_daily: DataFrame) -> DataFrame:
     """Per zone over the delivery mart: mean row breach x 100, mean row minutes, total orders."""
     return (delivery_daily.groupBy("zone")
-            .agg((F.avg("sla_breach_pct") * 100).cast("double").alias("breach_pct"),
-                 F.avg("avg_delivery_min").cast("double").alias("avg_delivery_min"),
+            .agg((F.avg(F.col("sla_breach_pct").cast("double")) * 100).alias("breach_pct"),
+                 F.avg(F.col("avg_delivery_min").cast("double")).alias("avg_delivery_min"),
                  F.sum("orders").alias("total_orders"))
             .orderBy("zone"))
 
@@ -171,7 +170,7 @@ def restaurant_sla(orders: DataFrame) -> DataFrame:
 def driver_sla(orders: DataFrame, drivers_dim: DataFrame) -> DataFrame:
     """Per driver over current delivered orders: orders, mean minutes, breach %, with zone and rating."""
     stats = _delivery_stats(orders.where(F.col("driver_id").isNotNull()), "driver_id")
-    drivers = small_side(drivers_dim.select("driver_id", "zone", "rating"))
+    drivers = drivers_dim.select("driver_id", "zone", "rating")
     return (stats.join(drivers, "driver_id", "left")
             .select("driver_id", "zone", "rating", "orders", "avg_delivery_min", "breach_pct")
             .orderBy("driver_id"))

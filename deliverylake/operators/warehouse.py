@@ -1,10 +1,8 @@
 """Star schema: three dimensions with dense surrogate keys and two order facts.
 
 Dimension lookups are left joins, so a fact row is never lost or repeated
-for a missing dimension row.  A dimension is broadcast only after its row
-count has been checked (``small_side``); beyond the limit the join is left
-to a shuffle join, which adaptive execution may still turn into a
-broadcast from the real shuffle sizes or split when a key is skewed.
+for a missing dimension row.  No join carries a hint: adaptive execution
+broadcasts a side whose real size allows it and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import delivery_minutes, normalize_item_key, order_hour, sla_breached
-from deliverylake.operators.keys import SINGLE_TASK_ROW_LIMIT, with_dense_key
+from deliverylake.functions.columns import delivery_minutes, order_hour, sla_breached
+from deliverylake.operators.keys import with_dense_key
 from deliverylake.sources.ingest import conform
 
 # Initial SCD-2 stamp: every dimension row is the current version from the
@@ -24,15 +22,6 @@ from deliverylake.sources.ingest import conform
 RECORD_START_DATE = dt.date(2024, 4, 1)
 RECORD_END_DATE = dt.date(9999, 12, 31)
 
-# Largest dimension (in rows) that is shipped to every task for a join.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def stamp_current_version(df: DataFrame, start: dt.date = RECORD_START_DATE) -> DataFrame:
     return df.withColumns({
         "record_start_date": F.lit(start),
@@ -47,8 +36,7 @@ def _run_time(run_ts) -> Column:
 
 def dim_drivers(drivers: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per silver driver, keyed 1..N in text order of ``driver_id``."""
-    keyed = with_dense_key(drivers.select("driver_id", "name", "rating", "zone"), ["driver_id"], "driver_key",
-                           single_task_limit=SINGLE_TASK_ROW_LIMIT)
+    keyed = with_dense_key(drivers.select("driver_id", "name", "rating", "zone"), ["driver_id"], "driver_key")
     return conform(stamp_current_version(keyed.withColumn("ingest_timestamp", _run_time(run_ts))),
                    schemas.DIM_DRIVERS)
 
@@ -71,7 +59,7 @@ def restaurant_cuisine(menu: DataFrame) -> DataFrame:
 def dim_restaurants(reports: DataFrame, menu: DataFrame) -> DataFrame:
     """One row per restaurant that reports: key, last known prep time, cuisine, version stamp."""
     ids = reports.select("restaurant_id").distinct()
-    keyed = with_dense_key(ids, ["restaurant_id"], "restaurant_key", single_task_limit=SINGLE_TASK_ROW_LIMIT)
+    keyed = with_dense_key(ids, ["restaurant_id"], "restaurant_key")
     out = (keyed.join(last_prep_time(reports), "restaurant_id", "left")
            .join(restaurant_cuisine(menu), "restaurant_id", "left")
            .withColumn("active_flag", F.lit(True)))
@@ -80,8 +68,8 @@ def dim_restaurants(reports: DataFrame, menu: DataFrame) -> DataFrame:
 
 def dim_menu_items(menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every silver menu item with its key and its restaurant's key (null if the restaurant has none)."""
-    keyed = with_dense_key(menu, ["item_id"], "menu_item_key", single_task_limit=SINGLE_TASK_ROW_LIMIT)
-    rkeys = small_side(restaurants.select("restaurant_id", "restaurant_key"))
+    keyed = with_dense_key(menu, ["item_id"], "menu_item_key")
+    rkeys = restaurants.select("restaurant_id", "restaurant_key")
     return conform(keyed.join(rkeys, "restaurant_id", "left"), schemas.DIM_MENU_ITEMS)
 
 
@@ -98,7 +86,7 @@ def item_rows(orders_keyed: DataFrame, menu_dim: DataFrame) -> DataFrame:
     joining the item facts back to the order facts.
     """
     exploded = orders_keyed.select("order_key", "order_time", F.posexplode_outer("items").alias("_pos", "item_id"))
-    prices = small_side(menu_dim.select("item_id", "menu_item_key", "base_price"))
+    prices = menu_dim.select("item_id", "menu_item_key", "base_price")
     priced = (exploded.join(prices, "item_id", "left")
               .withColumn("_pos", F.coalesce(F.col("_pos"), F.lit(0))))
     numbered = with_dense_key(priced, ["order_key", "_pos"], "order_item_key")
@@ -126,8 +114,8 @@ def fact_orders(orders_keyed: DataFrame, items: DataFrame, drivers_dim: DataFram
     minutes = delivery_minutes("order_time", "delivery_time")
     out = (orders_keyed
            .join(order_totals(items), "order_key", "left")
-           .join(small_side(drivers_dim.select("driver_id", "driver_key")), "driver_id", "left")
-           .join(small_side(restaurants_dim.select("restaurant_id", "restaurant_key")), "restaurant_id", "left")
+           .join(drivers_dim.select("driver_id", "driver_key"), "driver_id", "left")
+           .join(restaurants_dim.select("restaurant_id", "restaurant_key"), "restaurant_id", "left")
            .withColumns({"total_amount": F.coalesce(F.col("total_amount"), F.lit(0).cast(schemas.MONEY)),
                          "delivery_minutes": minutes,
                          "sla_breached": sla_breached(minutes),
@@ -137,12 +125,12 @@ def fact_orders(orders_keyed: DataFrame, items: DataFrame, drivers_dim: DataFram
 
 def orders_with_weather(orders: DataFrame, drivers: DataFrame, weather: DataFrame) -> DataFrame:
     """Every order with the weather of its driver's zone in the hour it was placed (null if unknown)."""
-    zones = small_side(drivers.select("driver_id", "zone"))
+    zones = drivers.select("driver_id", "zone")
     placed = (orders.select("order_id", "driver_id", "order_time")
               .join(zones, "driver_id", "left")
               .withColumn("order_hour", order_hour("order_time")))
-    readings = small_side(weather.select("zone", F.col("weather_time").alias("order_hour"),
-                                         F.col("condition").alias("weather_condition"), "temperature"))
+    readings = weather.select("zone", F.col("weather_time").alias("order_hour"),
+                             F.col("condition").alias("weather_condition"), "temperature")
     return (placed.join(readings, ["zone", "order_hour"], "left")
             .select("order_id", "zone", "order_hour", "weather_condition", "temperature"))
 
@@ -152,39 +140,7 @@ def hourly_weather_fallback(orders: DataFrame, weather: DataFrame) -> DataFrame:
     per_hour = (weather.groupBy(F.col("weather_time").alias("order_hour"))
                 .agg(F.max(F.struct("zone", "condition", "temperature")).alias("_w")))
     placed = orders.select("order_id", order_hour("order_time").alias("order_hour"))
-    return (placed.join(small_side(per_hour), "order_hour", "left")
+    return (placed.join(per_hour, "order_hour", "left")
             .select("order_id", "order_hour", F.col("_w.zone").alias("weather_zone"),
                     F.col("_w.condition").alias("weather_condition"),
                     F.col("_w.temperature").alias("temperature")))
-
-
-# Item-to-menu key pairs in order of preference: (item side, menu side).
-ITEM_MENU_KEY_PAIRS = (
-    ("menu_item_key", "menu_item_key"),
-    ("menu_item_id", "menu_item_id"),
-    ("item_id", "item_id"),
-    ("menu_item_key", "item_id"),
-    ("menu_item_id", "item_id"),
-)
-
-
-def join_items_to_menu(items: DataFrame, menu: DataFrame) -> DataFrame:
-    """Inner join of item rows to menu rows on the first key pair both schemas can compare.
-
-    When the items carry a menu item id but no surrogate key and the menu
-    carries item ids, both sides are compared on the id with every ``M``
-    removed (``M412`` meets ``412``).  Otherwise the first pair from
-    ``ITEM_MENU_KEY_PAIRS`` present on both sides with the same type is
-    used; a pair of different types (a numeric key against a text id) is
-    skipped.  Without any usable pair the join fails instead of guessing.
-    """
-    item_types, menu_types = dict(items.dtypes), dict(menu.dtypes)
-    if "item_id" in menu_types and "menu_item_key" not in item_types and "menu_item_id" in item_types:
-        return items.join(menu, normalize_item_key(items["menu_item_id"]) == normalize_item_key(menu["item_id"]))
-    for left, right in ITEM_MENU_KEY_PAIRS:
-        if left in item_types and right in menu_types and item_types[left] == menu_types[right]:
-            if left == right:
-                return items.join(menu, left)
-            return items.join(menu, items[left] == menu[right])
-    raise ValueError(f"no comparable key between item columns {sorted(item_types)} "
-                     f"and menu columns {sorted(menu_types)}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deliverylake import schemas
 from deliverylake.functions.columns import utc_date
-from deliverylake.operators import eta, insights, marts, panels
+from deliverylake.operators import eta, insights, panels
 from deliverylake.plans.eta import EtaRun
 from deliverylake.plans.warehouse import Warehouse
 from deliverylake.sources.ingest import clean_kpi_rows
@@ -103,6 +103,22 @@ def refresh_warehouse_job(w: Warehouse, store: TableStore) -> list[str]:
 class StoredStar(SilverWarehouse):
     """Star-schema tables read back from a store, so marts read the published tables."""
 
+    @cached_property
+    def mart_orders(self) -> DataFrame:
+        return self.fact_orders
+
+    @cached_property
+    def mart_drivers(self) -> DataFrame:
+        return self.dim_drivers
+
+    @cached_property
+    def mart_menu(self) -> DataFrame:
+        return self.dim_menu_items
+
+    @cached_property
+    def mart_items(self) -> DataFrame:
+        return self.fact_order_items.join(self.fact_orders.select("order_key", "order_time"), "order_key")
+
     @cached_property
     def dim_drivers(self) -> DataFrame:
         return self.store.read(self.spark, "dim_drivers", schemas.DIM_DRIVERS)
@@ -123,10 +139,6 @@ class StoredStar(SilverWarehouse):
     def fact_order_items(self) -> DataFrame:
         return self.store.read(self.spark, "fact_order_items", schemas.FACT_ORDER_ITEMS)
 
-    @cached_property
-    def kpi_menu_item_sales(self) -> DataFrame:
-        return marts.kpi_menu_item_sales(self.fact_order_items, self.fact_orders, self.dim_menu_items)
-
 
 def publish_kpi_marts_job(w: Warehouse, store: TableStore) -> list[str]:
     """Compute the five marts, write each as a table and as a headed CSV export."""

@@ -12,7 +12,9 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deliverylake.functions.columns import delivery_minutes, sla_breached
 from deliverylake.operators import marts, reports, warehouse as wh
 from deliverylake.plans.dashboard import clean_kpi
 from deliverylake.sources import ingest
@@ -79,10 +81,34 @@ class Warehouse:
         return wh.fact_orders(self.keyed_orders, self.fact_order_items, self.dim_drivers,
                               self.dim_restaurants, self.run_ts)
 
+    # What marts and reports aggregate: current orders and their items under
+    # their natural ids.  Numbering, writing and joining the star schema would
+    # add nothing to a count or a mean.
+    @cached_property
+    def mart_orders(self) -> DataFrame:
+        minutes = delivery_minutes("order_time", "delivery_time")
+        return self.orders.select(F.col("driver_id").alias("driver_key"), "order_time", "delivery_time", "status",
+                                  minutes.alias("delivery_minutes"), sla_breached(minutes).alias("sla_breached"))
+
+    @cached_property
+    def mart_drivers(self) -> DataFrame:
+        return self.drivers.select(F.col("driver_id").alias("driver_key"), "zone")
+
+    @cached_property
+    def mart_menu(self) -> DataFrame:
+        return self.menu.select(F.col("item_id").alias("menu_item_key"), "item_name", "category")
+
+    @cached_property
+    def mart_items(self) -> DataFrame:
+        """One row per ordered item; the key and the price are null for items on no menu."""
+        prices = self.menu.select("item_id", F.col("item_id").alias("menu_item_key"), F.col("base_price").alias("extended_price"))
+        return (self.orders.select("order_time", F.explode("items").alias("item_id")).join(prices, "item_id", "left")
+                .select("order_time", "menu_item_key", F.lit(1).cast("bigint").alias("quantity"), "extended_price"))
+
     # marts
     @cached_property
     def kpi_delivery_daily(self) -> DataFrame:
-        return marts.kpi_delivery_daily(self.fact_orders, self.dim_drivers)
+        return marts.kpi_delivery_daily(self.mart_orders, self.mart_drivers)
 
     @cached_property
     def kpi_driver_performance_daily(self) -> DataFrame:
@@ -90,7 +116,7 @@ class Warehouse:
 
     @cached_property
     def kpi_menu_item_sales(self) -> DataFrame:
-        return marts.kpi_menu_item_sales(self.item_rows, None, self.dim_menu_items)
+        return marts.kpi_menu_item_sales(self.mart_items, None, self.mart_menu)
 
     @cached_property
     def kpi_cuisine_performance(self) -> DataFrame:
@@ -98,7 +124,7 @@ class Warehouse:
 
     @cached_property
     def kpi_weather_daily(self) -> DataFrame:
-        return marts.kpi_weather_daily(self.fact_orders, self.dim_drivers, self.weather)
+        return marts.kpi_weather_daily(self.mart_orders, self.mart_drivers, self.weather)
 
     @cached_property
     def orders_with_weather(self) -> DataFrame:
@@ -184,7 +210,7 @@ def zone_sla_from_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekday_sla(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekday_sla(Warehouse(spark, root).fact_orders)
+    return reports.weekday_sla(Warehouse(spark, root).mart_orders)
 
 
 def cuisine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -197,12 +223,12 @@ def menu_category_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def category_popularity(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return reports.category_popularity(w.fact_order_items, w.dim_menu_items)
+    return reports.category_popularity(w.mart_items, w.mart_menu)
 
 
 def top_dishes(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return reports.top_dishes(w.fact_order_items, w.dim_menu_items)
+    return reports.top_dishes(w.mart_items, w.mart_menu)
 
 
 def latest_restaurant_report(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +249,8 @@ def recent_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.headline_kpis(clean_kpi(spark, root), Warehouse(spark, root).fact_orders)
+    sales = Warehouse(spark, root).mart_items.withColumnRenamed("extended_price", "total_amount")
+    return reports.headline_kpis(clean_kpi(spark, root), sales)
 
 
 def profile_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -239,4 +266,4 @@ def restaurant_sla(spark: SparkSession, root: str) -> DataFrame:
 def driver_sla(spark: SparkSession, root: str) -> DataFrame:
     """Per driver: delivered orders, mean minutes and breach rate, with the driver's zone and rating."""
     w = Warehouse(spark, root)
-    return reports.driver_sla(w.orders, w.dim_drivers)
+    return reports.driver_sla(w.orders, w.drivers)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 
     Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context).  Only a local-mode session without one gets a fresh private
-    folder; a cluster session without a shared folder is an error, because
-    executor-local paths do not survive the loss of an executor.
+    context), and without one a folder under the session's warehouse, which
+    all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,9 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="deliverylake-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/deliverylake-work"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -91,20 +91,23 @@ def ingest_weather(readings: DataFrame) -> DataFrame:
                      ["temperature", "condition", "ingest_timestamp"])
 
 
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?$"
+
+
 def clean_kpi_rows(lines: DataFrame) -> DataFrame:
     """Tolerant typing of KPI CSV lines; every line is kept.
 
     Text is trimmed of spaces, tabs and carriage returns; a missing text
     becomes ''; a date that does not parse as yyyy-MM-dd becomes null; an
-    empty or unparseable number becomes 0 (NaN counts as unparseable).
+    empty or unparseable number becomes 0 (so do NaN, Infinity and numbers
+    with a type suffix).
     """
     def text(c):
         return F.coalesce(trim_text(F.col(c)), F.lit(""))
 
     def number(c, dtype):
-        parsed = trim_text(F.col(c)).try_cast(dtype)
-        if dtype == "double":
-            parsed = F.nanvl(parsed, F.lit(None).cast("double"))
+        written = trim_text(F.col(c))
+        parsed = F.when(written.rlike(DECIMAL_NUMBER), written.try_cast(dtype))
         return F.coalesce(parsed, F.lit(0).cast(dtype))
 
     return lines.select(

@@ -23,9 +23,8 @@ def clustered_for_write(df: DataFrame, partition_by: list[str], cluster_by: list
 class TableStore:
     """Maps table names to folders under one root; CSV exports live under ``exports/``.
 
-    Every write replaces the table.  Partitioned tables are written with
-    dynamic partition overwrite, so a failed job leaves the partitions it
-    did not reach untouched and a rerun replaces exactly what it recomputes.
+    Every write replaces the whole table, partitions that the new rows no
+    longer reach included.
     """
 
     def __init__(self, root: str):
@@ -50,7 +49,7 @@ class TableStore:
             df = clustered_for_write(df, partition_by, cluster_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.save(self.path(name))
         return self.path(name)
 

@@ -26,8 +26,11 @@ from deliverylake.sources.sinks import clustered_for_write
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # the folder of a table may exist before its first file does
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[Column | str],
@@ -44,7 +47,7 @@ def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[C
     existing = read_if_exists(spark, path)
     if existing is not None and keep_stored_partition:
         stored = existing.select(*keys, F.col(partition_col).alias("_stored"))
-        stored = _rows_with_keys(stored, rows.select(*keys).distinct(), keys)
+        stored = stored.join(rows.select(*keys).distinct(), keys, "left_semi")
         rows = (rows.join(stored, keys, "left")
                 .withColumn(partition_col, F.coalesce(F.col("_stored"), F.col(partition_col))).drop("_stored"))
     touched = materialize(rows.select(partition_col).distinct())
@@ -66,24 +69,6 @@ def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[C
     return touched
 
 
-# A micro-batch with at most this many distinct keys (checked by a count)
-# looks them up with an IN filter pushed into the Parquet scan.
-KEY_LIST_LIMIT = 10_000
-
-
-def _rows_with_keys(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``table`` whose key is in ``wanted``.
-
-    For one key column and a counted-small ``wanted`` the keys become an
-    ``IN`` filter that Parquet row-group statistics can skip on (the tables
-    are written sorted by key); otherwise a semi join.
-    """
-    if len(keys) == 1 and wanted.count() <= KEY_LIST_LIMIT:
-        values = [r[0] for r in wanted.collect()]
-        return table.where(F.col(keys[0]).isin(values))
-    return table.join(wanted, keys, "left_semi")
-
-
 def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, resuming from ``checkpoint``, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -37,8 +37,10 @@ def test_marts_aggregate_partially_and_prune_columns(spark, small_root):
     text = plan_text(warehouse.kpi_delivery_daily(spark, small_root))
     assert "partial_count" in text or "partial_sum" in text
     assert "BroadcastHashJoin" in text
-    scan_schemas = [ln for ln in text.splitlines() if ln.startswith("ReadSchema")]
-    assert scan_schemas and all("items" not in ln for ln in scan_schemas)
+    # the mart needs the orders and the drivers' zones, and no other table
+    locations = [ln for ln in text.splitlines() if ln.startswith("Location")]
+    assert len(locations) == 2
+    assert any("order_feed" in ln for ln in locations) and any("driver_roster" in ln for ln in locations)
 
 
 def test_kpi_panels_push_column_pruning_into_the_scan(spark, small_root):

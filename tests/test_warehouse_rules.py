@@ -123,19 +123,6 @@ def test_delivery_mart_rounds_half_up_exactly(spark):
     assert row.avg_delivery_min == Decimal("37.02") and row.sla_breach_pct == Decimal("0.0000")
 
 
-def test_items_join_the_menu_on_the_first_comparable_key(spark):
-    from deliverylake.operators.warehouse import join_items_to_menu
-    menu = spark.createDataFrame([("M412", "Soup"), ("M7", "Taco")], "item_id string, item_name string")
-    by_id = spark.createDataFrame([("412", 2), ("9", 1)], "menu_item_id string, quantity bigint")
-    assert [r.item_name for r in join_items_to_menu(by_id, menu).collect()] == ["Soup"]
-    keyed_menu = spark.createDataFrame([(1, "M412", "Soup")], "menu_item_key bigint, item_id string, item_name string")
-    keyed_items = spark.createDataFrame([(1, 3)], "menu_item_key bigint, quantity bigint")
-    assert join_items_to_menu(keyed_items, keyed_menu).collect()[0].quantity == 3
-    # a numeric key never meets a text id: no usable pair is an error, not a guess
-    with pytest.raises(ValueError):
-        join_items_to_menu(keyed_items, menu)
-
-
 def test_loading_twice_gives_the_same_silver_and_star_tables(spark, small_root, tmp_path):
     from deliverylake.plans import jobs
     from deliverylake.sources.sinks import TableStore
