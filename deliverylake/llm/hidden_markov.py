@@ -164,7 +164,7 @@ def score_texts(documents: DataFrame, learned: Column) -> DataFrame:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text", 6 << 20):
         word, group, _ = classed(batch.column("text"))
         word, first, n = np.unique(word, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(group[first].astype(np.int32)), pa.array(n)], ["word", "class", "n"])
@@ -204,7 +204,7 @@ def _scorer(shared):
         model, by_class, known, counts = shared.value
         room = np.log10(by_class[:, 0] + 0.5 * (by_class[:, 1] + 1))
         names = ["row", "doc_id", "learned", "word", "times", "known", "counted", "score"]
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             word, group, lengths = classed(batch.column("text"))
             text = np.repeat(np.arange(len(lengths)), lengths)
             at = np.searchsorted(known, word).clip(max=max(len(known) - 1, 0))

@@ -214,7 +214,7 @@ def _codec(ranks: bytes) -> ByteCodec:
 def _cutter(ranks: bytes, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             row, piece, start, size, crc = [], [], [], [], []
             for k, ids in enumerate(codec.encode_all(batch.column("text"))):
                 ids = np.append(ids, np.uint32(END)).astype("<u4")

@@ -206,7 +206,7 @@ def piece_digests(documents: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             count, encoded, decoded = [], [], []
             for ids in codec.encode_all(batch.column("text")):
                 count.append(len(ids))

@@ -37,7 +37,7 @@ class Ratios(NamedTuple):
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each kind the words of a batch occur."""
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text", 6 << 20):
         found = words(batch.column("text"), PUNCTUATION, (HEAD, 0))
         order = np.lexsort((found.hashes, found.rows))
         word, row = found.hashes[order], found.rows[order]
