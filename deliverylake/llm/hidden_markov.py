@@ -172,7 +172,9 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train(docs: DataFrame, counts: np.ndarray) -> Model:
     model = first_model(counts)
-    sample = docs.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST).toArrow().column("text").combine_chunks()
+    drawn = docs.select("text", F.xxhash64("doc_id").alias("draw"))
+    last = drawn.select("draw").orderBy("draw").limit(FIRST).agg(F.max("draw")).first()[0]
+    sample = drawn.where(F.col("draw") <= (last or 0)).select("text").limit(FIRST).toArrow().column("text").combine_chunks()
     _, group, lengths = classed(sample)
     for _ in range(FIRST_ROUNDS):
         model = improved(*expected_counts(model, group, lengths), counts)
