@@ -12,10 +12,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deliverylake.functions.columns import order_hour, time_of_day
+from deliverylake.functions.columns import SLA_LIMIT_MINUTES, order_hour, time_of_day
 from deliverylake.operators.quantiles import interpolated_quantiles
 
 LABEL = "delivery_minutes"
@@ -106,6 +106,26 @@ def predict_eta(model: PipelineModel, features: DataFrame) -> DataFrame:
                          "predicted_minutes", "time_of_day")
 
 
+def score_open_orders(model: PipelineModel, facts: DataFrame, features: DataFrame) -> DataFrame:
+    """Expected minutes of every order still PLACED, and whether they break the delivery promise."""
+    placed = facts.where(F.col("status") == "PLACED").select("order_id", "order_time")
+    minutes = F.col("predicted_minutes")
+    return (model.transform(placed.join(features, "order_id"))
+            .select("order_id", "order_time", "distance_km", minutes,
+                    (minutes > SLA_LIMIT_MINUTES).alias("expected_breach")))
+
+
+def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The forest's importances by input column; the slots of an encoded column are added up."""
+    _, _, onehot, _, forest = model.stages
+    # the last category of each encoder has no slot of its own
+    widths = [1] * len(NUMERIC_FEATURES) + [size - 1 for size in onehot.categorySizes]
+    slots = iter(forest.featureImportances.toArray().tolist())
+    rows = [(name, sum(next(slots) for _ in range(width)))
+            for name, width in zip(NUMERIC_FEATURES + CATEGORICAL_FEATURES, widths, strict=True)]
+    return spark.createDataFrame([(name, float(share)) for name, share in rows], "feature string, importance double")
+
+
 def training_report(model: PipelineModel, split: DataFrame) -> DataFrame:
     """Split sizes, test MAE and the test MAE of always predicting the training label mean."""
     is_test = F.col("split") == "test"

@@ -1,8 +1,7 @@
-"""ETA model queries: each is ``f(spark, root)`` over the raw tables under ``root``.
+"""Delivery-time model queries: each is ``f(spark, root)`` over the raw tables under ``root``.
 
-``EtaRun`` builds the feature table once (materialised), trains the model
-on the training split, saves it under a new run folder in the shared
-checkpoint location and loads it back for scoring, as a nightly job would.
+Training saves the model among the publications of its input root.  Scoring
+and error queries load the published model and train one only if there is none.
 """
 
 from __future__ import annotations
@@ -15,19 +14,29 @@ from pyspark.sql import functions as F
 
 from deliverylake.operators import eta
 from deliverylake.plans.warehouse import Warehouse
-from deliverylake.session import materialize, run_folder
+from deliverylake.session import materialize
+from deliverylake.sources.published import Publications
+from deliverylake.sources.sinks import TableStore
+
+FEATURES, MODEL = "ml_delivery_features", "eta_model"
 
 
 class EtaRun:
-    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse | None = None):
+    """Features, model and scores of one run; tables and model are written to ``store``."""
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                 store: TableStore | None = None):
         self.spark, self.root = spark, root
         self.warehouse = warehouse or Warehouse(spark, root)
+        self.publications = Publications(spark, root)
+        self.store = store or self.publications.new_store()
 
     @cached_property
     def features(self) -> DataFrame:
         w = self.warehouse
-        return materialize(eta.delivery_features(w.fact_orders, w.dim_drivers, w.weather,
-                                                 w.raw("delivery_distances")))
+        self.store.write(eta.delivery_features(w.labelled_orders, w.mart_drivers, w.weather,
+                                               w.raw("delivery_distances")), FEATURES)
+        return self.store.read(self.spark, FEATURES)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -43,13 +52,15 @@ class EtaRun:
 
     @cached_property
     def model_path(self) -> str:
-        path = f"{run_folder(self.spark, 'eta-model')}/model"
-        self.model.write().overwrite().save(path)
-        return path
+        """Save this run's model and make it the published one."""
+        self.model.write().overwrite().save(self.store.path(MODEL))
+        self.publications.publish(self.store, [MODEL])
+        return self.store.path(MODEL)
 
     @cached_property
     def loaded_model(self) -> PipelineModel:
-        return PipelineModel.load(self.model_path)
+        """The published model; trained and published first if there is none."""
+        return PipelineModel.load(self.publications.path(MODEL) or self.model_path)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -57,7 +68,11 @@ class EtaRun:
 
 
 def delivery_features(spark: SparkSession, root: str) -> DataFrame:
-    return EtaRun(spark, root).features
+    """Publish and return the model's feature table."""
+    run = EtaRun(spark, root)
+    features = run.features
+    run.publications.publish(run.store, [FEATURES])
+    return features
 
 
 def split_train_test(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +101,7 @@ def eta_mae(spark: SparkSession, root: str) -> DataFrame:
 
 def eta_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     run = EtaRun(spark, root)
-    return eta.roundtrip_check(run.model, run.loaded_model, run.features)
+    return eta.roundtrip_check(run.model, PipelineModel.load(run.model_path), run.features)
 
 
 def sample_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +114,27 @@ def error_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 def error_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return eta.error_quantiles_approx(EtaRun(spark, root).scored)
+
+
+def eta_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each input column drives the published model."""
+    return eta.feature_importance(spark, EtaRun(spark, root).loaded_model)
+
+
+def score_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Expected delivery time of every open order, from the published tables and model.
+
+    A table or model that was never published is built and published first;
+    nothing that is there is built again.
+    """
+    run = EtaRun(spark, root)
+    features = run.publications.read(FEATURES)
+    if features is None:
+        features = delivery_features(spark, root)
+    run.features = features
+    facts = run.publications.read("fact_orders")
+    if facts is None:
+        run.store.write(run.warehouse.fact_orders, "fact_orders")
+        run.publications.publish(run.store, ["fact_orders"])
+        facts = run.store.read(spark, "fact_orders")
+    return eta.score_open_orders(run.loaded_model, facts, features)

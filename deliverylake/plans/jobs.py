@@ -3,13 +3,14 @@
 Each job writes its tables through one ``TableStore`` (one registry of
 table paths), replacing earlier versions, and returns one row per table
 written with the row count Spark reads back from the written files.  The
-query functions ``f(spark, root)`` run a job into a new run folder under
-the shared checkpoint location.
+query functions ``f(spark, root)`` publish what a job wrote for the input
+root, where later jobs and sessions find it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from deliverylake import schemas
 from deliverylake.functions.columns import utc_date
 from deliverylake.operators import eta, insights, panels
-from deliverylake.plans.eta import EtaRun
+from deliverylake.plans.eta import FEATURES, EtaRun
 from deliverylake.plans.warehouse import Warehouse
 from deliverylake.sources.ingest import clean_kpi_rows
+from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import read_raw
 from deliverylake.sources.sinks import TableStore
-from deliverylake.session import run_folder
 
 SILVER_TABLES = ("silver_orders", "silver_menu_items", "silver_drivers", "silver_restaurant_reports",
                  "silver_weather")
@@ -111,6 +112,10 @@ class StoredStar(SilverWarehouse):
     def mart_drivers(self) -> DataFrame:
         return self.dim_drivers
 
+    @cached_property
+    def labelled_orders(self) -> DataFrame:
+        return self.fact_orders
+
     @cached_property
     def mart_menu(self) -> DataFrame:
         return self.dim_menu_items
@@ -185,41 +190,45 @@ def nightly_refresh_job(spark: SparkSession, raw_root: str, store: TableStore,
     written += refresh_warehouse_job(SilverWarehouse(spark, raw_root, store, run_ts), store)
     star = StoredStar(spark, raw_root, store, run_ts)
     written += publish_kpi_marts_job(star, store)
-    run = EtaRun(spark, raw_root, star)
-    store.write(run.features, "ml_delivery_features")
-    written.append("ml_delivery_features")
-    run.model.write().overwrite().save(store.path("eta_model"))
+    run = EtaRun(spark, raw_root, star, store)
+    run.features, run.model_path
+    written.append(FEATURES)
     store.write(eta.training_report(run.model, run.split), "eta_training_report")
     return written
 
 
-def _counts(spark: SparkSession, store: TableStore, names: list[str], label: str = "table_name") -> DataFrame:
-    return store.row_counts(spark, names, label)
+def _publish(spark: SparkSession, root: str, job: Callable[[TableStore], list[str]],
+             label: str = "table_name") -> DataFrame:
+    """Run ``job`` into a new store, publish the tables it names once all are written, and count their rows."""
+    publications = Publications(spark, root)
+    store = publications.new_store()
+    written = job(store)
+    publications.publish(store, written)
+    return store.row_counts(spark, written, label)
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(run_folder(spark, "bronze-to-silver"))
-    return _counts(spark, store, bronze_to_silver_job(spark, root, store))
+    return _publish(spark, root, lambda store: bronze_to_silver_job(spark, root, store))
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(run_folder(spark, "refresh-warehouse"))
-    bronze_to_silver_job(spark, root, store)
-    return _counts(spark, store, refresh_warehouse_job(SilverWarehouse(spark, root, store), store))
+    def job(store: TableStore) -> list[str]:
+        bronze_to_silver_job(spark, root, store)
+        return refresh_warehouse_job(SilverWarehouse(spark, root, store), store)
+    return _publish(spark, root, job)
 
 
 def publish_kpi_marts(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(run_folder(spark, "publish-kpi-marts"))
-    bronze_to_silver_job(spark, root, store)
-    refresh_warehouse_job(SilverWarehouse(spark, root, store), store)
-    return _counts(spark, store, publish_kpi_marts_job(StoredStar(spark, root, store), store))
+    def job(store: TableStore) -> list[str]:
+        bronze_to_silver_job(spark, root, store)
+        refresh_warehouse_job(SilverWarehouse(spark, root, store), store)
+        return publish_kpi_marts_job(StoredStar(spark, root, store), store)
+    return _publish(spark, root, job)
 
 
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(run_folder(spark, "dashboard-snapshot"))
-    return _counts(spark, store, dashboard_snapshot_job(spark, root, store), "output_name")
+    return _publish(spark, root, lambda store: dashboard_snapshot_job(spark, root, store), "output_name")
 
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(run_folder(spark, "nightly-refresh"))
-    return _counts(spark, store, nightly_refresh_job(spark, root, store))
+    return _publish(spark, root, lambda store: nightly_refresh_job(spark, root, store))

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylake.functions.columns import delivery_minutes, sla_breached
-from deliverylake.operators import marts, reports, warehouse as wh
+from deliverylake.operators import history, marts, reports, warehouse as wh
 from deliverylake.plans.dashboard import clean_kpi
 from deliverylake.sources import ingest
+from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import RAW_TABLES, read_raw
 
 
@@ -92,7 +93,13 @@ class Warehouse:
 
     @cached_property
     def mart_drivers(self) -> DataFrame:
-        return self.drivers.select(F.col("driver_id").alias("driver_key"), "zone")
+        return self.drivers.select(F.col("driver_id").alias("driver_key"), "zone", "rating")
+
+    @cached_property
+    def labelled_orders(self) -> DataFrame:
+        """Numbered orders with their delivery time, as the delivery-time model reads them."""
+        return self.keyed_orders.select("order_key", "order_id", F.col("driver_id").alias("driver_key"), "order_time",
+                                        delivery_minutes("order_time", "delivery_time").alias("delivery_minutes"))
 
     @cached_property
     def mart_menu(self) -> DataFrame:
@@ -131,25 +138,34 @@ class Warehouse:
         return wh.orders_with_weather(self.orders, self.drivers, self.weather)
 
 
+def _published(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name``, publish it for this input root and return the written table."""
+    publications = Publications(spark, root)
+    store = publications.new_store()
+    store.write(df, name)
+    publications.publish(store, [name])
+    return store.read(spark, name)
+
+
 # silver loads
 def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).orders
+    return _published(spark, root, Warehouse(spark, root).orders, "silver_orders")
 
 
 def ingest_menu_items(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).menu
+    return _published(spark, root, Warehouse(spark, root).menu, "silver_menu_items")
 
 
 def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).drivers
+    return _published(spark, root, Warehouse(spark, root).drivers, "silver_drivers")
 
 
 def ingest_restaurant_reports(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).reports
+    return _published(spark, root, Warehouse(spark, root).reports, "silver_restaurant_reports")
 
 
 def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).weather
+    return _published(spark, root, Warehouse(spark, root).weather, "silver_weather")
 
 
 # star schema
@@ -267,3 +283,29 @@ def driver_sla(spark: SparkSession, root: str) -> DataFrame:
     """Per driver: delivered orders, mean minutes and breach rate, with the driver's zone and rating."""
     w = Warehouse(spark, root)
     return reports.driver_sla(w.orders, w.drivers)
+
+
+# orders and drivers over time
+def orders_as_placed(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the menu prices and the driver's zone and rating of its time, beside today's amount."""
+    w = Warehouse(spark, root)
+    return history.orders_as_placed(w.orders, w.raw("menu_dump"), w.raw("driver_roster"))
+
+
+def order_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that the marts leave out, undervalue or distort, and why."""
+    w = Warehouse(spark, root)
+    return history.order_defects(w.orders, w.menu, w.drivers, w.reports)
+
+
+def zone_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """The most orders each zone had open at once on each day, and when."""
+    w = Warehouse(spark, root)
+    return history.zone_peak_load(w.orders, w.drivers)
+
+
+def dim_drivers_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each driver's name, rating and zone, published as a dimension."""
+    w = Warehouse(spark, root)
+    versions = history.dim_drivers_history(w.raw("driver_roster"), w.dim_drivers)
+    return _published(spark, root, versions, "dim_drivers_history")

@@ -315,3 +315,64 @@ DIM_DRIVERS = f"""WITH {STAR_CTES}
 SELECT driver_key, driver_id, name, rating, zone, CAST(NULL AS TIMESTAMP WITH TIME ZONE) AS ingest_timestamp,
        DATE '2024-04-01' AS record_start_date, DATE '9999-12-31' AS record_end_date, true AS is_current
 FROM dim_drivers ORDER BY driver_key"""
+
+ORDERS_AS_PLACED = f"""WITH {STAR_CTES},
+menus AS (SELECT DISTINCT item_id, dumped_at, file_name, base_price FROM menu_dump),
+elements AS (SELECT order_id, order_time, unnest(items) AS item_id FROM silver_orders),
+places AS (SELECT order_id, order_time, item_id, row_number() OVER () AS place FROM elements),
+amounts AS (
+  SELECT order_id, sum(price) AS amount FROM (
+    SELECT e.order_id, e.place, arg_max(struct_pack(p := m.base_price), (m.dumped_at, m.file_name)).p AS price
+    FROM places e JOIN menus m ON m.item_id = e.item_id AND m.dumped_at <= e.order_time
+    GROUP BY e.order_id, e.place) GROUP BY order_id),
+rosters AS (
+  SELECT o.order_id, arg_max(struct_pack(z := r.zone, g := r.rating), r.roster_date) AS r
+  FROM silver_orders o JOIN driver_roster r
+    ON r.driver_id = o.driver_id AND r.roster_date <= CAST(o.order_time AS DATE) GROUP BY o.order_id)
+SELECT f.order_id, f.order_time, r.r.z AS zone_then, r.r.g AS rating_then,
+       CAST(coalesce(a.amount, 0) AS DECIMAL(18,2)) AS amount_then, f.total_amount AS amount_now
+FROM fact_orders f LEFT JOIN amounts a USING (order_id) LEFT JOIN rosters r USING (order_id)"""
+
+ORDER_DEFECTS = f"""WITH {STAR_CTES},
+elements AS (SELECT order_id, unnest(items) AS item_id FROM silver_orders)
+SELECT order_id, 'no_items' AS defect, CAST(1 AS BIGINT) AS affected FROM silver_orders WHERE len(items) = 0
+UNION ALL SELECT order_id, 'unknown_item', count(*) FROM elements e
+  WHERE NOT EXISTS (SELECT 1 FROM dim_menu_items m WHERE m.item_id = e.item_id) GROUP BY order_id
+UNION ALL SELECT order_id, 'no_price', count(*) FROM elements JOIN dim_menu_items m USING (item_id)
+  WHERE m.base_price IS NULL GROUP BY order_id
+UNION ALL SELECT order_id, 'no_driver', 1 FROM silver_orders WHERE status = 'DELIVERED' AND driver_id IS NULL
+UNION ALL SELECT order_id, 'unknown_driver', 1 FROM silver_orders o
+  WHERE driver_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_drivers d WHERE d.driver_id = o.driver_id)
+UNION ALL SELECT order_id, 'no_zone', 1 FROM silver_orders JOIN dim_drivers d USING (driver_id) WHERE d.zone IS NULL
+UNION ALL SELECT order_id, 'unknown_restaurant', 1 FROM silver_orders o
+  WHERE NOT EXISTS (SELECT 1 FROM dim_restaurants r WHERE r.restaurant_id = o.restaurant_id)
+UNION ALL SELECT order_id, 'no_delivery_time', 1 FROM silver_orders WHERE status = 'DELIVERED' AND delivery_time IS NULL
+UNION ALL SELECT order_id, 'negative_time', 1 FROM silver_orders WHERE delivery_time < order_time"""
+
+ZONE_PEAK_LOAD = f"""WITH {SILVER_CTES},
+served AS (
+  SELECT d.zone, o.order_time, o.delivery_time FROM silver_orders o JOIN silver_drivers d USING (driver_id)
+  WHERE o.status = 'DELIVERED' AND o.delivery_time > o.order_time AND d.zone IS NOT NULL),
+placed AS (SELECT DISTINCT zone, order_time AS t FROM served),
+load AS (
+  SELECT p.zone, p.t, count(*) AS open FROM placed p
+  JOIN served s ON s.zone = p.zone AND s.order_time <= p.t AND p.t < s.delivery_time GROUP BY p.zone, p.t)
+SELECT order_date, zone, open AS peak_open, t AS peak_time
+FROM (SELECT *, CAST(t AS DATE) AS order_date,
+             row_number() OVER (PARTITION BY zone, CAST(t AS DATE) ORDER BY open DESC, t) AS rn FROM load)
+WHERE rn = 1"""
+
+DIM_DRIVERS_HISTORY = f"""WITH {STAR_CTES},
+lines AS (SELECT DISTINCT driver_id, name, rating, zone, roster_date FROM driver_roster),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+            OR rating IS DISTINCT FROM lag(rating) OVER w OR zone IS DISTINCT FROM lag(zone) OVER w AS changed
+  FROM lines WINDOW w AS (PARTITION BY driver_id ORDER BY roster_date)),
+versions AS (
+  SELECT *, row_number() OVER w AS n, lead(roster_date) OVER w AS following
+  FROM compared WHERE changed WINDOW w AS (PARTITION BY driver_id ORDER BY roster_date))
+SELECT d.driver_key, v.driver_id, CAST(v.n AS INTEGER) AS version_no, v.name, v.rating, v.zone,
+       v.roster_date AS record_start_date,
+       CAST(coalesce(v.following - 1, DATE '9999-12-31') AS DATE) AS record_end_date,
+       v.following IS NULL AS is_current
+FROM versions v JOIN dim_drivers d USING (driver_id)"""

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # the folder of a table may exist before its first file does
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def clustered_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
     """Range-partition ``df`` on the table's partition columns plus a splitting key, sorted within tasks.
 

@@ -13,24 +13,13 @@ others.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deliverylake.session import materialize
 from deliverylake.sources.ingest import latest_by
-from deliverylake.sources.sinks import clustered_for_write
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        # the folder of a table may exist before its first file does
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+from deliverylake.sources.sinks import clustered_for_write, read_if_exists
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[Column | str],

@@ -15,7 +15,8 @@ def data_root(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
+    session = build_session("local[4]", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="deliverylake-warehouse-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deliverylake-tests-"))
     yield session

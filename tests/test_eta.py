@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from deliverylake.operators import eta
@@ -50,7 +51,7 @@ def test_scores_every_row_within_the_label_range(run):
 
 
 def test_reloaded_model_scores_identically(run):
-    check = eta.roundtrip_check(run.model, run.loaded_model, run.features).collect()[0]
+    check = eta.roundtrip_check(run.model, PipelineModel.load(run.model_path), run.features).collect()[0]
     assert check.mismatches == 0 and check.max_abs_diff == 0.0 and check.rows_scored > 0
 
 
