@@ -27,7 +27,7 @@ def test_no_python_evaluation_in_plans(spark, small_root, module, name):
 
 
 def test_latest_version_is_cut_per_task_before_the_shuffle(spark, small_root):
-    tree = plan_text(warehouse.ingest_orders(spark, small_root)).split("\n\n")[0].splitlines()
+    tree = plan_text(warehouse.Warehouse(spark, small_root).orders).split("\n\n")[0].splitlines()
     # the tree is printed top-down, so operators below the exchange run before the shuffle
     first_exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
     assert any("WindowGroupLimit" in line for line in tree[first_exchange:])
