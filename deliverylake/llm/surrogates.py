@@ -8,6 +8,9 @@ spellings makes sure that two entities never share a surrogate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from deliverylake.session import materialize
@@ -19,6 +22,10 @@ NAMES = {
     ("f", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
     ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Юрий"],
 }
+#: What further names are made of, by script: consonants, vowels, and the endings of women's, men's and family names.
+SOUNDS = {"latin": ("bdfgklmnprst", "aeio", "na", "n", "ler"), "cyrillic": ("бвгдклмнпрст", "аеио", "на", "н", "енко")}
+#: Draws after which surrogates of a free length get longer, so that short forms cannot run out.
+SAME_LENGTH = 2
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа"]
 MALE_TITLES = ["Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин"]
 FEMALE, MALE = (f"(?:{'|'.join(titles)})" for titles in (FEMALE_TITLES, MALE_TITLES))
@@ -44,10 +51,12 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text") -> Dat
     ``key`` decides the surrogates: the same key gives the same ones for the
     same documents.  A surrogate has the length, case, punctuation and type of
     what it replaces (a card number keeps a valid check digit, an address valid
-    parts, a name its gender and script), differs from those of all other
-    entities and is itself no entity of the texts.  Names are an exception:
-    there are few, so people may share one, unless a second name is given.  A
-    null text stays null, and texts without entities stay as they are.  A
+    parts), differs from those of all other entities and is itself no entity of
+    the texts.  Names keep their title, gender and script instead of their
+    length.  Given and family names have surrogates of their own, so a person
+    is the same with and without the given name, and people of different names
+    stay different.  Secrets and mail addresses get longer where all of their
+    length are taken.  A null text stays null, and texts without entities stay as they are.  A
     column ``n_replaced`` that exists already is replaced.
     """
     text = F.col(column)
@@ -56,8 +65,13 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text") -> Dat
     found = documents.select(entities.alias("found")).where(F.size("found") > 0).select(_digest("found").alias("digest"), "found")
     found = materialize(found.dropDuplicates(["digest"]).select("digest", F.posexplode("found").alias("place", "raw"))
                         .withColumn("kind", _kind("raw")).withColumn("plain", _canonical("raw", "kind")))
-    given = resolve(found.where("kind <> 'name'").select("kind", "plain").distinct(), key)
-    named = found.where("kind = 'name'").select("digest", "place", _name(key).alias("new"))
+    people = found.where("kind = 'name'").select("digest", "place", *_person())
+    entities_of = [found.where("kind <> 'name'").select("kind", "plain"), people.where("given is not null").select("kind", F.col("given").alias("plain")),
+                   people.select(F.lit("family").alias("kind"), F.col("family").alias("plain"))]
+    given = resolve(reduce(DataFrame.unionByName, entities_of).distinct(), key)
+    families = given.where("kind = 'family'").select(F.col("plain").alias("family"), F.col("surrogate").alias("new_family"))
+    named = (people.join(families, "family").join(given.withColumnRenamed("plain", "given"), ["kind", "given"], "left")
+             .select("digest", "place", F.concat("title", F.concat_ws(" ", "surrogate", "new_family")).alias("new")))
     spelled = found.where("kind <> 'name'").join(given, ["kind", "plain"]).select("digest", "place", _spelled().alias("new"))
     replacements = (spelled.unionByName(named).groupBy("digest")
                     .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "new"))), lambda x: x["new"]).alias("_new")))
@@ -81,7 +95,8 @@ def resolve(entities: DataFrame, key: str) -> DataFrame:
     real = entities.select("kind", F.col("plain").alias("surrogate"))
     waiting, given, attempt = entities, None, 0
     while not waiting.isEmpty():
-        drawn = waiting.withColumn("surrogate", _surrogate(key, attempt))
+        draw = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "plain", F.lit(str(attempt))), 512)
+        drawn = materialize(waiting.withColumn("draw", draw).withColumn("surrogate", _surrogate(attempt)).drop("draw"))
         free = drawn.join(real, ["kind", "surrogate"], "left_anti")
         if given is not None:
             free = free.join(given.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
@@ -119,12 +134,10 @@ def _canonical(raw: str, kind: str) -> Column:
             .when(F.col(kind).isin("card", "number"), digits).when(F.col(kind).isin("secret", "access", "name"), F.regexp_replace(raw, LABEL, "")).otherwise(F.col(raw)))
 
 
-def _surrogate(key: str, attempt: int) -> Column:
-    """A canonical spelling of the same type, drawn by a keyed hash of ``kind`` and ``plain``."""
-    draw = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "plain", F.lit(str(attempt))), 512)
-
+def _surrogate(attempt: int) -> Column:
+    """A canonical spelling of the same type as ``kind`` and ``plain``, drawn by the hash in ``draw``."""
     def number(k: Column) -> Column:
-        return F.conv(F.substring(draw, F.lit(1) + (k * 3) % 124, F.lit(4)), 16, 10).cast("int")
+        return F.conv(F.substring("draw", F.lit(1) + (k * 3) % 124, F.lit(4)), 16, 10).cast("int")
 
     def letter(c: Column, k: Column) -> Column:
         n = number(k)
@@ -133,13 +146,29 @@ def _surrogate(key: str, attempt: int) -> Column:
 
     hexadecimal = F.col("plain").rlike("^[0-9a-f]+$")
     ending = F.when(F.col("kind") == "email", F.regexp_extract("plain", r"\.[^.]+$", 0)).otherwise("")
-    body = F.substring("plain", F.lit(1), F.length("plain") - F.length(ending))
+    more = F.when(F.col("kind").isin("email", "secret"), "a" * max(0, attempt - SAME_LENGTH)).otherwise("")
+    body = F.concat(more, F.substring("plain", F.lit(1), F.length("plain") - F.length(ending)))
     same_form = F.concat(F.array_join(F.transform(F.split(body, ""), letter), ""), ending)
     address = F.array_join(F.transform(F.split("plain", r"\."), lambda _, k: (number(k) % 254 + 1).cast("string")), ".")
     phone = F.concat((number(F.lit(20)) % 8 + 2).cast("string"), F.substring(same_form, 2, 9))
     card = F.concat(F.substring("plain", 1, 1), F.substring(same_form, F.lit(2), F.length("plain") - 2))
     return (F.when(F.col("kind") == "address", address).when(F.col("kind") == "phone", phone)
-            .when(F.col("kind") == "card", F.concat(card, _check_digit(card))).otherwise(same_form))
+            .when(F.col("kind") == "card", F.concat(card, _check_digit(card)))
+            .when(F.col("kind").isin("female", "male", "family"), _name(number, attempt)).otherwise(same_form))
+
+
+def _name(number: Callable[[Column], Column], attempt: int) -> Column:
+    """A name of the gender and script of ``kind`` and ``plain``: at first a known given name, later longer and longer made-up ones."""
+    cyrillic, female, family = F.col("plain").rlike(r"\p{IsCyrillic}"), F.col("kind") == "female", F.col("kind") == "family"
+    consonants, vowels, *endings = (F.when(cyrillic, c).otherwise(latin) for latin, c in zip(SOUNDS["latin"], SOUNDS["cyrillic"]))
+    sounds = F.transform(F.sequence(F.lit(0), F.lit(1 + attempt)), lambda k: F.concat(
+        F.substring(consonants, number(2 * k) % 12 + 1, F.lit(1)), F.substring(vowels, number(2 * k + 1) % 4 + 1, F.lit(1))))
+    made = F.concat(F.initcap(F.array_join(sounds, "")), F.when(female, endings[0]).when(family, endings[2]).otherwise(endings[1]))
+    if attempt:
+        return made
+    f_latin, m_latin, f_cyrillic, m_cyrillic = (F.array(*map(F.lit, names)) for names in NAMES.values())
+    known = F.when(cyrillic, F.when(female, f_cyrillic).otherwise(m_cyrillic)).otherwise(F.when(female, f_latin).otherwise(m_latin))
+    return F.when(family, made).otherwise(F.get(known, number(F.lit(0)) % F.size(known)))
 
 
 def _check_digit(digits: Column) -> Column:
@@ -162,18 +191,8 @@ def _spelled() -> Column:
             .when((F.col("kind") == "email") & (F.col("raw") == F.upper("raw")), F.upper("surrogate")).otherwise(F.col("surrogate")))
 
 
-def _name(key: str) -> Column:
-    """Other names behind the same title, by the gender of the title and the script of the name."""
-    female, cyrillic = F.col("raw").rlike(f"^{FEMALE}"), F.col("plain").rlike(r"\p{IsCyrillic}")
-
-    def one(of: Column, salt: str) -> Column:
-        draw = F.pmod(F.conv(F.substring(F.sha2(F.concat_ws("\n", F.lit(key), F.lit(salt), of), 256), 1, 8), 16, 10).cast("long"), F.lit(1 << 30))
-        pick = None
-        for (gender, script), names in NAMES.items():
-            fits = (female if gender == "f" else ~female) & (cyrillic if script == "cyrillic" else ~cyrillic)
-            chosen = F.get(F.array(*map(F.lit, names)), (draw % len(names)).cast("int"))
-            pick = F.when(fits, chosen) if pick is None else pick.when(fits, chosen)
-        return pick
-
+def _person() -> list[Column]:
+    """Title, kind of given name, given name (null if there is none) and family name of an entity that is a name."""
     parts = F.split("plain", " ")
-    return F.concat(F.regexp_extract("raw", LABEL, 0), F.array_join(F.when(F.size(parts) > 1, F.array(one(parts[0], "first"), one(F.get(parts, F.lit(1)), "second"))).otherwise(F.array(one(parts[0], "first"))), " "))
+    return [F.regexp_extract("raw", LABEL, 0).alias("title"), F.when(F.col("raw").rlike(f"^{FEMALE}"), "female").otherwise("male").alias("kind"),
+            F.when(F.size(parts) > 1, parts[0]).alias("given"), F.element_at(parts, -1).alias("family")]

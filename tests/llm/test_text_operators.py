@@ -21,7 +21,7 @@ from deliverylake.llm.languages import identify_languages, suffix_automaton
 from deliverylake.llm.packing import ByteCodec, pack_documents, plan_sequences
 from deliverylake.llm.pieces import PieceCodec, piece_digests, read_model
 from deliverylake.llm.shingle_join import similar_texts, without_copies
-from deliverylake.llm.surrogates import with_surrogates
+from deliverylake.llm.surrogates import resolve, with_surrogates
 from deliverylake.llm.text_quality import good_documents, score_quality
 from deliverylake.llm.toxic_language import score_toxicity, without_toxic
 from deliverylake.llm.words import words
@@ -197,6 +197,23 @@ def test_surrogates_keep_form_and_identity(spark):
     assert re.fullmatch(r'password=[a-z0-9]{9} token = "[0-9a-f]{12}" Frau \w+a?\w*', secrets) and "abc123def" not in secrets
 
 
+def test_people_keep_their_identity(spark):
+    given = ["Ada", "Bea", "Cleo", "Dora", "Edda", "Fay", "Gwen", "Hope", "Ines", "Jane", "Kim", "Lea", "Mona", "Nora", "Oda", "Pia", "Ruth", "Sue", "Tess", "Uma"]
+    texts = [f"Mrs {g} Stone met Mr. Stone." for g in given] + ["Г-жа Дарья Каменная", "Ms Stone and Miss Ada Field"]
+    got = [r.text for r in with_surrogates(spark.createDataFrame(rows(texts), DOCS), "key").orderBy("doc_id").collect()]
+    pairs = [re.fullmatch(r"Mrs (\w+) (\w+) met Mr\. (\w+)\.", t).groups() for t in got[:20]]
+    assert len({g for g, _, _ in pairs}) == 20 and not {g for g, _, _ in pairs} & set(given)
+    assert len({f for _, *both in pairs for f in both}) == 1
+    assert re.fullmatch(r"Г-жа [А-Я][а-я]+[ая] [А-Я][а-я]+", got[20])
+    assert got[21].startswith(f"Ms {pairs[0][1]} and Miss {pairs[0][0]} ") and pairs[0][1] not in got[21][10:]
+
+
+def test_short_secrets_do_not_run_out(spark):
+    every = spark.range(1000).selectExpr("'secret' as kind", "lpad(id, 3, '0') as plain")
+    found = resolve(every, "key").toPandas()
+    assert len(found) == found.surrogate.nunique() == 1000 and not set(found.surrogate) & set(found.plain)
+
+
 def test_empty_tables(spark, tokenizers):
     docs = spark.createDataFrame([], DOCS)
     marks = spark.createDataFrame([], "doc_id long, quality int, toxic int")
