@@ -98,10 +98,10 @@ def kpi_menu_item_sales(items: DataFrame, facts: DataFrame | None, menu_dim: Dat
         F.coalesce(F.sum("extended_price"), F.lit(0)).cast(schemas.MONEY).alias("total_sales"))
 
 
-def kpi_cuisine_performance(facts: DataFrame, restaurants_dim: DataFrame) -> DataFrame:
-    """Delivered orders per date, period and restaurant cuisine: count, mean minutes, revenue."""
-    cuisines = restaurants_dim.where(F.col("cuisine_type").isNotNull()).select("restaurant_key", "cuisine_type")
-    rows = with_mart_keys(facts.where(F.col("status") == "DELIVERED").join(cuisines, "restaurant_key"))
+def kpi_cuisine_performance(facts: DataFrame, restaurants_dim: DataFrame, key: str = "restaurant_key") -> DataFrame:
+    """Delivered orders per date, period and restaurant cuisine: count, mean minutes, revenue; ``key`` names the restaurant."""
+    cuisines = restaurants_dim.where(F.col("cuisine_type").isNotNull()).select(key, "cuisine_type")
+    rows = with_mart_keys(facts.where(F.col("status") == "DELIVERED").join(cuisines, key))
     return rows.groupBy(*MART_KEYS, "cuisine_type").agg(
         F.count(F.lit(1)).alias("orders"), mean_minutes_2dp().alias("avg_delivery_min"),
         F.sum("total_amount").cast(schemas.MONEY).alias("revenue"))

@@ -123,6 +123,19 @@ def fact_orders(orders_keyed: DataFrame, items: DataFrame, drivers_dim: DataFram
     return conform(out, schemas.FACT_ORDERS)
 
 
+def priced_orders(orders: DataFrame, menu: DataFrame) -> DataFrame:
+    """``orders`` with their menu-priced total in place of their items; items without a known price count 0."""
+    totals = (orders.select("order_id", F.explode("items").alias("item_id")).join(menu.select("item_id", "base_price"), "item_id")
+              .groupBy("order_id").agg(F.sum("base_price").alias("total_amount")))
+    return (orders.drop("items", "total_amount").join(totals, "order_id", "left")
+            .withColumn("total_amount", F.coalesce("total_amount", F.lit(0)).cast(schemas.MONEY)))
+
+
+def reporting_cuisines(reports: DataFrame, menu: DataFrame) -> DataFrame:
+    """``(restaurant_id, cuisine_type)`` of the restaurants that report and have a menu."""
+    return restaurant_cuisine(menu).join(reports.select("restaurant_id").distinct(), "restaurant_id")
+
+
 def orders_with_weather(orders: DataFrame, drivers: DataFrame, weather: DataFrame) -> DataFrame:
     """Every order with the weather of its driver's zone in the hour it was placed (null if unknown)."""
     zones = drivers.select("driver_id", "zone")

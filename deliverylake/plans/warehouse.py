@@ -127,7 +127,9 @@ class Warehouse:
 
     @cached_property
     def kpi_cuisine_performance(self) -> DataFrame:
-        return marts.kpi_cuisine_performance(self.fact_orders, self.dim_restaurants)
+        delivered = self.orders.where(F.col("status") == "DELIVERED")
+        return marts.kpi_cuisine_performance(wh.priced_orders(delivered, self.menu),
+                                             wh.reporting_cuisines(self.reports, self.menu), "restaurant_id")
 
     @cached_property
     def kpi_weather_daily(self) -> DataFrame:
