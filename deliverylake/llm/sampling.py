@@ -6,25 +6,25 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int, even: bool = False) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` of the documents with each value (0 or 1) of ``label``, with that column as ``label``.
 
-    With ``even``, as many of the one value as of the other.  Which ones
-    follows from a hash of their id, so a rerun draws the same.  A document
-    with several labels counts with the smallest.  The drawn ids are bounded,
-    so the documents do not move to meet them.
+    Which ones follows from a hash of their id, so a rerun draws the same.  A
+    document with several labels counts with the smallest.  The drawn ids are
+    bounded, so the documents do not move to meet them.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
     known = documents.select("doc_id").distinct().join(known, "doc_id")
-    if even:
-        most = min(most, *known.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
     draw = F.xxhash64("doc_id", F.lit(label))
     drawn = [known.where(F.col("label") == value).orderBy(draw, "doc_id").limit(most) for value in (0, 1)]
     return documents.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").withColumn("draw", F.pmod(draw, F.lit(1000)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1.0, rounds: int = 50) -> np.ndarray:
-    """Weights of a logistic regression, the intercept last, by Newton's method."""
+    """Weights of a logistic regression, the intercept last, by Newton's method, with steps halved until they improve the fit."""
+    def loss(w: np.ndarray) -> float:
+        return weight @ (np.logaddexp(0, x @ w) - y * (x @ w)) + penalty @ w ** 2 / 2
+
     x = np.column_stack((x, np.ones(len(x))))
     weight = np.ones(len(x)) if weight is None else weight
     penalty = np.full(x.shape[1], ridge)
@@ -33,7 +33,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
     for _ in range(rounds):
         p = chance(x @ w)
         step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (weight * (p - y)) + penalty * w)
-        w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+        step *= min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+        while np.abs(step).max() >= 1e-6 and loss(w - step) > loss(w):
+            step /= 2
+        w -= step
         if np.abs(step).max() < 1e-6:
             break
     return w

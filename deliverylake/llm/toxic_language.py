@@ -1,8 +1,9 @@
 """Toxicity of texts by two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-The models read a word as two symbols: its beginning, and the whole word given
-that beginning.  So an inflected or compounded form that was never seen still
-counts by how its beginning is used.
+The models give a word's probability after the word before it.  What they take
+from the seen pairs goes to the word by itself, counted by how many different
+words it follows, and from there to the word's beginning.  So a phrase of
+ordinary words counts, and so does an inflected form that was never seen.
 """
 
 from __future__ import annotations
@@ -14,113 +15,153 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from deliverylake.llm.arrow import slices
+from deliverylake.llm.arrow import matrix, slices
 from deliverylake.llm.sampling import chance, fit_logistic, labelled_sample
-from deliverylake.llm.words import PUNCTUATION, words
+from deliverylake.llm.words import PUNCTUATION, Words, mix, words
 
-#: Labelled documents of each kind that are learned from, at most and as many of either, and how many in a thousand of them calibrate the score.
+#: Labelled documents of each kind that are learned from, at most, and how many in a thousand of them calibrate the score.
 SAMPLE, CALIBRATING = 6000, 300
-#: Standard errors by which a count must exceed that of the other kind to be kept from the backoff; bytes of a word's beginning.
-CERTAIN, HEAD = 4.0, 4
+#: What is taken from every count for unseen words; bytes of a word's beginning; levels of evidence, each for counts twice as high as the one before.
+DISCOUNT, HEAD, LEVELS = 0.75, 4, 12
 TOXIC_FROM = 0.7
 
 
 class Ratios(NamedTuple):
-    """How much likelier the toxic model makes a word, as a logarithm: for known words, new words by their beginning, and all others."""
+    """How much likelier the toxic model makes a word, as a logarithm: by the pair with the word before, by the word itself, by its beginning, and for all others.
 
+    Pairs and words have their level of evidence.  ``of_priors`` is what a word
+    adds to the ratio of any word that was never seen after it.
+    """
+
+    pairs: np.ndarray
+    of_pairs: np.ndarray
+    pair_levels: np.ndarray
+    priors: np.ndarray
+    of_priors: np.ndarray
     words: np.ndarray
     of_words: np.ndarray
+    word_levels: np.ndarray
     heads: np.ndarray
     of_heads: np.ndarray
     other: float
 
 
+def _prior(found: Words) -> np.ndarray:
+    """The word before each word, 0 at the start of a text."""
+    prior = np.zeros_like(found.hashes)
+    prior[1:] = np.where(found.rows[1:] == found.rows[:-1], found.hashes[:-1], 0)
+    return prior
+
+
+def _pair(prior: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(prior * np.uint64(3) + word)
+
+
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each kind the words of a batch occur."""
+    """How often the pairs of words of a batch occur in each kind of text."""
     for batch in slices(batches, "text", 6 << 20):
         found = words(batch.column("text"), PUNCTUATION, (HEAD, 0))
-        order = np.lexsort((found.hashes, found.rows))
-        word, row = found.hashes[order], found.rows[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1])
-        word, head, row = word[new], found.shapes[order][new], row[new]
-        toxic = batch.column("label").to_numpy()[row] == 1
-        for kind in (False, True):
-            own = np.flatnonzero(toxic == kind)
-            _, first, n = np.unique(word[own], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(head[own][first].view(np.int64)), pa.array(word[own][first].view(np.int64)), pa.array(n * (not kind)), pa.array(n * kind)],
-                                             ["head", "word", "ordinary", "toxic"])
+        prior = _prior(found)
+        toxic = batch.column("label").to_numpy()[found.rows] == 1
+        _, first, at = np.unique(_pair(prior, found.hashes), return_index=True, return_inverse=True)
+        columns = [pa.array(c[first].view(np.int64)) for c in (prior, found.hashes, found.shapes)]
+        yield pa.RecordBatch.from_arrays([*columns, *(pa.array(np.bincount(at[toxic == kind], minlength=len(first))) for kind in (False, True))],
+                                         ["prior", "word", "head", "ordinary", "toxic"])
 
 
 def learn_ratios(sample: DataFrame) -> Ratios:
-    """Both models from ``sample(text, label)``, which is bounded.
+    """Both models from ``sample(text, label)``, which is bounded."""
+    found = (sample.mapInArrow(_counts, "prior long, word long, head long, ordinary long, toxic long").groupBy("prior", "word", "head")
+             .agg(F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow())
+    prior, word, head = (found.column(c).to_numpy().view(np.uint64) for c in ("prior", "word", "head"))
+    counts = np.stack([found.column(c).to_numpy() for c in ("ordinary", "toxic")], 1)
+    known, first, word_at = np.unique(word, return_index=True, return_inverse=True)
+    heads, head_at = np.unique(head[first], return_inverse=True)
+    priors, prior_at = np.unique(prior, return_inverse=True)
+    follows = _sums(counts > 0, word_at, len(known))
+    begins = _sums(follows > 0, head_at, len(heads))
+
+    one = np.zeros(max(len(known), len(heads)), np.int64)
+    of_heads, spare = _shares(begins, one[:len(heads)], 1, 1 / (len(heads) + 1))
+    within = 1 / (np.bincount(head_at, minlength=len(heads)) + 1)
+    of_words, new = _shares(follows, one[:len(known)], 1, of_heads[head_at] * within[head_at][:, None])
+    of_pairs, left = _shares(counts, prior_at, len(priors), of_words[word_at])
+    pairs = _pair(prior, word)
+    order = np.argsort(pairs)
+    return Ratios(pairs[order], _ratio(of_pairs)[order].astype(np.float32), _level(counts.sum(1))[order], priors, _ratio(left),
+                  known, _ratio(of_words), _level(_sums(counts, word_at, len(known)).sum(1)), heads, _ratio(new * of_heads), float(_ratio(new * spare)[0]))
+
+
+def _sums(counts: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    return np.stack([np.bincount(at, column, n) for column in counts.T], 1)
 
-    From the count of a word in one kind of text, a discount takes what the
-    other kind has as well and what chance may add.  It goes to the word's
-    beginning, whose counts are discounted in the same way, and from there to
-    counts that both kinds share.  So an expression that is rare in both kinds
-    says nothing about either.
-    """
-    found = (sample.mapInArrow(_counts, "head long, word long, ordinary long, toxic long").groupBy("head", "word")
-             .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow())
-    head, word = (found.column(c).to_numpy() for c in ("head", "word"))
-    counts = np.stack([found.column(c).to_numpy() for c in ("ordinary", "toxic")], 1).astype(float)
-    counts *= counts.sum() / 2 / np.maximum(counts.sum(0), 1)
-    heads, at = np.unique(head, return_inverse=True)
-    own = _own(counts)
-    passed = np.zeros((len(heads), 2))
-    np.add.at(passed, at, counts - own)
-    own_heads = _own(passed)
-    spare = (passed - own_heads).sum(0) + 1
-
-    common, total = counts.min(1) + 0.5, passed.min(1) + 0.5
-    of_head = own_heads + spare * (total / total.sum())[:, None]
-    within = common / np.bincount(at, common, len(heads))[at] if len(at) else common
-    given = own + of_head[at] * within[:, None]
-    order = np.argsort(word)
-    return Ratios(word[order], _ratio(given)[order], heads, _ratio(of_head), float(_ratio(spare)))
-
-
-def _own(counts: np.ndarray) -> np.ndarray:
-    """What is left of the counts in each kind after the discount."""
-    return np.maximum(counts - counts[:, ::-1] - CERTAIN * np.sqrt(counts.sum(1, keepdims=True) + 1), 0)
+
+def _shares(counts: np.ndarray, at: np.ndarray, n: int, lower: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each count in its group ``at``, mixed with ``lower``, and how much of each of the ``n`` groups goes to ``lower``."""
+    total = _sums(counts, at, n)
+    left = np.where(total > 0, DISCOUNT * _sums(counts > 0, at, n) / np.maximum(total, 1), 1.0)
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[at] + left[at] * lower, left
+
+
+def _level(count: np.ndarray) -> np.ndarray:
+    return np.minimum(np.ceil(np.log2(count + 1)), LEVELS - 1).astype(np.uint8)
 
 
 def _ratio(of_both: np.ndarray) -> np.ndarray:
     return np.log(of_both[..., 1] / of_both[..., 0])
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` are in the sorted ``keys``, and where."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    hit = np.flatnonzero(keys[at] == wanted)
+    return hit, at[hit]
+
+
 def likelihood_ratios(ratios: Ratios, texts: pa.Array) -> np.ndarray:
-    """Per text, how much likelier its words are on average to the toxic model, as a logarithm; 0 without words."""
+    """Per text, how much likelier its words are on average to the toxic model, as a logarithm, in parts that add up to it.
+
+    The first parts are what the words say by themselves, one for each level of
+    evidence, the others what the words before them add.  All are 0 without words.
+    """
     found = words(texts, PUNCTUATION, (HEAD, 0))
-    n = np.bincount(found.rows, minlength=len(texts))
-    value = np.full(len(found.rows), ratios.other)
-    if len(ratios.words):
-        word, head = found.hashes.view(np.int64), found.shapes.view(np.int64)
-        at = np.searchsorted(ratios.words, word).clip(max=len(ratios.words) - 1)
-        known = ratios.words[at] == word
-        value[known] = ratios.of_words[at[known]]
-        new = np.flatnonzero(~known)
-        at = np.searchsorted(ratios.heads, head[new]).clip(max=len(ratios.heads) - 1)
-        hit = ratios.heads[at] == head[new]
-        value[new[hit]] = ratios.of_heads[at[hit]]
-    return np.bincount(found.rows, value, len(texts)) / np.maximum(n, 1)
+    prior = _prior(found)
+    alone, level = np.full(len(found.rows), ratios.other), np.zeros((2, len(found.rows)), np.int64)
+    hit, at = _find(ratios.heads, found.shapes)
+    alone[hit] = ratios.of_heads[at]
+    hit, at = _find(ratios.words, found.hashes)
+    alone[hit], level[0, hit] = ratios.of_words[at], ratios.word_levels[at]
+    after = alone.copy()
+    hit, at = _find(ratios.priors, prior)
+    after[hit] += ratios.of_priors[at]
+    hit, at = _find(ratios.pairs, _pair(prior, found.hashes))
+    after[hit], level[1, hit] = ratios.of_pairs[at], ratios.pair_levels[at]
+    parts = [np.bincount(found.rows * LEVELS + k, value, len(texts) * LEVELS).reshape(-1, LEVELS) for k, value in zip(level, (alone, after - alone))]
+    return np.hstack(parts) / np.maximum(np.bincount(found.rows, minlength=len(texts)), 1)[:, None]
 
 
 def toxicity_scorer(documents: DataFrame, labels: DataFrame, learned: Column | None = None) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function that scores the texts of a batch, for use in tasks, learned from ``labels(doc_id, toxic)``."""
+    """A function that scores the texts of a batch, for use in tasks, learned from ``labels(doc_id, toxic)``.
+
+    Documents that the models have not seen show how far ratios can be trusted
+    at each level of evidence.  So rare expressions count as much as they hold
+    good in other texts, and no count is too low to be used.
+    """
     docs = documents.select("doc_id", "text")
-    sample = labelled_sample(docs if learned is None else docs.where(learned), labels, "toxic", SAMPLE, even=True)
+    sample = labelled_sample(docs if learned is None else docs.where(learned), labels, "toxic", SAMPLE)
     ratios = learn_ratios(sample.where(F.col("draw") >= CALIBRATING).select("text", "label"))
     shared = documents.sparkSession.sparkContext.broadcast(ratios)  # its size follows SAMPLE
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(likelihood_ratios(shared.value, batch.column("text")))], ["label", "ratio"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(likelihood_ratios(shared.value, batch.column("text"))))], ["label", "ratios"])
 
-    held = sample.where(F.col("draw") < CALIBRATING).select(F.col("label").cast("long"), "text").mapInArrow(measure, "label long, ratio double").toPandas()
-    weights = fit_logistic(held[["ratio"]].to_numpy() * 100, held["label"].to_numpy(), ridge=1e-3) if held["label"].nunique() == 2 else np.array([0.0, -40.0])
-    return lambda batch: chance(100 * weights[0] * likelihood_ratios(shared.value, batch.column("text")) + weights[1])
+    held = sample.where(F.col("draw") < CALIBRATING).select(F.col("label").cast("long"), "text").mapInArrow(measure, "label long, ratios array<double>").toArrow()
+    label = held.column("label").to_numpy()
+    weights = fit_logistic(matrix(held.column("ratios")) * 100, label) if len(np.unique(label)) == 2 else np.append(np.zeros(2 * LEVELS), -40.0)
+    return lambda batch: chance(100 * likelihood_ratios(shared.value, batch.column("text")) @ weights[:-1] + weights[-1])
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learned: Column | None = None) -> DataFrame:

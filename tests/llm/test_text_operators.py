@@ -182,6 +182,17 @@ def test_toxic_and_bad_texts_are_found(spark):
     assert without_toxic(docs, none).count() == good_documents(docs, none).count() == len(texts)
 
 
+def test_toxic_phrases_of_ordinary_words_are_found(spark):
+    texts = []
+    for k in range(600):
+        half = prose(k, 12), prose(1000 + k, 12)
+        texts.append((" you are mud " if k % 2 else " mud are you ").join(half))
+    docs = spark.createDataFrame(rows(texts), DOCS)
+    marks = spark.createDataFrame([(k, k % 2) for k in range(600)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, marks, F.col("doc_id") < 400).collect()}
+    assert sum(found[k] != k % 2 for k in range(400, 600)) <= 10
+
+
 def test_surrogates_keep_form_and_identity(spark):
     texts = ODD + ["Mail jo.99@mail.example.org or JO.99@MAIL.EXAMPLE.ORG, +1 (632) 555-4827.", "632-555-4827 4111 1111 1111 1111 at 10.20.30.40, version 4.0.", 'password=abc123def token = "00ff00ff00ff" Frau Muster']
     docs = spark.createDataFrame(rows(texts), DOCS)
