@@ -47,7 +47,8 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places of all documents in sequences of 1024 tokens."""
-    return pack_documents(docs, read_model(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"))
+    ranks, tokenizer = (read_model(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    return pack_documents(docs, ranks, tokenizer=tokenizer)
 
 
 STAGES = [

@@ -9,6 +9,8 @@ go where, and the pieces find their places without meeting in one task.
 from __future__ import annotations
 
 import base64
+import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -16,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
@@ -29,18 +32,20 @@ BLOCKS = 1024
 END = 2
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, length: int = 1024, id_type: str = "long") -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: bytes, length: int = 1024, id_type: str = "long", tokenizer: bytes | None = None) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``: a place for every piece of every text.
 
     ``documents`` has ``doc_id`` and ``text``; ``ranks`` is a byte-level
-    vocabulary.  A text's ids, which keep special strings as ordinary text, are
-    followed by an end id; a null text counts as empty and is the end id alone.
+    vocabulary.  ``tokenizer``, its description in JSON, names the added tokens,
+    strings that have one id wherever they stand in a text; without it there are
+    none.  A text's ids are followed by an end id; a null text counts as empty
+    and is the end id alone.
     Documents longer than a sequence are cut into full sequences and a shorter
     first piece; no other document is cut.  Rows that repeat an id are packed
     each for itself.
     """
     pieces = materialize(documents.select("doc_id", "text").mapInArrow(
-        _cutter(ranks, length), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"))
+        _cutter(ranks, length, tokenizer), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"))
     block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(BLOCKS)).cast("int")
     pieces = pieces.withColumn("block", block)
     counts = np.zeros((BLOCKS, length + 1), np.int64)
@@ -174,7 +179,9 @@ def _placer(plan: Places, first: np.ndarray):
 class ByteCodec:
     """Ids of texts in a byte-level vocabulary, found by their distinct words."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, tokenizer: bytes | None = None):
+        self.added = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]} if tokenizer else {}
+        self.cut = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
         table = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         self.spaced = np.zeros(max(table.values()) + 1, bool)
@@ -185,8 +192,12 @@ class ByteCodec:
 
         Every word brings its leading space along, so the words of a batch can
         be encoded in one go: a word starts at each id that starts with a
-        space.  Texts with spaces next to other white space are encoded whole.
+        space.  Texts with spaces next to other white space, or with added
+        tokens, are encoded whole.
         """
+        special = np.zeros(len(texts), bool)
+        for token in self.added:
+            special |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
         found = units(texts)
         blank = np.array([w[0].isspace() or w[-1].isspace() for w in found.words], bool)
         flat = np.array(self.encoding.encode_ordinary("".join(" " + w for w in found.words if not (w[0].isspace() or w[-1].isspace()))), np.uint32)
@@ -199,21 +210,26 @@ class ByteCodec:
         odd = np.concatenate(([0], np.cumsum(blank[found.places])))
         for k, plain in enumerate(found.plain.tolist()):
             a, b = ends[k], ends[k + 1]
-            if plain and odd[a] == odd[b]:
+            if plain and odd[a] == odd[b] and not special[k]:
                 head = self.encoding.encode_ordinary(found.words[found.places[a]])
                 yield np.concatenate((np.array(head, np.uint32), ids[size[a + 1]:size[b]]))
             else:
-                yield np.array(self.encoding.encode_ordinary(texts[k].as_py() or ""), np.uint32)
+                yield np.array(self._encode(texts[k].as_py() or "", special[k]), np.uint32)
+
+    def _encode(self, text: str, special: bool) -> list[int]:
+        if not special:
+            return self.encoding.encode_ordinary(text)
+        return [i for part in self.cut.split(text) for i in ([self.added[part]] if part in self.added else self.encoding.encode_ordinary(part))]
 
 
 @lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> ByteCodec:
-    return ByteCodec(ranks)
+def _codec(ranks: bytes, tokenizer: bytes | None) -> ByteCodec:
+    return ByteCodec(ranks, tokenizer)
 
 
-def _cutter(ranks: bytes, length: int):
+def _cutter(ranks: bytes, length: int, tokenizer: bytes | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
+        codec = _codec(ranks, tokenizer)
         for batch in slices(batches, "text", 6 << 20):
             row, piece, start, size, crc = [], [], [], [], []
             for k, ids in enumerate(codec.encode_all(batch.column("text"))):

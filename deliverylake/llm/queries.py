@@ -46,8 +46,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document packed into sequences of 1024 tokens."""
-    ranks = read_model(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    return pack_documents(_table(spark, root, "documents"), ranks)
+    ranks, tokenizer = (read_model(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    return pack_documents(_table(spark, root, "documents"), ranks, tokenizer=tokenizer)
 
 
 def _fold(parts: int) -> Column:

@@ -69,9 +69,8 @@ def test_pieces_match_the_library(spark, tokenizers):
 
 def test_byte_ids_match_the_library(tokenizers):
     library = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
-    library.encode_special_tokens = True
-    texts = ODD + [prose(1, 50), "a \n\n b \n", "x\n \n y", "a   b"]
-    codec = ByteCodec(read_model(f"{tokenizers}/byte_bpe_50k.tiktoken"))
+    texts = ODD + [prose(1, 50), "a \n\n b \n", "x\n \n y", "a   b", "one<|endoftext|> two  <|endoftext|><|endoftext|>\n three", "<|endoftext|>", "<|endoftext|"]
+    codec = ByteCodec(*(read_model(f"{tokenizers}/byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
     for text, ids in zip(texts, codec.encode_all(pa.array(texts))):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
