@@ -30,11 +30,18 @@ FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 MALE_TITLES = ["Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин"]
 FEMALE, MALE = (f"(?:{'|'.join(titles)})" for titles in (FEMALE_TITLES, MALE_TITLES))
 
+ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
+#: What may follow a phone number after a space without being a part of it: an address, a card or another number of a known form.
+NEXT = rf" (?:{ADDRESS}|\d{{4}}(?:[ -]\d{{4}}){{3}}(?![ -]?\d)|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}(?!\d)|\d{{13}}|\d{{3}}-\d{{2}}-\d{{4}})"
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Forms of personal data; none matches a part of a longer word or number.
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
-    "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "phone": r"(?:\+\d{1,3}[ .-]?|(?<![\w.+-]))(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "address": ADDRESS,
+    "phone": r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "international": rf"\+\d(?:(?!{NEXT})(?:[ ./-]|[ ./-]?\(|\)[ ./-]?)?\d){{7,14}}(?!\w)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "access": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
@@ -51,7 +58,7 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text") -> Dat
     ``key`` decides the surrogates: the same key gives the same ones for the
     same documents.  A surrogate has the length, case, punctuation and type of
     what it replaces (a card number keeps a valid check digit, an address valid
-    parts), differs from those of all other entities and is itself no entity of
+    parts, an international phone number its country code), differs from those of all other entities and is itself no entity of
     the texts.  Names keep their title, gender and script instead of their
     length.  Given and family names have surrogates of their own, so a person
     is the same with and without the given name, and people of different names
@@ -131,7 +138,7 @@ def _kind(raw: str) -> Column:
 def _canonical(raw: str, kind: str) -> Column:
     digits = F.regexp_replace(raw, r"\D", "")
     return (F.when(F.col(kind) == "email", F.lower(raw)).when(F.col(kind) == "phone", F.right(digits, F.lit(10)))
-            .when(F.col(kind).isin("card", "number"), digits).when(F.col(kind).isin("secret", "access", "name"), F.regexp_replace(raw, LABEL, "")).otherwise(F.col(raw)))
+            .when(F.col(kind).isin("international", "card", "number"), digits).when(F.col(kind).isin("secret", "access", "name"), F.regexp_replace(raw, LABEL, "")).otherwise(F.col(raw)))
 
 
 def _surrogate(attempt: int) -> Column:
@@ -151,8 +158,10 @@ def _surrogate(attempt: int) -> Column:
     same_form = F.concat(F.array_join(F.transform(F.split(body, ""), letter), ""), ending)
     address = F.array_join(F.transform(F.split("plain", r"\."), lambda _, k: (number(k) % 254 + 1).cast("string")), ".")
     phone = F.concat((number(F.lit(20)) % 8 + 2).cast("string"), F.substring(same_form, 2, 9))
+    country = F.regexp_extract("plain", COUNTRY, 0)
+    international = F.concat(country, F.substring(same_form, F.length(country) + 1, F.length("plain")))
     card = F.concat(F.substring("plain", 1, 1), F.substring(same_form, F.lit(2), F.length("plain") - 2))
-    return (F.when(F.col("kind") == "address", address).when(F.col("kind") == "phone", phone)
+    return (F.when(F.col("kind") == "address", address).when(F.col("kind") == "phone", phone).when(F.col("kind") == "international", international)
             .when(F.col("kind") == "card", F.concat(card, _check_digit(card)))
             .when(F.col("kind").isin("female", "male", "family"), _name(number, attempt)).otherwise(same_form))
 
@@ -187,7 +196,7 @@ def _spelled() -> Column:
 
     numbers = F.array_join(F.transform(F.split("raw", ""), digit), "")
     label = F.regexp_extract("raw", LABEL, 0)
-    return (F.when(F.col("kind").isin("phone", "card", "number"), numbers).when(F.col("kind").isin("secret", "access"), F.concat(label, "surrogate"))
+    return (F.when(F.col("kind").isin("phone", "international", "card", "number"), numbers).when(F.col("kind").isin("secret", "access"), F.concat(label, "surrogate"))
             .when((F.col("kind") == "email") & (F.col("raw") == F.upper("raw")), F.upper("surrogate")).otherwise(F.col("surrogate")))
 
 

@@ -207,6 +207,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert re.fullmatch(r'password=[a-z0-9]{9} token = "[0-9a-f]{12}" Frau \w+a?\w*', secrets) and "abc123def" not in secrets
 
 
+def test_international_phone_numbers_keep_country_and_grouping(spark):
+    # The numbers are made up for the test.
+    texts = ["Call +14875557209 or 487-555-7209.", "Tel. +49 30 1234567, +49301234567", "+44 20 7946 0958 4111 1111 1111 1111", "+33 1.23.45.67.89 and +351 (21) 123-4567", "1+1 is +2, +1234567 is short"]
+    got = [r.text for r in with_surrogates(spark.createDataFrame(rows(texts), DOCS), "key").orderBy("doc_id").collect()]
+    assert all(re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old) for new, old in zip(got, texts)) and got[4] == texts[4]
+    first, second = re.fullmatch(r"Call \+1(\d{10}) or (.*)\.", got[0]).groups()
+    assert first == second.replace("-", "") != "4875557209"
+    first, second = re.fullmatch(r"Tel\. \+49 (\d\d \d{7}), \+49(\d{9})", got[1]).groups()
+    assert first.replace(" ", "") == second != "301234567"
+    assert re.match(r"\+44 (?!20 7946 0958)", got[2]) and re.search(r" 4\d{3} (?!1111 1111 1111)", got[2])
+    assert re.fullmatch(r"\+33 (?!1\.23\.45).* and \+351 (?!\(21\) 123).*", got[3])
+
+
 def test_people_keep_their_identity(spark):
     given = ["Ada", "Bea", "Cleo", "Dora", "Edda", "Fay", "Gwen", "Hope", "Ines", "Jane", "Kim", "Lea", "Mona", "Nora", "Oda", "Pia", "Ruth", "Sue", "Tess", "Uma"]
     texts = [f"Mrs {g} Stone met Mr. Stone." for g in given] + ["Г-жа Дарья Каменная", "Ms Stone and Miss Ada Field"]
