@@ -10,6 +10,7 @@ from deliverylake.llm.hidden_markov import score_texts
 from deliverylake.llm.languages import identify_languages
 from deliverylake.llm.packing import pack_documents
 from deliverylake.llm.pieces import piece_digests, read_model
+from deliverylake.llm.repeated_passages import without_repeats
 from deliverylake.llm.shingle_join import similar_texts
 from deliverylake.llm.surrogates import with_surrogates
 from deliverylake.llm.text_quality import score_quality
@@ -81,3 +82,9 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def private_texts(spark: SparkSession, root: str, key: str = "surrogates") -> DataFrame:
     """Every text with its personal data replaced."""
     return with_surrogates(_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every text without the passages that an earlier document holds, as a digest."""
+    kept = without_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -7,6 +7,7 @@ subtraction, so no Python code runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -67,6 +68,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(BASE), powers(pow(BASE, -1, 1 << 64))
 
 
+def spans(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the words from each of some places up to each of some others."""
+    power, inverse = _powers(1 << max(len(hashes), 1 << 20).bit_length())
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[:len(hashes)], dtype=np.uint64)))
+    return lambda begin, end: mix((total[end] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the offset of each row in them; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
