@@ -105,33 +105,40 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             found = find_runs(batch.column("text"))
             cells = _cells(found.keys, width)
             again = (repeats.value[cells >> 3] >> (cells & 7) & 1).all(0)
-            parts = [c[again] for c in (found.begin, found.sizes, found.keys.view(np.int64), found.hashes.view(np.int64))]
-            windows = pa.ListArray.from_arrays(np.append(0, np.cumsum(parts[1])).astype(np.int32), found.windows[np.repeat(again, found.sizes)].view(np.int64))
-            runs = pa.StructArray.from_arrays([*map(pa.array, (parts[0], parts[2], parts[3])), windows], ["begin", "key", "hash", "windows"])
-            ends = np.append(0, np.cumsum(np.bincount(found.rows[again], minlength=batch.num_rows))).astype(np.int32)
+            parts = [pa.array(c[again]) for c in (found.begin, found.sizes, found.keys.view(np.int64), found.hashes.view(np.int64))]
+            ends = pa.array(np.append(0, np.cumsum(np.bincount(found.rows[again], minlength=batch.num_rows))), pa.int32())
+            runs = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(parts, ["begin", "n", "key", "hash"]))
+            of_runs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.sizes[again])), pa.int32()), pa.array(found.windows[np.repeat(again, found.sizes)].view(np.int64)))
             split = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array([len(w) for w in split], pa.int64()), pa.array([b" ".join(w).decode() for w in split], pa.string()),
-                                              pa.ListArray.from_arrays(ends, runs)], ["doc_id", "n_words", "text", "runs"])
+                                              runs, pa.ListArray.from_arrays(ends, of_runs)], ["doc_id", "n_words", "text", "runs", "windows"])
 
-    looked = documents.select("doc_id", "text").mapInArrow(look, "doc_id long, n_words long, text string, runs array<struct<begin: long, key: long, hash: long, windows: array<long>>>")
+    looked = documents.select("doc_id", "text").mapInArrow(look, "doc_id long, n_words long, text string, runs array<struct<begin: long, n: long, key: long, hash: long>>, windows array<array<long>>")
     looked = materialize(looked.withColumn("row", F.monotonically_increasing_id()))
-    gaps = covered_windows(looked.where("doc_id is not null").select("row", "doc_id", F.inline("runs")))
+    gaps = covered_windows(looked.where("doc_id is not null"))
     suspect = F.size("runs") > 0
-    cut = looked.where(suspect).drop("runs").join(gaps, "row", "left").select("doc_id", "n_words", "text", "gaps").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
+    cut = looked.where(suspect).select("row", "doc_id", "n_words", "text").join(gaps, "row", "left").drop("row").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
     return looked.where(~suspect).select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "text").unionByName(cut)
 
 
-def covered_windows(runs: DataFrame) -> DataFrame:
+def covered_windows(looked: DataFrame) -> DataFrame:
     """``(row, gaps)``: begin and number of consecutive windows in each row that also occur under a smaller id.
 
-    The first document of a run stands for all that hold the same run, so only its windows are compared with those of other runs.
+    The first document of a run stands for all that hold the same run.  Its
+    windows are compared one by one only if other runs have the same key.
     """
+    runs = looked.select("row", "doc_id", F.posexplode("runs").alias("at", "run")).select("row", "doc_id", "at", "run.*")
     first = runs.groupBy("key", "hash").agg(F.min("doc_id").alias("first"))
-    runs = materialize(runs.join(first, ["key", "hash"]))
-    whole = runs.where("doc_id > first").select("row", "begin", F.size("windows").cast("long").alias("n"))
-    windows = runs.where("doc_id = first").select("row", "doc_id", "key", "begin", F.posexplode("windows").alias("at", "window"))
+    others = first.groupBy("key").agg((F.count("*") > 1).alias("others"))
+    runs = materialize(runs.join(first.join(others, "key"), ["key", "hash"]).where("others or doc_id > first"))
+
+    asked = runs.where("doc_id = first").groupBy("row").agg(F.collect_list(F.struct("at", "begin", "key")).alias("asked"))
+    of_run = F.transform("asked", lambda run: F.struct(run["begin"].alias("begin"), run["key"].alias("key"), F.get("windows", run["at"]).alias("windows")))
+    windows = (looked.select("row", "doc_id", "windows").join(asked, "row").select("row", "doc_id", F.inline(of_run))
+               .select("row", "doc_id", "key", "begin", F.posexplode("windows").alias("at", "window")))
     earliest = windows.groupBy("key", "window").agg(F.min("doc_id").alias("earliest"))
     single = windows.join(earliest, ["key", "window"]).where("doc_id > earliest").select("row", (F.col("begin") + F.col("at")).alias("begin"), F.lit(1).cast("long").alias("n"))
+    whole = runs.where("doc_id > first").select("row", "begin", "n")
     return whole.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("begin", "n")).alias("gaps"))
 
 
