@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from deliverylake.llm.arrow import matrix, slices
 from deliverylake.llm.sampling import chance, fit_logistic, labelled_sample
 from deliverylake.llm.words import PUNCTUATION, Words, mix, words
+from deliverylake.session import materialize
 
 #: Labelled documents of each kind that are learned from, at most, and how many in a thousand of them calibrate the score.
 SAMPLE, CALIBRATING = 6000, 300
 #: What is taken from every count for unseen words; bytes of a word's beginning; levels of evidence, each for counts twice as high as the one before.
 DISCOUNT, HEAD, LEVELS = 0.75, 4, 12
+KINDS = ["ordinary", "toxic"]
 TOXIC_FROM = 0.7
 
 
@@ -63,52 +65,70 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = words(batch.column("text"), PUNCTUATION, (HEAD, 0))
         prior = _prior(found)
         toxic = batch.column("label").to_numpy()[found.rows] == 1
-        _, first, at = np.unique(_pair(prior, found.hashes), return_index=True, return_inverse=True)
-        columns = [pa.array(c[first].view(np.int64)) for c in (prior, found.hashes, found.shapes)]
-        yield pa.RecordBatch.from_arrays([*columns, *(pa.array(np.bincount(at[toxic == kind], minlength=len(first))) for kind in (False, True))],
-                                         ["prior", "word", "head", "ordinary", "toxic"])
+        pairs, first, at = np.unique(_pair(prior, found.hashes), return_index=True, return_inverse=True)
+        columns = [pa.array(c.view(np.int64)) for c in (pairs, prior[first], found.hashes[first], found.shapes[first])]
+        yield pa.RecordBatch.from_arrays([*columns, *(pa.array(np.bincount(at[toxic == kind], minlength=len(first))) for kind in (False, True))], ["pair", "prior", "word", "head", *KINDS])
 
 
-def learn_ratios(sample: DataFrame) -> Ratios:
-    """Both models from ``sample(text, label)``, which is bounded."""
-    found = (sample.mapInArrow(_counts, "prior long, word long, head long, ordinary long, toxic long").groupBy("prior", "word", "head")
-             .agg(F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow())
-    prior, word, head = (found.column(c).to_numpy().view(np.uint64) for c in ("prior", "word", "head"))
-    counts = np.stack([found.column(c).to_numpy() for c in ("ordinary", "toxic")], 1)
-    known, first, word_at = np.unique(word, return_index=True, return_inverse=True)
-    heads, head_at = np.unique(head[first], return_inverse=True)
-    priors, prior_at = np.unique(prior, return_inverse=True)
-    follows = _sums(counts > 0, word_at, len(known))
-    begins = _sums(follows > 0, head_at, len(heads))
+def _sums() -> list[Column]:
+    """For both kinds, the sum of the counts and how many are not 0."""
+    return [total for k in KINDS for total in (F.sum(k).alias(f"{k}_sum"), F.count_if(F.col(k) > 0).alias(f"{k}_seen"))]
+
 
-    one = np.zeros(max(len(known), len(heads)), np.int64)
-    of_heads, spare = _shares(begins, one[:len(heads)], 1, 1 / (len(heads) + 1))
-    within = 1 / (np.bincount(head_at, minlength=len(heads)) + 1)
-    of_words, new = _shares(follows, one[:len(known)], 1, of_heads[head_at] * within[head_at][:, None])
-    of_pairs, left = _shares(counts, prior_at, len(priors), of_words[word_at])
-    pairs = _pair(prior, word)
-    order = np.argsort(pairs)
-    return Ratios(pairs[order], _ratio(of_pairs)[order].astype(np.float32), _level(counts.sum(1))[order], priors, _ratio(left),
-                  known, _ratio(of_words), _level(_sums(counts, word_at, len(known)).sum(1)), heads, _ratio(new * of_heads), float(_ratio(new * spare)[0]))
+def _left(kind: str) -> Column:
+    """What the seen counts of a group leave for the lower model."""
+    return F.when(F.col(f"{kind}_sum") > 0, DISCOUNT * F.col(f"{kind}_seen") / F.col(f"{kind}_sum")).otherwise(1.0)
 
 
-def _sums(counts: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    return np.stack([np.bincount(at, column, n) for column in counts.T], 1)
+def _share(kind: str, lower: Column) -> Column:
+    """The share of a count in its group, mixed with the lower model's."""
+    return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(f"{kind}_sum", F.lit(1)) + _left(kind) * lower
 
 
-def _shares(counts: np.ndarray, at: np.ndarray, n: int, lower: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-    """The share of each count in its group ``at``, mixed with ``lower``, and how much of each of the ``n`` groups goes to ``lower``."""
-    total = _sums(counts, at, n)
-    left = np.where(total > 0, DISCOUNT * _sums(counts > 0, at, n) / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[at] + left[at] * lower, left
+def _ratio(of_kind: Callable[[str], Column]) -> Column:
+    return F.log(of_kind("toxic") / of_kind("ordinary"))
 
 
-def _level(count: np.ndarray) -> np.ndarray:
-    return np.minimum(np.ceil(np.log2(count + 1)), LEVELS - 1).astype(np.uint8)
+def _level(count: Column) -> Column:
+    return F.least(F.ceil(F.log2(count + 1)), F.lit(LEVELS - 1)).cast("byte")
 
 
-def _ratio(of_both: np.ndarray) -> np.ndarray:
-    return np.log(of_both[..., 1] / of_both[..., 0])
+def ratio_tables(sample: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Both models from ``sample(text, label)``: ratios by pair, by the word before, by word and by beginning.
+
+    The beginning that is null stands for all that were never seen.
+    """
+    schema = "pair long, prior long, word long, head long, ordinary long, toxic long"
+    pairs = materialize(sample.mapInArrow(_counts, schema).groupBy("pair", "prior", "word", "head").agg(*[F.sum(k).alias(k) for k in KINDS]))
+    known = materialize(pairs.groupBy("word", "head").agg(F.sum(F.col("ordinary") + F.col("toxic")).alias("n"), *[F.count_if(F.col(k) > 0).alias(k) for k in KINDS]))
+    heads = known.groupBy("head").agg(F.count("*").alias("words"), *[F.count_if(F.col(k) > 0).alias(k) for k in KINDS])
+    # totals are one row
+    heads = heads.crossJoin(F.broadcast(heads.agg(F.count("*").alias("heads"), *_sums())))
+    heads = heads.select("head", "words", *[_share(k, 1 / (F.col("heads") + 1)).alias(f"{k}_head") for k in KINDS], *[(_left(k) / (F.col("heads") + 1)).alias(f"{k}_spare") for k in KINDS])
+    totals = known.agg(*_sums())
+    known = known.join(heads, "head").crossJoin(F.broadcast(totals))
+    known = known.select("word", "n", *[_share(k, F.col(f"{k}_head") / (F.col("words") + 1)).alias(f"{k}_word") for k in KINDS])
+    new = heads.crossJoin(F.broadcast(totals))
+    of_heads = new.select("head", _ratio(lambda k: _left(k) * F.col(f"{k}_head")).alias("ratio")).unionByName(
+        new.limit(1).select(F.lit(None).cast("long").alias("head"), _ratio(lambda k: _left(k) * F.col(f"{k}_spare")).alias("ratio")))
+    priors = pairs.groupBy("prior").agg(*_sums())
+    of_pairs = pairs.join(priors, "prior").join(known, "word").select("pair", _ratio(lambda k: _share(k, F.col(f"{k}_word"))).cast("float").alias("ratio"), _level(F.col("ordinary") + F.col("toxic")).alias("level"))
+    return of_pairs, priors.select("prior", _ratio(_left).alias("ratio")), known.select("word", _ratio(lambda k: F.col(f"{k}_word")).alias("ratio"), _level(F.col("n")).alias("level")), of_heads
+
+
+def learn_ratios(sample: DataFrame) -> Ratios:
+    """The finished ratios of ``sample(text, label)``, which is bounded, sorted by their keys."""
+    columns, other = [], 0.0
+    for table in ratio_tables(sample):
+        found = table.toArrow()
+        key, *values = (found.column(c) for c in found.column_names)
+        if key.null_count:
+            other = values[0].filter(key.is_null())[0].as_py()
+            key, values = key.drop_null(), [v.filter(key.is_valid()) for v in values]
+        key = key.to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        columns += [key[order], *(v.to_numpy()[order] for v in values)]
+    return Ratios(*columns, other)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
