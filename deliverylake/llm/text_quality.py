@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from deliverylake.llm.arrow import slices
+from deliverylake.llm.arrow import matrix, slices
 from deliverylake.llm.sampling import chance, fit_logistic, labelled_sample
 from deliverylake.llm.words import text_bytes, words
 
@@ -18,8 +18,8 @@ from deliverylake.llm.words import text_bytes, words
 LABELLED, UNLABELLED = 3000, 6000
 #: Rounds of exchange, and how sure a classifier must be of a label that it hands over.
 ROUNDS, SURE = 5, 0.95
-#: Columns that languages and sources are hashed into.
-NAMES = 32
+#: Columns that languages and sources are hashed into, and those for the words of a text.
+NAMES, WORDS = 32, 64
 KEPT_FROM = 0.5
 #: What the two classifiers look at.
 VIEWED = ["text", "lang", "source", "n_chars"]
@@ -41,7 +41,7 @@ class Classifiers(NamedTuple):
 
 
 def text_measures(texts: pa.Array) -> np.ndarray:
-    """Shares of kinds of characters, length of words, and repetition of words and lines in each text."""
+    """Shares of kinds of characters and of hashed words, length of words, and repetition of words and lines in each text."""
     data, offsets = text_bytes(texts)
     size = np.maximum(np.diff(offsets), 1)
     columns = []
@@ -56,8 +56,11 @@ def text_measures(texts: pa.Array) -> np.ndarray:
         again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1]))
         repeated = np.bincount(rows[again], minlength=len(texts)) / np.maximum(n, 1)
         columns += [repeated, np.log1p(n), np.log1p(size / np.maximum(n, 1))]
+        if separators is None:
+            place = found.rows * WORDS + (found.hashes % np.uint64(WORDS)).astype(np.int64)
+            shares = np.bincount(place, minlength=len(texts) * WORDS).reshape(-1, WORDS) / np.maximum(n, 1)[:, None]
     columns.append((n == 0).astype(float))
-    return np.stack(columns, 1)
+    return np.column_stack((*columns, np.sqrt(shares)))
 
 
 def page_measures(lang: list, source: list, size: np.ndarray) -> np.ndarray:
@@ -114,13 +117,16 @@ def quality_scorer(documents: DataFrame, labels: DataFrame) -> Callable[[pa.Reco
     """A function that scores the documents of a batch, for use in tasks, learned from ``labels(doc_id, quality)``."""
     docs = documents.select("doc_id", *VIEWED)
     known = labelled_sample(docs, labels, "quality", LABELLED).drop("draw")
-    drawn = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id", F.lit("free")), "doc_id").limit(UNLABELLED)
-    free = docs.join(F.broadcast(drawn), "doc_id").join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    sample = known.unionByName(free).mapInArrow(_measurer, "doc_id long, label int, text array<double>, page array<double>").toPandas().sort_values(["doc_id", "label"])
-    label = sample["label"].to_numpy()
+    # only ids take part in the anti join; the few that are left go to the texts
+    unlabelled = docs.select("doc_id").where("doc_id is not null").distinct().join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
+    drawn = unlabelled.orderBy(F.xxhash64("doc_id", F.lit("free")), "doc_id").limit(UNLABELLED)
+    free = docs.join(F.broadcast(drawn), "doc_id").withColumn("label", F.lit(-1))
+    sample = known.unionByName(free).mapInArrow(_measurer, "doc_id long, label int, text array<double>, page array<double>").toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    label = sample.column("label").to_numpy()
     if not {0, 1} <= set(label):
         return lambda batch: np.ones(batch.num_rows)
-    fitted = co_train(np.stack(sample["text"]), np.stack(sample["page"]), label)
+    fitted = co_train(matrix(sample.column("text")), matrix(sample.column("page")), label)
 
     def score(batch: pa.RecordBatch) -> np.ndarray:
         text, page = _measures(batch)
