@@ -25,7 +25,7 @@ from deliverylake.session import materialize
 WINDOW, GROUP = 50, 16
 #: Rows of the sketch, and counters a row has for each document.  Every task holds one bit a counter, so a row has
 #: at most MOST counters (64 MB); with more documents than that allows for, more runs are compared exactly.
-ROWS, PER_DOCUMENT, MOST = 2, 64, 1 << 29
+ROWS, PER_DOCUMENT, MOST = 2, 256, 1 << 29
 BLOCK = 1 << 15
 
 
