@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -166,7 +167,9 @@ class PieceCodec:
             raise ValueError("the sentencepiece library encodes some words otherwise")
         ids = flat[spread(lengths, found.places)]
         ends = np.concatenate(([0], np.cumsum(lengths[found.places])))[np.concatenate(([0], np.cumsum(found.counts)))]
-        for k, plain in enumerate(found.plain.tolist()):
+        # a text's own word marks join with those that stand for spaces, so words can't be encoded one by one
+        marked = pc.fill_null(pc.match_substring(texts, SPACE), False).to_numpy(zero_copy_only=False)
+        for k, plain in enumerate((found.plain & ~marked).tolist()):
             if plain:
                 own = ids[ends[k]:ends[k + 1]].tolist()
             else:

@@ -83,12 +83,17 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text") -> Dat
     replacements = (spelled.unionByName(named).groupBy("digest")
                     .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "new"))), lambda x: x["new"]).alias("_new")))
 
-    marked = documents.withColumn("_found", entities)
-    clean = marked.where(F.size("_found") == 0).withColumn("n_replaced", F.lit(0)).drop("_found")
-    pieces = F.split(text, PATTERN, -1)
+    # the given columns travel as one, so none can clash with those that are needed here
+    marked = documents.select(F.struct(*documents.columns).alias("row"), text.alias("text"), entities.alias("found"))
+    pieces = F.split("text", F.lit(PATTERN), -1)
     rebuilt = F.array_join(F.transform(pieces, lambda piece, k: F.concat(piece, F.coalesce(F.get("_new", k), F.lit("")))), "")
-    changed = (marked.where(F.size("_found") > 0).withColumn("_digest", _digest("_found")).join(replacements, F.col("_digest") == F.col("digest"))
-               .withColumn(column, rebuilt).withColumn("n_replaced", F.size("_found")).drop("_found", "_digest", "digest", "_new"))
+
+    def unpacked(rows: DataFrame, new_text: Column) -> DataFrame:
+        kept = [new_text.alias(c) if c == column else F.col("row")[c].alias(c) for c in documents.columns if c != "n_replaced"]
+        return rows.select(*kept, F.size("found").alias("n_replaced"))
+
+    clean = unpacked(marked.where(F.size("found") == 0), F.col("text"))
+    changed = unpacked(marked.where(F.size("found") > 0).withColumn("digest", _digest("found")).join(replacements, "digest"), rebuilt)
     return clean.unionByName(changed)
 
 

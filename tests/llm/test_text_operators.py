@@ -26,7 +26,7 @@ from deliverylake.llm.text_quality import good_documents, score_quality
 from deliverylake.llm.toxic_language import score_toxicity, without_toxic
 from deliverylake.llm.words import words
 
-ODD = [None, "", " ", "a", "  two  spaces ", "\n\n x\n \n y", "日本語 😀 \0 end", "x" * 3000, "the " * 3000, "▁mark it's <|endoftext|>"]
+ODD = [None, "", " ", "a", "  two  spaces ", "\n\n x\n \n y", "日本語 😀 \0 end", "x" * 3000, "the " * 3000, "▁mark it's <|endoftext|>", "x▁ ▁y", "stone▁ river ▁ a▁▁ b"]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, label string"
 
 
@@ -243,3 +243,11 @@ def test_empty_tables(spark, tokenizers):
     for result in (similar_texts(docs), identify_languages(docs, F.lit(True)), score_texts(docs, F.lit(True)), score_quality(docs, marks), score_toxicity(docs, marks),
                    with_surrogates(docs, "key"), pack_documents(docs, read_model(f"{tokenizers}/byte_bpe_50k.tiktoken")), piece_digests(docs, read_model(f"{tokenizers}/piece_bpe_32k.model"))):
         assert result.count() == 0
+
+
+def test_columns_of_any_name_survive_the_replacement(spark):
+    names = ["digest", "_new", "_found", "_digest", "found", "row", "place"]
+    docs = spark.createDataFrame([("Write to ada.stone@example.org", *range(7)), ("nothing here", *range(7))], "text string, " + ", ".join(f"{n} int" for n in names))
+    rows = with_surrogates(docs, "k").orderBy("n_replaced").collect()
+    assert [r.n_replaced for r in rows] == [0, 1] and rows[0].text == "nothing here" and "ada.stone" not in rows[1].text
+    assert all([r[n] for n in names] == list(range(7)) for r in rows)
