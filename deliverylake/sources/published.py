@@ -30,6 +30,10 @@ class Publications:
     def new_store(self) -> TableStore:
         return TableStore(f"{self.folder}/{uuid.uuid4().hex}")
 
+    def stream_folder(self, name: str) -> str:
+        """Where stream ``name`` keeps its progress and tables between calls."""
+        return f"{self.folder}/streams/{name}"
+
     def publish(self, store: TableStore, names: list[str]) -> None:
         """Make the written ``names`` of ``store`` the current versions."""
         now = dt.datetime.now(dt.timezone.utc)

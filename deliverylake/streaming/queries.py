@@ -1,19 +1,23 @@
 """Streaming queries: each is ``f(spark, root)``.
 
 Each call opens the raw table under ``root`` as a file stream, runs the
-stream until everything available is consumed (resumable from its
-checkpoint in a new run folder under the shared checkpoint location), and
-returns the published result as a batch DataFrame.
+stream until everything available is consumed, and returns the published
+result as a batch DataFrame.  Running figures keep their progress and state
+in one place per input root and go on where the last call stopped; the
+other streams start in a new run folder under the shared checkpoint location.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylake.operators import reports
 from deliverylake.plans.dashboard import clean_kpi
 from deliverylake.plans.warehouse import Warehouse
 from deliverylake.session import run_folder
+from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import stream_raw
 from deliverylake.streaming import kpi, orders
 from deliverylake.streaming import reports as late_reports
@@ -39,6 +43,12 @@ def _running_sums(spark: SparkSession, root: str, key: str, job: str) -> DataFra
     return spark.read.parquet(f"{run}/sums")
 
 
+def _smoothed(spark: SparkSession, root: str, name: str, rates: Callable[[DataFrame], DataFrame], alpha: float) -> DataFrame:
+    kept = kpi.SmoothedRates(Publications(spark, root).stream_folder(name), rates, alpha)
+    kept.update(stream_raw(spark, root, "kpi_batches"))
+    return kept.current(spark)
+
+
 def stream_order_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Silver orders kept current by a keyed latest-wins upsert of streamed order versions."""
     return _silver_from_stream(spark, root, "stream-order-upserts")
@@ -82,11 +92,13 @@ def stream_batch_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_zone_ewma(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.zone_ewma(_kpi_ledger(spark, root, "stream-zone-ewma"))
+    """Breach rate of each zone, smoothed batch by batch; a further call reads only new batches."""
+    return kpi.zone_ewma(_smoothed(spark, root, "zone_ewma", kpi.zone_rates, kpi.ZONE_ALPHA))
 
 
 def stream_daily_ewma(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.daily_ewma(_kpi_ledger(spark, root, "stream-daily-ewma"))
+    """Breach rate of each order date, smoothed batch by batch; a further call reads only new batches."""
+    return kpi.daily_ewma(_smoothed(spark, root, "daily_ewma", kpi.daily_rates, kpi.DAILY_ALPHA))
 
 
 def stream_sla_by_period(spark: SparkSession, root: str) -> DataFrame:

@@ -83,8 +83,6 @@ def test_kpi_ledger_counts_a_replayed_batch_once(spark, small_root, copy_root, t
         _append(p, copy_root, "kpi_batches")
     kpi.ledger_lines(stream_raw(spark, copy_root, "kpi_batches", 1), ledger, cp)
     rows = spark.read.parquet(ledger).drop("batch_block")
-    assert_same_rows(kpi.zone_ewma(rows), queries_sql.STREAM_ZONE_EWMA, small_root)
-    assert_same_rows(kpi.daily_ewma(rows), queries_sql.STREAM_DAILY_EWMA, small_root)
     assert_same_rows(kpi.batch_volume(rows), queries_sql.STREAM_BATCH_VOLUME, small_root)
     assert_same_rows(kpi.sla_by_period_merged(rows), queries_sql.STREAM_SLA_BY_PERIOD, small_root)
     assert_same_rows(kpi.zone_performance_merged(rows), queries_sql.STREAM_ZONE_PERFORMANCE, small_root)
@@ -147,3 +145,26 @@ def test_a_late_report_never_displaces_a_newer_date(spark, tmp_path):
     assert stored.count() == 2
     latest = reports.latest_restaurant_report(stored).collect()[0]
     assert latest.report_date == dt.date(2024, 5, 2) and latest.avg_prep_time == 20.0
+
+
+@pytest.mark.parametrize("rates, alpha, result, sql", [
+    (kpi.zone_rates, kpi.ZONE_ALPHA, kpi.zone_ewma, queries_sql.STREAM_ZONE_EWMA),
+    (kpi.daily_rates, kpi.DAILY_ALPHA, kpi.daily_ewma, queries_sql.STREAM_DAILY_EWMA)])
+def test_smoothed_rates_go_on_from_the_state_before(spark, small_root, copy_root, tmp_path, rates, alpha, result, sql):
+    from tests.compare import assert_same_rows
+    parts = _split_copy(spark, small_root, "kpi_batches", "batch_no", 4)
+    kept = kpi.SmoothedRates(str(tmp_path / "state"), rates, alpha)
+    # in order, then one part late, then a part again
+    for arriving in ([parts[0], parts[1]], [parts[3]], [parts[2], parts[0]]):
+        for part in arriving:
+            _append(part, copy_root, "kpi_batches")
+        kept.update(stream_raw(spark, copy_root, "kpi_batches", 1))
+    assert_same_rows(result(kept.current(spark)), sql, small_root)
+    states = spark.read.parquet(kept.states)
+    second = states.where("epoch = 1").first()
+    assert kept.version_before(spark, second["first"], 1)["through"] == second["first"] - 1
+    last = states.agg(F.max("epoch")).first()[0]
+    kept.write(parts[0], last)  # the last micro-batch once more, as after a crash before its commit
+    assert_same_rows(result(kept.current(spark)), sql, small_root)
+    kept.update(stream_raw(spark, copy_root, "kpi_batches", 1))
+    assert spark.read.parquet(kept.states).agg(F.max("epoch")).first()[0] == last
