@@ -63,13 +63,20 @@ def stream_orders_to_gold(spark: SparkSession, root: str) -> DataFrame:
     return orders.gold_facts_by_natural_key(spark, gold)
 
 
+def _live_figures(spark: SparkSession, root: str) -> orders.LiveFigures:
+    kept = orders.LiveFigures(Publications(spark, root).stream_folder("live_figures"))
+    kept.update(stream_raw(spark, root, "order_feed"))
+    return kept
+
+
 def stream_order_stats(spark: SparkSession, root: str) -> DataFrame:
-    silver = _silver_from_stream(spark, root, "stream-order-stats")
-    return orders.order_stats_by_zone(silver, Warehouse(spark, root).dim_drivers)
+    """Delivered orders, mean minutes and breaches of each zone; a further call reads only new order versions."""
+    return orders.order_stats_by_zone(_live_figures(spark, root).sums(spark, "driver_id"), Warehouse(spark, root).drivers)
 
 
 def stream_metric_history(spark: SparkSession, root: str) -> DataFrame:
-    return orders.metric_history(_silver_from_stream(spark, root, "stream-metric-history"))
+    """Deliveries and mean minutes of the latest five-second intervals; a further call reads only new order versions."""
+    return orders.metric_history(_live_figures(spark, root).sums(spark, "window_start"))
 
 
 def stream_headline(spark: SparkSession, root: str) -> DataFrame:

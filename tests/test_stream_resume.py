@@ -168,3 +168,20 @@ def test_smoothed_rates_go_on_from_the_state_before(spark, small_root, copy_root
     assert_same_rows(result(kept.current(spark)), sql, small_root)
     kept.update(stream_raw(spark, copy_root, "kpi_batches", 1))
     assert spark.read.parquet(kept.states).agg(F.max("epoch")).first()[0] == last
+
+
+def test_running_figures_follow_changed_orders(spark, small_root, copy_root, tmp_path):
+    from tests.compare import assert_same_rows
+    parts = _split_copy(spark, small_root, "order_feed", "file_modified", 4)
+    kept = orders.LiveFigures(str(tmp_path / "live"))
+    drivers = Warehouse(spark, small_root).drivers
+    # the newest versions come first; one part comes twice
+    for arriving in ([parts[3], parts[0]], [parts[2], parts[1], parts[0]]):
+        for part in arriving:
+            _append(part, copy_root, "order_feed")
+        kept.update(stream_raw(spark, copy_root, "order_feed", 1))
+    last = spark.read.parquet(f"{kept.folder}/recorded").agg(F.max("epoch")).first()[0]
+    assert last == 4
+    kept.write(parts[0], last)  # the last micro-batch once more, as after a crash before its commit
+    assert_same_rows(orders.order_stats_by_zone(kept.sums(spark, "driver_id"), drivers), queries_sql.STREAM_ORDER_STATS, small_root)
+    assert_same_rows(orders.metric_history(kept.sums(spark, "window_start")), queries_sql.STREAM_METRIC_HISTORY, small_root)
