@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from deliverylake.operators.keys import with_dense_key
+from deliverylake.operators.keys import running_sum, with_dense_key
 from deliverylake.session import materialize
-from deliverylake.streaming.kpi import running_sum
 
 #: Nodes that become one, and levels that one array of slots reduces.
 RUN, STEPS = 3, 6
