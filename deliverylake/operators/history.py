@@ -1,21 +1,23 @@
 """Orders against the state of their time: prices and rosters then, open orders, driver versions, defects.
 
 A dated source (menu dumps, rosters) becomes versions that each hold from
-their date until the next one, so an as-of lookup is an equality join on the
-id with a range condition, and no order is ever paired with every version.
+their date until the next one.  An as-of lookup takes the last version by the
+id alone, and earlier ones by id and week, so an order meets the versions of
+one week at most, however often a source is dumped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import MICROS_PER_MINUTE, utc_date
+from deliverylake.functions.columns import MICROS_PER_MINUTE, delivery_minutes, sla_breached, utc_date
 from deliverylake.operators.warehouse import RECORD_END_DATE
-from deliverylake.sources.ingest import latest_by
+from deliverylake.sources.ingest import ORDER_PAYLOAD, ingest_orders, latest_by, order_version_rank
 
 
 def _until_next(versions: DataFrame, key: str, start: str) -> DataFrame:
@@ -28,6 +30,27 @@ def _roster_lines(roster: DataFrame) -> DataFrame:
     return latest_by(roster, ["driver_id", "roster_date"], ["file_name"], ["name", "rating", "zone"])
 
 
+def _week(date: Column) -> Column:
+    return F.floor(F.unix_date(date) / 7)
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, at: Column, start: str, date: Callable[[Column], Column], values: list[str]) -> DataFrame:
+    """``rows`` with the ``values`` of the version of ``key`` that held at time ``at``, named ``<value>_then``, and of its last one, ``<value>_now``.
+
+    ``date`` turns a time into its date.  Nothing held before a key's first version.
+    """
+    versions = _until_next(versions.select(key, start, *values), key, start)
+    last = versions.where(F.col("_until").isNull()).select(F.col(key).alias("_key"), F.col(start).alias("_last"), *[F.col(v).alias(f"{v}_now") for v in values])
+    weeks = F.explode(F.sequence(_week(date(F.col(start))), _week(date(F.col("_until")))))
+    earlier = versions.where(F.col("_until").isNotNull()).select(
+        F.col(key).alias("_earlier_key"), F.col(start).alias("_start"), "_until", *[F.col(v).alias(f"_{v}") for v in values], weeks.alias("_in_week"))
+    held = (at >= F.col("_start")) & (at < F.col("_until"))
+    met = (rows.join(last, F.col(key) == F.col("_key"), "left")
+           .join(earlier, (F.col(key) == F.col("_earlier_key")) & (_week(date(at)) == F.col("_in_week")) & held, "left"))
+    then = [F.when(at >= F.col("_last"), F.col(f"{v}_now")).otherwise(F.col(f"_{v}")).alias(f"{v}_then") for v in values]
+    return met.select(*rows.columns, *then, *[f"{v}_now" for v in values])
+
+
 def orders_as_placed(orders: DataFrame, menu_dump: DataFrame, roster: DataFrame) -> DataFrame:
     """Each order with its driver's zone and rating and its menu amount when it was placed, and today's amount.
 
@@ -36,24 +59,12 @@ def orders_as_placed(orders: DataFrame, menu_dump: DataFrame, roster: DataFrame)
     """
     prices = latest_by(menu_dump, ["item_id", "dumped_at"], ["file_name"],
                        ["restaurant_id", "item_name", "category", "base_price"])
-    prices = _until_next(prices, "item_id", "dumped_at").select("item_id", "dumped_at", "_until", "base_price")
-    then = (F.col("order_time") >= F.col("dumped_at")) & (F.col("_until").isNull() | (F.col("order_time") < F.col("_until")))
-    now = F.col("_until").isNull()
-    items = orders.select("order_id", "order_time", "driver_id", F.explode_outer("items").alias("_item"))
-    priced = items.join(prices, (F.col("_item") == F.col("item_id")) & (then | now), "left")
-
-    def amount(counts):
-        return F.coalesce(F.sum(F.when(counts, F.col("base_price"))), F.lit(0)).cast(schemas.MONEY)
-
-    amounts = (priced.groupBy("order_id", "order_time", "driver_id")
-               .agg(amount(then).alias("amount_then"), amount(now).alias("amount_now")))
-    lines = _until_next(_roster_lines(roster), "driver_id", "roster_date").select(
-        F.col("driver_id").alias("_driver"), "roster_date", F.col("_until").alias("_next_roster"),
-        F.col("zone").alias("zone_then"), F.col("rating").alias("rating_then"))
-    placed = utc_date("order_time")
-    held = (placed >= F.col("roster_date")) & (F.col("_next_roster").isNull() | (placed < F.col("_next_roster")))
-    return (amounts.join(lines, (F.col("driver_id") == F.col("_driver")) & held, "left")
-            .select("order_id", "order_time", "zone_then", "rating_then", "amount_then", "amount_now"))
+    items = orders.select("order_id", "order_time", "driver_id", F.explode_outer("items").alias("item_id"))
+    priced = as_of(items, prices, "item_id", F.col("order_time"), "dumped_at", utc_date, ["base_price"])
+    amounts = priced.groupBy("order_id", "order_time", "driver_id").agg(
+        *[F.coalesce(F.sum(f"base_price_{when}"), F.lit(0)).cast(schemas.MONEY).alias(f"amount_{when}") for when in ("then", "now")])
+    placed = as_of(amounts, _roster_lines(roster), "driver_id", utc_date("order_time"), "roster_date", lambda date: date, ["zone", "rating"])
+    return placed.select("order_id", "order_time", "zone_then", "rating_then", "amount_then", "amount_now")
 
 
 def order_defects(orders: DataFrame, menu: DataFrame, drivers: DataFrame, reports: DataFrame) -> DataFrame:
@@ -140,3 +151,24 @@ def dim_drivers_history(roster: DataFrame, drivers_dim: DataFrame,
         following.isNull().alias("is_current"))
     return (versions.join(drivers_dim.select("driver_id", "driver_key"), "driver_id")
             .select("driver_key", *versions.columns))
+
+
+def kpi_restatements(feed: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per order date and zone: delivered orders and breach share as first published after the day, and today.
+
+    The first figures of a date rest on the order versions written before that day was over.
+    """
+    zones = drivers.where(F.col("zone").isNotNull()).select("driver_id", "zone")
+    dates = feed.select("order_id", utc_date("order_time").alias("order_date")).distinct()
+    in_time = feed.join(dates, "order_id").where(utc_date("file_modified") <= F.col("order_date"))
+    first = latest_by(in_time, ["order_id", "order_date"], order_version_rank(), list(ORDER_PAYLOAD)).where(utc_date("order_time") == F.col("order_date"))
+
+    def figures(orders: DataFrame, name: str) -> DataFrame:
+        delivered = orders.where(F.col("status") == "DELIVERED").join(zones, "driver_id")
+        breached = F.count_if(sla_breached(delivery_minutes("order_time", "delivery_time")))
+        return delivered.groupBy(utc_date("order_time").alias("order_date"), "zone").agg(
+            F.count("*").alias(f"orders_{name}"), (breached / F.count("*")).alias(f"breach_{name}"))
+
+    both = figures(first, "first").join(figures(ingest_orders(feed), "final"), ["order_date", "zone"], "full")
+    return both.select("order_date", "zone", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders_first", "orders_final")],
+                       "breach_first", "breach_final").orderBy("order_date", "zone")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import order_hour, time_period, utc_date
+from deliverylake.functions.columns import delivery_minutes, order_hour, time_period, utc_date
 
 MART_KEYS = ("order_date", "time_period")
 
@@ -105,3 +105,29 @@ def kpi_cuisine_performance(facts: DataFrame, restaurants_dim: DataFrame, key: s
     return rows.groupBy(*MART_KEYS, "cuisine_type").agg(
         F.count(F.lit(1)).alias("orders"), mean_minutes_2dp().alias("avg_delivery_min"),
         F.sum("total_amount").cast(schemas.MONEY).alias("revenue"))
+
+
+# Accuracy of the stored summaries: a quantile's rank is off by well under a hundredth.
+SKETCH_K = 1000
+
+
+def delivery_time_summaries(orders: DataFrame) -> DataFrame:
+    """Per order date and period: delivered orders and a mergeable summary of their delivery minutes."""
+    delivered = orders.where((F.col("status") == "DELIVERED") & F.col("delivery_time").isNotNull())
+    minutes = delivery_minutes("order_time", "delivery_time")
+    return with_mart_keys(delivered).groupBy(*MART_KEYS).agg(
+        F.count(F.lit(1)).alias("orders"), F.kll_sketch_agg_double(minutes, SKETCH_K).alias("summary"))
+
+
+def merged_quartiles(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Orders and quartiles of delivery minutes per ``keys``, from any rows of ``summaries``."""
+    merged = summaries.groupBy(*keys).agg(F.sum("orders").alias("orders"), F.kll_merge_agg_double("summary", SKETCH_K).alias("summary"))
+    return merged.select(*keys, "orders", *[F.kll_sketch_get_quantile_double("summary", F.lit(p)).alias(name)
+                                            for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
+
+
+def trailing_quartiles(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """Quartiles of each stored date and period over the ``days`` dates that end there."""
+    ends = F.explode(F.sequence("order_date", F.date_add("order_date", days - 1)))
+    spread = summaries.withColumn("order_date", ends)
+    return merged_quartiles(spread.join(summaries.select(*MART_KEYS), list(MART_KEYS), "left_semi"), list(MART_KEYS)).orderBy(*MART_KEYS)

@@ -20,14 +20,12 @@ from deliverylake import schemas
 from deliverylake.functions.columns import utc_date
 from deliverylake.operators import eta, insights, panels
 from deliverylake.plans.eta import FEATURES, EtaRun
-from deliverylake.plans.warehouse import Warehouse
+from deliverylake.plans.warehouse import SILVER_TABLES, Warehouse, write_silver
 from deliverylake.sources.ingest import clean_kpi_rows
 from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import read_raw
 from deliverylake.sources.sinks import TableStore
 
-SILVER_TABLES = ("silver_orders", "silver_menu_items", "silver_drivers", "silver_restaurant_reports",
-                 "silver_weather")
 STAR_TABLES = ("dim_drivers", "dim_restaurants", "dim_menu_items", "fact_orders", "fact_order_items")
 MART_TABLES = ("kpi_delivery_daily", "kpi_driver_performance_daily", "kpi_menu_item_sales",
                "kpi_cuisine_performance", "kpi_weather_daily")
@@ -70,13 +68,8 @@ def bronze_to_silver_job(spark: SparkSession, raw_root: str, store: TableStore,
                          run_ts: dt.datetime | None = None) -> list[str]:
     """Load all five raw sources into silver tables (orders partitioned by order date)."""
     w = Warehouse(spark, raw_root, run_ts)
-    stamp = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
-    store.write(w.orders.withColumn("order_date", utc_date("order_time")), "silver_orders", ["order_date"],
-                ["order_id"])
-    store.write(w.menu, "silver_menu_items")
-    store.write(w.drivers.withColumn("ingest_timestamp", stamp), "silver_drivers")
-    store.write(w.reports, "silver_restaurant_reports")
-    store.write(w.weather, "silver_weather")
+    for name in SILVER_TABLES:
+        write_silver(w, name, store)
     return list(SILVER_TABLES)
 
 

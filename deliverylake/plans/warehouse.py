@@ -14,12 +14,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylake.functions.columns import delivery_minutes, sla_breached
-from deliverylake.operators import history, marts, reports, warehouse as wh
+from deliverylake.functions.columns import delivery_minutes, sla_breached, utc_date
+from deliverylake.operators import customers, history, marts, reports, warehouse as wh
 from deliverylake.plans.dashboard import clean_kpi
 from deliverylake.sources import ingest
 from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import RAW_TABLES, read_raw
+from deliverylake.sources.sinks import TableStore
+
+
+# Silver tables, and the property of ``Warehouse`` that holds the rows of each.
+SILVER_TABLES = {"silver_orders": "orders", "silver_menu_items": "menu", "silver_drivers": "drivers",
+                 "silver_restaurant_reports": "reports", "silver_weather": "weather"}
 
 
 class Warehouse:
@@ -149,25 +155,45 @@ def _published(spark: SparkSession, root: str, df: DataFrame, name: str) -> Data
     return store.read(spark, name)
 
 
+def write_silver(w: Warehouse, name: str, store: TableStore) -> None:
+    """Write one silver table: orders partitioned by order date, drivers with their load time."""
+    df = getattr(w, SILVER_TABLES[name])
+    if name == "silver_orders":
+        store.write(df.withColumn("order_date", utc_date("order_time")), name, ["order_date"], ["order_id"])
+    elif name == "silver_drivers":
+        store.write(df.withColumn("ingest_timestamp", F.lit(w.run_ts).cast("timestamp") if w.run_ts else F.current_timestamp()), name)
+    else:
+        store.write(df, name)
+
+
+def _published_silver(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write and publish one silver table; return its rows with the columns of the load."""
+    publications, w = Publications(spark, root), Warehouse(spark, root)
+    store = publications.new_store()
+    write_silver(w, name, store)
+    publications.publish(store, [name])
+    return store.read(spark, name).select(*getattr(w, SILVER_TABLES[name]).columns)
+
+
 # silver loads
 def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, root, Warehouse(spark, root).orders, "silver_orders")
+    return _published_silver(spark, root, "silver_orders")
 
 
 def ingest_menu_items(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, root, Warehouse(spark, root).menu, "silver_menu_items")
+    return _published_silver(spark, root, "silver_menu_items")
 
 
 def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, root, Warehouse(spark, root).drivers, "silver_drivers")
+    return _published_silver(spark, root, "silver_drivers")
 
 
 def ingest_restaurant_reports(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, root, Warehouse(spark, root).reports, "silver_restaurant_reports")
+    return _published_silver(spark, root, "silver_restaurant_reports")
 
 
 def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, root, Warehouse(spark, root).weather, "silver_weather")
+    return _published_silver(spark, root, "silver_weather")
 
 
 # star schema
@@ -311,3 +337,26 @@ def dim_drivers_history(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     versions = history.dim_drivers_history(w.raw("driver_roster"), w.dim_drivers)
     return _published(spark, root, versions, "dim_drivers_history")
+
+
+def kpi_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How far late arrivals moved each day's delivered orders and breach share per zone."""
+    w = Warehouse(spark, root)
+    return history.kpi_restatements(w.raw("order_feed"), w.drivers)
+
+
+# customers
+def items_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items that are ordered together, and how much more often than chance."""
+    return customers.items_ordered_together(Warehouse(spark, root).orders)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first ordered in a week, how many order again in each later week."""
+    return customers.customer_retention(Warehouse(spark, root).orders)
+
+
+def weekly_time_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of delivery time over every trailing week, from published daily summaries."""
+    summaries = _published(spark, root, marts.delivery_time_summaries(Warehouse(spark, root).orders), "delivery_time_summaries")
+    return marts.trailing_quartiles(summaries)

@@ -376,3 +376,40 @@ SELECT d.driver_key, v.driver_id, CAST(v.n AS INTEGER) AS version_no, v.name, v.
        CAST(coalesce(v.following - 1, DATE '9999-12-31') AS DATE) AS record_end_date,
        v.following IS NULL AS is_current
 FROM versions v JOIN dim_drivers d USING (driver_id)"""
+
+ITEMS_ORDERED_TOGETHER = f"""WITH {SILVER_CTES},
+held AS (SELECT DISTINCT order_id, unnest(items) AS item FROM silver_orders),
+counted AS (SELECT item, count(*) AS n FROM held WHERE item IS NOT NULL GROUP BY item)
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS orders_together, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(*) FROM silver_orders) / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.item < b.item
+JOIN counted x ON x.item = a.item JOIN counted y ON y.item = b.item
+GROUP BY a.item, b.item"""
+
+CUSTOMER_RETENTION = f"""WITH {SILVER_CTES},
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', order_time) AS DATE) AS week FROM silver_orders),
+cohorts AS (SELECT customer_id, min(week) AS cohort_week FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS week_no, count(*) AS customers, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week ORDER BY 1, 2"""
+
+KPI_RESTATEMENTS = f"""WITH {SILVER_CTES},
+dates AS (SELECT DISTINCT order_id, CAST(order_time AS DATE) AS order_date FROM order_feed),
+first_orders AS (
+  SELECT order_id, driver_id, status, order_time, delivery_time
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_date
+                                     ORDER BY (status = 'DELIVERED') DESC, file_modified DESC, file_path DESC, source_root DESC,
+                                              customer_id DESC, restaurant_id DESC, driver_id DESC, items DESC,
+                                              order_time DESC, delivery_time DESC) AS rn
+        FROM order_feed JOIN dates USING (order_id) WHERE file_modified < order_date + INTERVAL 1 DAY)
+  WHERE rn = 1 AND CAST(order_time AS DATE) = order_date
+),
+states AS (SELECT *, true AS first FROM first_orders
+           UNION ALL SELECT order_id, driver_id, status, order_time, delivery_time, false FROM silver_orders),
+counted AS (SELECT CAST(order_time AS DATE) AS order_date, zone, first,
+                   coalesce(epoch_us(delivery_time) - epoch_us(order_time) > 2700000000, false) AS breached
+            FROM states JOIN silver_drivers USING (driver_id) WHERE status = 'DELIVERED' AND zone IS NOT NULL)
+SELECT order_date, zone, count(*) FILTER (first) AS orders_first, count(*) FILTER (NOT first) AS orders_final,
+       avg(CAST(breached AS INTEGER)) FILTER (first) AS breach_first, avg(CAST(breached AS INTEGER)) FILTER (NOT first) AS breach_final
+FROM counted GROUP BY order_date, zone ORDER BY order_date, zone"""

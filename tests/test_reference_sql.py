@@ -19,7 +19,8 @@ CASES = [
         "kpi_cuisine_performance", "kpi_weather_daily", "zone_sla_from_orders", "weekday_sla",
         "cuisine_summary", "menu_category_summary", "category_popularity", "top_dishes",
         "latest_restaurant_report", "top_restaurants", "restaurant_matrix", "headline_kpis", "profile_tables",
-        "restaurant_sla", "driver_sla", "orders_as_placed", "order_defects", "zone_peak_load", "dim_drivers_history")
+        "restaurant_sla", "driver_sla", "orders_as_placed", "order_defects", "zone_peak_load", "dim_drivers_history",
+        "items_ordered_together", "customer_retention", "kpi_restatements")
 ] + [(eta, warehouse_sql, "delivery_features")]
 
 
