@@ -26,7 +26,7 @@ from deliverylake.llm.text_quality import good_documents, score_quality
 from deliverylake.llm.toxic_language import score_toxicity, without_toxic
 from deliverylake.llm.words import words
 
-ODD = [None, "", " ", "a", "  two  spaces ", "\n\n x\n \n y", "日本語 😀 \0 end", "x" * 3000, "the " * 3000, "▁mark it's <|endoftext|>", "x▁ ▁y", "stone▁ river ▁ a▁▁ b"]
+ODD = [None, "", " ", "a", "  two  spaces ", "\n\n x\n \n y", "日本語 😀 \0 end", "x" * 3000, "the " * 3000, "▁mark it's <|endoftext|>"]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, label string"
 
 
@@ -56,7 +56,7 @@ def test_words_match_a_split(spark):
 def test_pieces_match_the_library(spark, tokenizers):
     path = f"{tokenizers}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ODD + [prose(k, 60) for k in range(5)]
+    texts = ODD + ["x▁ ▁y", "stone▁ river ▁ a▁▁ b"] + [prose(k, 60) for k in range(5)]
     got = {r.doc_id: r for r in piece_digests(spark.createDataFrame(rows(texts), DOCS), read_model(path)).collect()}
     for k, text in enumerate(texts):
         ids = library.encode(text or "", add_eos=True)
