@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylake import schemas
-from deliverylake.functions.columns import delivery_minutes, round_half_ceiling, sla_breached, utc_clock, utc_date
+from deliverylake.functions.columns import calendar_columns, delivery_minutes, round_half_ceiling, sla_breached, utc_clock, utc_date
 
 REPORT_MEASURES = ("avg_prep_time", "avg_rating", "orders_count", "cancel_rate", "avg_tip")
 
@@ -58,11 +58,12 @@ def category_popularity(items: DataFrame, menu_dim: DataFrame) -> DataFrame:
 def weekday_sla(facts: DataFrame) -> DataFrame:
     """Delivered orders by weekday (Monday 0): distinct days, orders, mean minutes, breach %."""
     rows = facts.where(F.col("status") == "DELIVERED").withColumn("_date", utc_date("order_time"))
-    return (rows.groupBy(F.weekday("_date").cast("int").alias("weekday"))
+    day = calendar_columns("_date")
+    return (rows.groupBy(day["weekday"].cast("int").alias("weekday"), day["is_weekend"].alias("is_weekend"))
             .agg(F.count_distinct("_date").alias("days"), F.count(F.lit(1)).alias("orders"),
                  F.avg("delivery_minutes").alias("avg_delivery_min"),
                  (F.count_if("sla_breached") * 100.0 / F.count(F.lit(1))).alias("breach_pct"))
-            .select("weekday", (F.col("weekday") >= 5).alias("is_weekend"), "days", "orders",
+            .select("weekday", "is_weekend", "days", "orders",
                     "avg_delivery_min", "breach_pct")
             .orderBy("weekday"))
 

@@ -185,3 +185,15 @@ def test_running_figures_follow_changed_orders(spark, small_root, copy_root, tmp
     kept.write(parts[0], last)  # the last micro-batch once more, as after a crash before its commit
     assert_same_rows(orders.order_stats_by_zone(kept.sums(spark, "driver_id"), drivers), queries_sql.STREAM_ORDER_STATS, small_root)
     assert_same_rows(orders.metric_history(kept.sums(spark, "window_start")), queries_sql.STREAM_METRIC_HISTORY, small_root)
+
+
+@pytest.mark.parametrize("key, result, sql", [
+    ("zone", kpi.weighted_time_from_sums, queries_sql.STREAM_WEIGHTED_TIME),
+    ("weather_condition", kpi.sla_by_weather_from_sums, queries_sql.STREAM_SLA_BY_WEATHER)])
+def test_running_sums_go_on_after_a_stop(spark, small_root, copy_root, tmp_path, key, result, sql):
+    from tests.compare import assert_same_rows
+    table, cp = str(tmp_path / "sums"), str(tmp_path / "cp")
+    for part in _split_copy(spark, small_root, "kpi_batches", "batch_no", 3):
+        _append(part, copy_root, "kpi_batches")
+        kpi.keep_running_sums(stream_raw(spark, copy_root, "kpi_batches", 1), key, table, cp)
+    assert_same_rows(result(spark.read.parquet(table)), sql, small_root)
