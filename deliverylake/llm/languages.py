@@ -8,6 +8,7 @@ phrases for the text's length wins.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from deliverylake.llm.words import text_bytes
 
 #: Labelled documents of a language that are read, and bytes of them that are learned, at most.
 DOCUMENTS, LEARNED = 64, 32_000
+#: Characters of the pieces that are taken from a document at even distances.
+PIECE = 100
 #: Symbols that are parsed in one go; a longer text continues with a new phrase.
 LANE = 512
 NO_LETTER = "und"
@@ -73,19 +76,25 @@ def simplify(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(letter, data, 32)[kept].astype(np.uint8), np.concatenate(([0], np.cumsum(kept)))[offsets]
 
 
+def spread_pieces(text: Column, share: Column) -> Column:
+    """About ``share`` characters of a text: all of a short one, else pieces at even distances from start to end."""
+    pieces = F.greatest(F.floor(share / PIECE), F.lit(1))
+    cut = F.transform(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda i: F.substring(text, (1 + F.floor(i * F.length(text) / pieces)).cast("int"), F.lit(PIECE)))
+    return F.when(F.length(text) <= share, text).otherwise(F.array_join(cut, "\n"))
+
+
 def learn_languages(labelled: DataFrame) -> Automata:
     """Automata from ``labelled(doc_id, text, lang)``, of which a bounded sample is read for each language."""
     draw = F.xxhash64("doc_id", "lang")
     rows = labelled.where("lang is not null and text is not null").select("text", "lang", draw.alias("draw"))
     chosen = rows.groupBy("lang", F.pmod("draw", F.lit(DOCUMENTS)).alias("slot")).agg(F.min("draw").alias("draw")).collect()
-    drawn = [r.draw for r in chosen]
+    found = Counter(r.lang for r in chosen)
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in found.items() for x in (lang, LEARNED // n)]), F.col("lang"))
+    drawn = rows.where(F.col("draw").isin([r.draw for r in chosen])).select("lang", "draw", spread_pieces(F.col("text"), share).alias("text"))
     texts: dict[str, list[tuple[int, str]]] = {}
-    for r in rows.where(F.col("draw").isin(drawn)).select("lang", "draw", F.substring("text", 1, LEARNED).alias("text")).dropDuplicates(["draw"]).collect():
+    for r in drawn.dropDuplicates(["draw"]).collect():
         texts.setdefault(r.lang, []).append((r.draw, r.text))
-    samples = {}
-    for lang, found in sorted(texts.items()):
-        each = max(1, LEARNED // len(found))
-        samples[lang] = simplify(pa.array(["\n".join(t[:each] for _, t in sorted(found))]))[0][:LEARNED]
+    samples = {lang: simplify(pa.array(["\n".join(t for _, t in sorted(some))]))[0][:LEARNED] for lang, some in sorted(texts.items())}
     used = np.unique(np.concatenate([*samples.values(), [32]]))
     symbols = np.full(256, len(used), np.uint8)
     symbols[used] = np.arange(len(used))

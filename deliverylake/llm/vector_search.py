@@ -73,16 +73,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, share:
 
     Vectors that are null, empty, zero or hold null or non-finite numbers, and
     rows without an id, take no part.  Vectors are compared only with those of
-    their length; the code is learned for the commonest length, and other
-    vectors are left out.
+    their length: each length has its own code and index.
     """
     ready = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     asked = queries.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    length = ready.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if length is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    ready, asked = (x.where(F.size("embedding") == length.n) for x in (ready, asked))
+    lengths = ready.groupBy(F.size("embedding").alias("n")).count().join(asked.select(F.size("embedding").alias("n")).distinct(), "n").orderBy("n").collect()
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for length in lengths:
+        alike = F.size("embedding") == length.n
+        found = found.unionByName(_nearest_alike(ready.where(alike), asked.where(alike), length["count"] - 1, k, share))
+    return found
+
+
+def _nearest_alike(ready: DataFrame, asked: DataFrame, others: int, k: int, share: float) -> DataFrame:
+    """The search among vectors of one length; each has ``others`` to be compared with."""
     sample = np.array([r.embedding for r in ready.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()], np.float64)
     coder = learn_coder(sample)
     bits = 8 * coder.codes(sample[:1]).shape[1]
@@ -90,7 +94,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, share:
 
     indexed = materialize(ready.mapInArrow(_indexer(coder), "piece int, value int, vec_id long, embedding array<float>"))
     parts = indexed.groupBy("piece", "value").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    others = length["count"] - 1
     found = []
     while True:
         hits = materialize(_search(indexed, parts, asked, coder, radius, k))

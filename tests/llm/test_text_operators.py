@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deliverylake.llm.hidden_markov import CLASSES, first_model, log_likelihoods, score_texts
-from deliverylake.llm.languages import identify_languages, suffix_automaton
+from deliverylake.llm.languages import identify_languages, spread_pieces, suffix_automaton
 from deliverylake.llm.packing import ByteCodec, pack_documents, plan_sequences
 from deliverylake.llm.pieces import PieceCodec, piece_digests, read_model
 from deliverylake.llm.shingle_join import similar_texts, without_copies
@@ -138,6 +138,18 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    german = "der fluss stein licht unter morgen garten fenster ruhig brief winter leute tragen zwischen immer".split()
+    # 64 long documents a language; the German ones all open with English
+    data = rows([prose(k, 400) for k in range(200)]) + [(1000 + k, prose(k, 150) + " " + prose(k, 600, german), "de", "s", 9, "") for k in range(200)]
+    data += [(5000, prose(7, 40, german), None, "s", 9, "")]
+    docs = spark.createDataFrame(data, DOCS)
+    assert {r.lang_pred for r in identify_languages(docs, F.lit(True)).where("doc_id = 5000 or doc_id > 1000").collect()} == {"de"}
+    text = "".join(chr(0x4E00 + k) for k in range(1000))
+    cut = spark.createDataFrame([(text, 300), (text, 1000), ("", 50), (text, 10)], "t string, n int").select(spread_pieces(F.col("t"), F.col("n"))).collect()
+    assert [r[0] for r in cut] == ["\n".join((text[:100], text[333:433], text[666:766])), text, "", text[:100]]
+
+
 def test_the_forward_recursion_sums_over_all_paths():
     model = first_model(np.ones(CLASSES + 1))
     group = np.array([3, 5, 3, CLASSES, 7, CLASSES])

@@ -53,6 +53,16 @@ def test_neighbours_are_ranked_exactly_and_mostly_found(spark, vectors):
     assert got.query_id.nunique() == 20 and found >= 0.9 * 100
 
 
+def test_every_vector_length_is_searched(spark, vectors):
+    x, data = vectors
+    short = [(1000 + k, v[:6].tolist(), 0, "") for k, v in enumerate(x[:60])] + [(2000, [1.0, 2.0], 0, "")]
+    got = nearest_vectors(spark.createDataFrame(data + short, SCHEMA), spark.createDataFrame([data[7], short[3], short[-1]], SCHEMA), k=3).toPandas()
+    assert got.groupby("query_id").size().to_dict() == {7: 3, 1003: 3}  # nothing else has two numbers
+    distance = np.sqrt(((x[:60, :6] - x[3, :6]) ** 2).sum(1))
+    hits = got[got.query_id == 1003]
+    assert hits.vec_id.between(1000, 1059).all() and np.allclose(hits.score, distance[hits.vec_id - 1000])
+
+
 def test_empty_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == nearest_vectors(none, none).count() == 0
