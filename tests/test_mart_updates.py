@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from deliverylake.plans import warehouse_sql as sql
 from deliverylake.plans.jobs import MART_TABLES
 from deliverylake.plans.mart_updates import StoredMarts, changed_rows, middle_arrival, update_kpi_marts
 from deliverylake.plans.warehouse import Warehouse
+from deliverylake.sources.raw import RAW_TABLES
 from tests.compare import assert_same_rows
 
 
@@ -58,5 +60,17 @@ def test_later_arrivals_change_marts(spark, small_root):
     rows = update_kpi_marts(spark, small_root).collect()
     assert {r.table_name for r in rows} == set(MART_TABLES)
     assert max(r.order_date for r in rows) > middle_arrival(feed)
-    assert all(r.rows_added + r.rows_removed + r.rows_updated > 0 for r in rows)
+    cut, con, states = middle_arrival(feed), duckdb.connect(), []
+    con.execute("SET TimeZone = 'UTC'")
+    arrived = {"order_feed": f"CAST(file_modified AS DATE) <= '{cut}'", "restaurant_reports": f"CAST(arrived_at AS DATE) <= '{cut}'"}
+    for condition in (arrived, {}):
+        for name in RAW_TABLES:
+            con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{small_root}/{name}.parquet') WHERE {condition.get(name, 'true')}")
+        states.append({name: {r[:3]: r[3:] for r in con.execute(getattr(sql, name.upper())).fetchall()} for name in ("kpi_delivery_daily", "kpi_cuisine_performance")})
+    for name, new in states[1].items():
+        old, expected = states[0][name], {}
+        for key in old.keys() | new.keys():
+            if old.get(key) != new.get(key):
+                expected.setdefault(key[0], [0, 0, 0])[0 if key not in old else 1 if key not in new else 2] += 1
+        assert {r.order_date: [r.rows_added, r.rows_removed, r.rows_updated] for r in rows if r.table_name == name} == expected
     assert middle_arrival(feed.limit(0)) is None
