@@ -8,21 +8,19 @@ and replayed micro-batches do not change the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deliverylake.operators import marts, warehouse as wh
 from deliverylake.sources.exports import read_export
 from deliverylake.sources.sinks import clustered_for_write, read_if_exists
 from deliverylake.streaming.orders import order_versions, upsert_order_versions
 from deliverylake.streaming.reports import stream_late_reports
-from deliverylake.streaming.upsert import run_to_completion
+from deliverylake.streaming.upsert import of_partitions, run_to_completion
 
 
 def update_facts(batch: DataFrame, menu: DataFrame, state: str) -> None:
     """Upsert a micro-batch of order versions into silver and rebuild the facts of the dates it touched."""
     touched = upsert_order_versions(batch, f"{state}/silver_orders")
-    # one row per touched date: a small, bounded broadcast
-    orders = batch.sparkSession.read.parquet(f"{state}/silver_orders").join(F.broadcast(touched), "order_date", "left_semi")
+    orders = of_partitions(batch.sparkSession.read.parquet(f"{state}/silver_orders"), "order_date", touched)
     facts = wh.priced_orders(orders, menu)
     (clustered_for_write(facts, ["order_date"], ["order_id"]).write.mode("overwrite").partitionBy("order_date")
      .option("partitionOverwriteMode", "dynamic").parquet(f"{state}/order_facts"))

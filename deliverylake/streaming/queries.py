@@ -2,8 +2,8 @@
 
 Each call opens the raw table under ``root`` as a file stream, runs the
 stream until everything available is consumed, and returns the published
-result as a batch DataFrame.  Running figures keep their progress and state
-in one place per input root and go on where the last call stopped; the
+result as a batch DataFrame.  Silver orders, live orders and running figures
+keep their progress and state in one place per input root and go on where the last call stopped; the
 other streams start in a new run folder under the shared checkpoint location.
 """
 
@@ -14,21 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylake.operators import reports
+from deliverylake.operators import warehouse as wh
 from deliverylake.plans.dashboard import clean_kpi
 from deliverylake.plans.warehouse import Warehouse
 from deliverylake.session import run_folder
 from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import stream_raw
+from deliverylake.sources.sinks import read_if_exists
 from deliverylake.streaming import kpi, orders
 from deliverylake.streaming import reports as late_reports
-from deliverylake.streaming.upsert import read_if_exists
-
-
-def _silver_from_stream(spark: SparkSession, root: str, job: str) -> DataFrame:
-    run = run_folder(spark, job)
-    orders.stream_order_upserts(stream_raw(spark, root, "order_feed"), f"{run}/silver_orders",
-                                f"{run}/_checkpoint")
-    return orders.read_stream_silver(spark, f"{run}/silver_orders")
 
 
 def _kpi_ledger(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -50,8 +44,10 @@ def _smoothed(spark: SparkSession, root: str, name: str, rates: Callable[[DataFr
 
 
 def stream_order_upserts(spark: SparkSession, root: str) -> DataFrame:
-    """Silver orders kept current by a keyed latest-wins upsert of streamed order versions."""
-    return _silver_from_stream(spark, root, "stream-order-upserts")
+    """Silver orders kept current by a keyed latest-wins upsert; a further call reads only new order versions."""
+    kept = Publications(spark, root).stream_folder("silver_orders")
+    orders.stream_order_upserts(stream_raw(spark, root, "order_feed"), f"{kept}/silver_orders", f"{kept}/_checkpoint")
+    return orders.read_stream_silver(spark, f"{kept}/silver_orders")
 
 
 def stream_orders_to_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +76,12 @@ def stream_metric_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_headline(spark: SparkSession, root: str) -> DataFrame:
-    run = run_folder(spark, "stream-headline")
-    orders.collect_live_order_ids(stream_raw(spark, root, "order_feed"), f"{run}/live_ids", f"{run}/_checkpoint")
+    """Headline cards with the live orders counted in; a further call reads only new order versions."""
+    kept = Publications(spark, root).stream_folder("live_orders")
+    orders.collect_live_order_ids(stream_raw(spark, root, "order_feed"), f"{kept}/ids", f"{kept}/_checkpoint")
     w = Warehouse(spark, root)
-    headline = reports.headline_kpis(clean_kpi(spark, root), w.fact_orders)
-    return orders.live_headline(headline, read_if_exists(spark, f"{run}/live_ids"), w.fact_orders)
+    priced = wh.priced_orders(w.orders, w.menu)
+    return orders.live_headline(reports.headline_kpis(clean_kpi(spark, root), priced), read_if_exists(spark, f"{kept}/ids"), priced)
 
 
 def stream_late_reports(spark: SparkSession, root: str) -> DataFrame:

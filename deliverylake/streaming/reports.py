@@ -17,8 +17,8 @@ def report_versions(reports: DataFrame) -> DataFrame:
                           F.col("arrived_at").alias("ingest_timestamp"), "file_name")
 
 
-def upsert_reports(batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge one micro-batch into the stored reports; no row is dropped for lateness."""
+def upsert_reports(batch: DataFrame, table_path: str) -> list:
+    """Merge one micro-batch into the stored reports, none dropped for lateness; return the report dates touched."""
     return upsert_partitions(report_versions(batch), table_path, ["report_date", "restaurant_id"],
                              ["ingest_timestamp", "file_name"], "report_date")
 

@@ -1,8 +1,8 @@
 """Keyed latest-wins upserts into partitioned Parquet tables, and the stream runner.
 
 Parquet has no ``MERGE``.  An upsert reads the existing rows of the
-partitions a micro-batch touches (a semi join with the touched partition
-values, which lets the scan prune partitions), merges them with the new
+partitions a micro-batch touches (named one by one in the filter, so the scan
+opens no others), merges them with the new
 rows by the same latest-wins rule as the batch load and publishes the
 result with dynamic partition overwrite.  Only the touched
 partitions are rewritten, and because the rule is latest-wins a replayed
@@ -13,38 +13,46 @@ others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deliverylake.session import materialize
 from deliverylake.sources.ingest import latest_by
 from deliverylake.sources.sinks import clustered_for_write, read_if_exists
+from deliverylake.streaming.key_index import KeyIndex
+
+
+def partition_values(rows: DataFrame, partition_col: str) -> list:
+    """The distinct values of a partition column: one for each calendar day or block of batches."""
+    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+
+
+def of_partitions(table: DataFrame, partition_col: str, values: list) -> DataFrame:
+    """The rows of ``table`` in the partitions ``values``, null included; no other partition is read."""
+    wanted = F.col(partition_col).isin([v for v in values if v is not None])
+    return table.where(wanted | F.col(partition_col).isNull() if None in values else wanted)
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[Column | str],
-                      partition_col: str, keep_stored_partition: bool = False) -> DataFrame:
-    """Merge ``rows`` into the table at ``path``; return the touched partition values (materialised).
+                      partition_col: str, places: KeyIndex | None = None) -> list:
+    """Merge ``rows`` into the table at ``path``; return the values of the partitions touched.
 
-    With ``keep_stored_partition`` a key that is already stored keeps the
-    partition value it was first stored under, even if a later version
+    With ``places``, which holds the partition value of every stored key, a
+    key keeps the value it was first stored under, even if a later version
     would compute another one (an order whose order time changes), so a key
-    never has copies in two partitions.  Finding those stored values is a
-    semi join of the table's key and partition columns with the batch's keys.
+    never has copies in two partitions.  New keys enter ``places`` before
+    their rows are stored, so no stored row is ever missing there.
     """
-    spark = rows.sparkSession
-    existing = read_if_exists(spark, path)
-    if existing is not None and keep_stored_partition:
-        stored = existing.select(*keys, F.col(partition_col).alias("_stored"))
-        stored = stored.join(rows.select(*keys).distinct(), keys, "left_semi")
-        rows = (rows.join(stored, keys, "left")
-                .withColumn(partition_col, F.coalesce(F.col("_stored"), F.col(partition_col))).drop("_stored"))
-    touched = materialize(rows.select(partition_col).distinct())
+    if places is not None:
+        placed = places.settle(rows.groupBy(*keys).agg(F.min(partition_col).alias(partition_col)))
+        rows = rows.drop(partition_col).join(placed, keys).select(*rows.columns)
+    rows = materialize(rows)
+    touched = partition_values(rows, partition_col)
     merged_in = rows
+    existing = read_if_exists(rows.sparkSession, path)
     if existing is not None:
-        # one row per touched partition value: a small, bounded broadcast
-        old = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*rows.columns)
-        merged_in = rows.unionByName(old)
+        merged_in = rows.unionByName(of_partitions(existing, partition_col, touched).select(*rows.columns))
     payload = [c for c in rows.columns if c not in keys]
     merged = latest_by(merged_in, keys, order, payload)
     # Range clustering on (partition, key) before the write gives each task a
