@@ -3,7 +3,9 @@
 A text is a sequence of words and an end.  Latent states emit classes of words
 (words that begin and end alike), and a class emits its words by their corpus
 counts.  States are trained by Baum-Welch: every partition sums its expected
-counts, Spark adds them up.  Classes are bounded in number; the word counts
+counts, Spark adds them up.  The first rounds take one share of the texts each
+and keep a fading memory of the shares before, so states form in a single pass;
+the last rounds take all texts.  Classes are bounded in number; the word counts
 are not, and stay in a table that grows with the corpus.
 """
 
@@ -14,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from deliverylake.llm.arrow import slices
@@ -26,8 +29,8 @@ STATES, CLASSES = 8, 8192
 COMMON = 1_000_000
 #: Tokens that are trained on as one sequence.
 LANE = 128
-#: Texts that the first states are found on, and rounds over them; rounds over all texts.
-FIRST, FIRST_ROUNDS, ROUNDS = 2000, 25, 2
+#: Equal shares of the training texts that the first rounds see one after another; rounds over all of them.
+SHARES, ROUNDS = 24, 2
 END_WORD = -1
 
 
@@ -171,27 +174,48 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(docs: DataFrame, counts: np.ndarray) -> Model:
-    model = first_model(counts)
-    drawn = docs.select("text", F.xxhash64("doc_id").alias("draw"))
-    last = drawn.select("draw").orderBy("draw").limit(FIRST).agg(F.max("draw")).first()[0]
-    sample = drawn.where(F.col("draw") <= (last or 0)).select("text").limit(FIRST).toArrow().column("text").combine_chunks()
-    _, group, lengths = classed(sample)
-    for _ in range(FIRST_ROUNDS):
-        model = improved(*expected_counts(model, group, lengths), counts)
-    sums = [F.sum(F.col("n")[s]).alias(f"s{s}") for s in range(STATES)]
+    # Texts are cut into words once.  In order of their shares, those of one share lie together in each file.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int").alias("share")
+    coded = materialize(docs.select(share, "text").mapInArrow(_class_codes, "share int, codes binary").sortWithinPartitions("share"))
+    model, kept = first_model(counts), None
+    for i in range(SHARES):
+        found = _summed_counts(coded.where(F.col("share") == i), model)
+        kept = found if kept is None else kept + (i + 1) ** -0.6 * (found - kept)
+        model = improved(*_parted(SHARES * kept), counts)
     for _ in range(ROUNDS):
-        total = np.zeros((CLASSES + 2 + STATES, STATES))
-        for r in docs.select("text").mapInArrow(_expecter(model), "line int, n array<double>").groupBy("line").agg(*sums).collect():
-            total[r.line] = r[1:]
-        model = improved(total[-1], total[CLASSES + 1:-1], total[:CLASSES + 1], counts)
+        model = improved(*_parted(_summed_counts(coded, model)), counts)
     return model
 
 
+def _class_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classes of each text's tokens, two bytes each."""
+    for batch in slices(batches, "text"):
+        _, group, lengths = classed(batch.column("text"))
+        ends = pa.array(np.concatenate(([0], 2 * np.cumsum(lengths))).astype(np.int32))
+        codes = pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends.buffers()[1], pa.py_buffer(group.astype("<i2"))])
+        yield pa.RecordBatch.from_arrays([batch.column("share"), codes], ["share", "codes"])
+
+
+def _summed_counts(coded: DataFrame, model: Model) -> np.ndarray:
+    """The expected counts of all texts in ``coded``: a row for each class, then for each state moved from, then the starts."""
+    total = np.zeros((CLASSES + 2 + STATES, STATES))
+    sums = [F.sum(F.col("n")[s]).alias(f"s{s}") for s in range(STATES)]
+    for r in coded.select("codes").mapInArrow(_expecter(model), "line int, n array<double>").groupBy("line").agg(*sums).collect():
+        total[r.line] = r[1:]
+    return total
+
+
+def _parted(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return total[-1], total[CLASSES + 1:-1], total[:CLASSES + 1]
+
+
 def _expecter(model: Model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CLASSES + 2 + STATES, STATES))
-        for batch in slices(batches, "text"):
-            _, group, lengths = classed(batch.column("text"))
+        for batch in slices(batches, "codes", 2 << 20):
+            codes = batch.column("codes")
+            lengths = pc.binary_length(codes).to_numpy().astype(np.int64) // 2
+            group = np.frombuffer(b"".join(codes.to_pylist()), "<i2").astype(np.int64)
             starts, moves, emits = expected_counts(model, group, lengths)
             total += np.concatenate((emits, moves, starts[None]))
         lines = np.flatnonzero(total.any(1))
