@@ -212,7 +212,7 @@ def _parted(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _expecter(model: Model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CLASSES + 2 + STATES, STATES))
-        for batch in slices(batches, "codes", 2 << 20):
+        for batch in slices(batches, "codes", 1 << 19):
             codes = batch.column("codes")
             lengths = pc.binary_length(codes).to_numpy().astype(np.int64) // 2
             group = np.frombuffer(b"".join(codes.to_pylist()), "<i2").astype(np.int64)
