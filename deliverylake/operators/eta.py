@@ -1,7 +1,7 @@
 """Delivery-time (ETA) model: features, split, encoding, training, scoring and error analysis.
 
-The model is an MLlib ``PipelineModel`` (imputer, string indexers, one-hot
-encoders, vector assembler, random forest), so the fitted encoder and the
+The model is an MLlib ``PipelineModel`` (imputer, quantile ranges, string
+indexers, one-hot encoders, vector assembler, random forest), so the fitted encoder and the
 forest are saved and loaded together and scoring is a distributed
 ``transform``.
 """
@@ -9,7 +9,7 @@ forest are saved and loaded together and scoring is a distributed
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, OneHotEncoderModel, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from deliverylake.functions.columns import SLA_LIMIT_MINUTES, order_hour, time_of_day
 from deliverylake.operators.quantiles import interpolated_quantiles
+from deliverylake.session import shuffle_partitions
 
 LABEL = "delivery_minutes"
 NUMERIC_FEATURES = ("distance_km", "driver_rating")
@@ -26,6 +27,10 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 SAMPLE_SEED = 1
 _HASH_BUCKETS = 1_000_000
+# As many ranges as a forest tells apart in a numeric feature by default.
+FEATURE_RANGES = 32
+# Orders with equal features are trained on in this many groups.
+GROUP_SHARES = 16
 
 
 def delivery_features(facts: DataFrame, drivers_dim: DataFrame, weather: DataFrame,
@@ -80,22 +85,44 @@ def encode_eta_features(train: DataFrame, rows: DataFrame) -> DataFrame:
                       vector_to_array("_time_vec").alias("time_vec"))
 
 
-def eta_pipeline(num_trees: int = 100, seed: int = SPLIT_SEED, max_depth: int = 8) -> Pipeline:
-    """Imputer (training means) + encoders + assembler + random forest regressor."""
-    imputer = Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=["_distance", "_rating"], strategy="mean")
-    assembler = VectorAssembler(inputCols=["_distance", "_rating", "_weather_vec", "_time_vec"],
-                                outputCol="_features", handleInvalid="keep")
-    # Larger node batches per pass over the data and cached node ids halve the
-    # number of passes without changing the fitted trees.
-    forest = RandomForestRegressor(featuresCol="_features", labelCol=LABEL, predictionCol="predicted_minutes",
-                                   numTrees=num_trees, seed=seed, maxDepth=max_depth,
-                                   maxMemoryInMB=1024, cacheNodeIds=True)
-    return Pipeline(stages=[imputer, *encoder_stages(), assembler, forest])
+def preparation_stages() -> list:
+    """Imputer (training means), numeric features as quantile ranges, encoders and assembler."""
+    filled = ["_distance", "_rating"]
+    imputer = Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=filled, strategy="mean")
+    ranges = [f"{c}_range" for c in filled]
+    discretizer = QuantileDiscretizer(inputCols=filled, outputCols=ranges, numBuckets=FEATURE_RANGES, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*ranges, "_weather_vec", "_time_vec"], outputCol="_features", handleInvalid="keep")
+    return [imputer, discretizer, *encoder_stages(), assembler]
+
+
+def training_groups(prepared: DataFrame) -> DataFrame:
+    """All training rows as weighted ones: per feature vector and share of the orders, the mean label and the row count.
+
+    A tree tells rows apart by their features alone, and its splits and leaves
+    follow from label sums and row counts, so none of them needs the single
+    rows.  Each tree draws whole groups; the shares keep enough of them for
+    that.  How many groups there can be does not depend on the number of orders.
+    """
+    share = F.pmod(F.xxhash64("order_id"), F.lit(GROUP_SHARES)).alias("_share")
+    groups = (prepared.groupBy("_features", share)
+              .agg(F.avg(LABEL).alias(LABEL), F.count(F.lit(1)).cast("double").alias("_weight")))
+    # a fixed layout, so that the seeded draws are the same in every run
+    return (groups.repartition(shuffle_partitions(prepared.sparkSession), "_features", "_share")
+            .sortWithinPartitions("_features", "_share"))
 
 
 def train_eta_model(train: DataFrame, num_trees: int = 100, seed: int = SPLIT_SEED,
                     max_depth: int = 8) -> PipelineModel:
-    return eta_pipeline(num_trees, seed, max_depth).fit(train)
+    """Fit preparation and random forest on every row of ``train``, as one model."""
+    preparation = Pipeline(stages=preparation_stages()).fit(train)
+    groups = training_groups(preparation.transform(train)).persist()
+    # Larger node batches per pass over the data and cached node ids halve the
+    # number of passes without changing the fitted trees.
+    forest = RandomForestRegressor(featuresCol="_features", labelCol=LABEL, weightCol="_weight",
+                                   predictionCol="predicted_minutes", numTrees=num_trees, seed=seed,
+                                   maxDepth=max_depth, maxMemoryInMB=1024, cacheNodeIds=True).fit(groups)
+    groups.unpersist()
+    return PipelineModel(stages=[*preparation.stages, forest])
 
 
 def predict_eta(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -117,7 +144,8 @@ def score_open_orders(model: PipelineModel, facts: DataFrame, features: DataFram
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The forest's importances by input column; the slots of an encoded column are added up."""
-    _, _, onehot, _, forest = model.stages
+    onehot = next(stage for stage in model.stages if isinstance(stage, OneHotEncoderModel))
+    forest = model.stages[-1]
     # the last category of each encoder has no slot of its own
     widths = [1] * len(NUMERIC_FEATURES) + [size - 1 for size in onehot.categorySizes]
     slots = iter(forest.featureImportances.toArray().tolist())

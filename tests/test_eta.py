@@ -111,3 +111,18 @@ def test_encoding_has_one_row_per_labelled_order_and_training_categories(run):
     widths = encoded.selectExpr("min(size(weather_vec))", "max(size(weather_vec))",
                                 "min(size(time_vec))", "max(size(time_vec))").first()
     assert tuple(widths) == (n_weather, n_weather, n_time, n_time)
+
+
+def test_more_orders_with_the_same_features_do_not_make_more_rows_to_train_on(spark):
+    def prepared(copies):
+        return spark.range(copies * 600).select(F.concat(F.lit("O"), "id").alias("order_id"), (F.col("id") % 7 + 20.0).alias("delivery_minutes"),
+                                                (F.col("id") % 3 + 1.0).alias("distance_km"), F.lit(4.5).alias("driver_rating"),
+                                                F.lit("Rain").alias("weather_condition"), F.lit("Morning").alias("time_of_day"))
+    few, many = prepared(1), prepared(20)
+    fitted = eta.Pipeline(stages=eta.preparation_stages()).fit(few)
+    groups = [eta.training_groups(fitted.transform(rows)).collect() for rows in (few, many)]
+    assert len(groups[0]) == len(groups[1]) == 3 * eta.GROUP_SHARES
+    for rows, found in zip((few, many), groups, strict=True):
+        total = rows.agg(F.count("*").alias("n"), F.sum("delivery_minutes").alias("minutes")).first()
+        assert sum(g._weight for g in found) == total.n
+        assert sum(g._weight * g.delivery_minutes for g in found) == pytest.approx(total.minutes)
