@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deliverylake.functions.columns import delivery_minutes, sla_breached, utc_date
 from deliverylake.operators import customers, history, marts, reports, warehouse as wh
 from deliverylake.plans.dashboard import clean_kpi
+from deliverylake.session import fit_shuffles
 from deliverylake.sources import ingest
 from deliverylake.sources.published import Publications
 from deliverylake.sources.raw import RAW_TABLES, read_raw
@@ -40,7 +41,9 @@ class Warehouse:
     # silver
     @cached_property
     def orders(self) -> DataFrame:
-        return ingest.ingest_orders(self.raw("order_feed"))
+        feed = self.raw("order_feed")
+        fit_shuffles(feed)
+        return ingest.ingest_orders(feed)
 
     @cached_property
     def menu(self) -> DataFrame:
