@@ -9,8 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``most_bytes`` of the text column, and one row at least."""
+def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``most_bytes`` of the text column, and one row at least.
+
+    Work on a piece takes some 50 times its size, and every Python worker keeps much of that.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue

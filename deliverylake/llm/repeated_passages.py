@@ -71,7 +71,7 @@ def _cells(keys: np.ndarray, width: int) -> np.ndarray:
 def sketch_repeats(documents: DataFrame, width: int) -> np.ndarray:
     """One bit for each counter of the sketch: whether it counts two documents or more."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             found = find_runs(batch.column("text"))
             order = np.lexsort((found.rows, found.keys))
             keys, rows = found.keys[order], found.rows[order]
@@ -144,7 +144,7 @@ def covered_windows(looked: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of the covered windows out of each text."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 4 << 20):
         removed, texts = [], []
         for text, gaps in zip(batch.column("text").to_pylist(), batch.column("gaps").to_pylist()):
             split = np.array(text.split(" "), object)

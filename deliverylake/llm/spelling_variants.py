@@ -26,7 +26,7 @@ _WORDS = re.compile(rb"[a-z\xC0-\xFF]{%d,}" % SHORTEST)
 def count_words(documents: DataFrame) -> DataFrame:
     """``(word, n)``: the words of at least six letters in ``documents(text)``, A-Z in lower case, and how often each occurs."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             found = Counter()
             for text in batch.column("text").to_pylist():
                 if text:  # one byte a letter; what is no letter here becomes "?"

@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from deliverylake.llm.arrow import slices
 from deliverylake.llm.hidden_markov import CLASSES, first_model, log_likelihoods, score_texts
 from deliverylake.llm.languages import identify_languages, spread_pieces, suffix_automaton
 from deliverylake.llm.packing import ByteCodec, pack_documents, plan_sequences
@@ -263,3 +264,10 @@ def test_columns_of_any_name_survive_the_replacement(spark):
     rows = with_surrogates(docs, "k").orderBy("n_replaced").collect()
     assert [r.n_replaced for r in rows] == [0, 1] and rows[0].text == "nothing here" and "ada.stone" not in rows[1].text
     assert all([r[n] for n in names] == list(range(7)) for r in rows)
+
+
+def test_texts_are_worked_on_in_pieces_of_two_megabytes():
+    batch = pa.record_batch({"text": ["x" * 100_000] * 60 + [None, "x" * 3_000_000]})
+    pieces = list(slices([batch], "text"))
+    assert pa.Table.from_batches(pieces).equals(pa.Table.from_batches([batch]))
+    assert all(p.num_rows == 1 or p.nbytes < 2_200_000 for p in pieces)
