@@ -125,9 +125,22 @@ def train_eta_model(train: DataFrame, num_trees: int = 100, seed: int = SPLIT_SE
     return PipelineModel(stages=[*preparation.stages, forest])
 
 
+def with_predictions(model: PipelineModel, rows: DataFrame, name: str = "predicted_minutes") -> DataFrame:
+    """Feature rows with the model's prediction as ``name``.
+
+    The forest scores each distinct feature vector once.  How many there can be
+    depends on the ranges and categories of the features, not on the number of rows.
+    """
+    *preparation, forest = model.stages
+    prepared = PipelineModel(stages=preparation).transform(rows).select(*rows.columns, "_features")
+    vectors = forest.transform(prepared.select("_features").distinct())
+    scores = F.broadcast(vectors.select("_features", F.col("predicted_minutes").alias(name)))
+    return prepared.join(scores, "_features").drop("_features")
+
+
 def predict_eta(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Score every feature row; ``split`` is set for labelled rows only."""
-    scored = model.transform(features)
+    scored = with_predictions(model, features)
     return scored.select("order_id", LABEL,
                          F.when(F.col(LABEL).isNotNull(), split_column()).alias("split"),
                          "predicted_minutes", "time_of_day")
@@ -137,7 +150,7 @@ def score_open_orders(model: PipelineModel, facts: DataFrame, features: DataFram
     """Expected minutes of every order still PLACED, and whether they break the delivery promise."""
     placed = facts.where(F.col("status") == "PLACED").select("order_id", "order_time")
     minutes = F.col("predicted_minutes")
-    return (model.transform(placed.join(features, "order_id"))
+    return (with_predictions(model, placed.join(features, "order_id"))
             .select("order_id", "order_time", "distance_km", minutes,
                     (minutes > SLA_LIMIT_MINUTES).alias("expected_breach")))
 
@@ -158,7 +171,7 @@ def training_report(model: PipelineModel, split: DataFrame) -> DataFrame:
     """Split sizes, test MAE and the test MAE of always predicting the training label mean."""
     is_test = F.col("split") == "test"
     train_mean = split.where(~is_test).agg(F.avg(LABEL)).scalar()
-    scored = model.transform(split)
+    scored = with_predictions(model, split)
     return scored.agg(F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("test_rows"),
                       F.avg(F.when(is_test, F.abs(F.col(LABEL) - F.col("predicted_minutes")))).alias("test_mae"),
                       F.avg(F.when(is_test, F.abs(F.col(LABEL) - train_mean))).alias("baseline_mae"))
@@ -220,9 +233,7 @@ def error_quantiles_approx(scored: DataFrame, accuracy: int = 10_000) -> DataFra
 def roundtrip_check(model: PipelineModel, loaded: PipelineModel, features: DataFrame) -> DataFrame:
     """Score labelled rows with both models in one pass and compare the predictions."""
     labelled = features.where(F.col(LABEL).isNotNull())
-    base_cols = labelled.columns
-    first = model.transform(labelled).select(*base_cols, F.col("predicted_minutes").alias("_p1"))
-    both = loaded.transform(first).select("_p1", F.col("predicted_minutes").alias("_p2"))
+    both = with_predictions(loaded, with_predictions(model, labelled, "_p1"), "_p2")
     diff = F.abs(F.col("_p1") - F.col("_p2"))
     return both.agg(F.count(F.lit(1)).alias("rows_scored"),
                     F.count_if(~F.col("_p1").eqNullSafe(F.col("_p2"))).alias("mismatches"),

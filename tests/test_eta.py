@@ -126,3 +126,15 @@ def test_more_orders_with_the_same_features_do_not_make_more_rows_to_train_on(sp
         total = rows.agg(F.count("*").alias("n"), F.sum("delivery_minutes").alias("minutes")).first()
         assert sum(g._weight for g in found) == total.n
         assert sum(g._weight * g.delivery_minutes for g in found) == pytest.approx(total.minutes)
+
+
+def test_the_forest_scores_equal_orders_once(run, monkeypatch):
+    forest, scored = run.model.stages[-1], []
+    transform = type(forest).transform
+    monkeypatch.setattr(type(forest), "transform", lambda self, rows, *a: scored.append(rows) or transform(self, rows, *a))
+    known = run.features.limit(50)
+    empty = run.features.limit(1).select("order_key", "order_id", *[F.lit(None).cast(t).alias(c) for c, t in run.features.dtypes[2:]])
+    rows = known.unionByName(known).unionByName(empty).localCheckpoint()
+    found = eta.with_predictions(run.model, rows).select("order_id", "predicted_minutes").collect()
+    assert scored[0].count() <= 51 < rows.count() == 101
+    assert sorted(found) == sorted(run.model.transform(rows).select("order_id", "predicted_minutes").collect())
