@@ -130,7 +130,9 @@ def score_open_orders(spark: SparkSession, root: str) -> DataFrame:
     run = EtaRun(spark, root)
     features = run.publications.read(FEATURES)
     if features is None:
-        features = delivery_features(spark, root)
+        # from the same warehouse as the facts below, which loads and numbers the orders once
+        features = run.features
+        run.publications.publish(run.store, [FEATURES])
     run.features = features
     facts = run.publications.read("fact_orders")
     if facts is None:

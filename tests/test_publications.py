@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deliverylake.plans import eta, jobs
+from deliverylake.plans import eta, jobs, warehouse
 from deliverylake.sources.published import Publications
 
 
@@ -45,3 +45,12 @@ def test_importances_cover_every_input_and_add_up_to_one(spark, small_root, publ
 def test_nothing_published_is_built_first(spark, odd_root):
     rows = eta.score_open_orders(spark, odd_root).collect()
     assert rows and all(r.predicted_minutes is not None for r in rows)
+
+
+def test_orders_are_loaded_once_for_the_features_and_the_facts(spark, odd_root, monkeypatch):
+    loads, ingest_orders = [], warehouse.ingest.ingest_orders
+    monkeypatch.setattr(warehouse.ingest, "ingest_orders", lambda feed: loads.append(1) or ingest_orders(feed))
+    root = f"{odd_root}/."  # the same tables, for which nothing is published yet
+    assert eta.score_open_orders(spark, root).count() > 0
+    assert len(loads) == 1
+    assert Publications(spark, root).read(eta.FEATURES).count() == Publications(spark, root).read("fact_orders").count()
