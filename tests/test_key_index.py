@@ -63,3 +63,18 @@ def test_an_order_keeps_its_place_when_its_time_changes(spark, small_root, tmp_p
     assert set(touched) == set(place.values())
     assert all(r.order_time.date() != r.order_date for r in now)
     assert orders.stored_versions(orders.order_versions(first), silver).count() == len(place)
+
+
+def test_an_upsert_stores_one_row_for_each_order_on_its_way(spark, small_root, tmp_path, monkeypatch):
+    from deliverylake.sources.raw import read_raw
+    from deliverylake.streaming import upsert
+    sizes, materialize = [], upsert.materialize
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+    monkeypatch.setattr(upsert, "materialize", counted)
+    feed = read_raw(spark, small_root, "order_feed")
+    orders.upsert_order_versions(feed, str(tmp_path / "silver"))
+    assert sizes == [feed.select("order_id").distinct().count()] and sizes[0] < feed.count()
