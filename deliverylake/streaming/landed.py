@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deliverylake.operators import marts, warehouse as wh
 from deliverylake.sources.exports import read_export
 from deliverylake.sources.sinks import clustered_for_write, read_if_exists
-from deliverylake.streaming.orders import order_versions, upsert_order_versions
+from deliverylake.streaming.orders import VERSION_COLUMNS, order_versions, upsert_order_versions
 from deliverylake.streaming.reports import stream_late_reports
 from deliverylake.streaming.upsert import of_partitions, run_to_completion
 
@@ -21,9 +21,9 @@ def update_facts(batch: DataFrame, menu: DataFrame, state: str) -> None:
     """Upsert a micro-batch of order versions into silver and rebuild the facts of the dates it touched."""
     touched = upsert_order_versions(batch, f"{state}/silver_orders")
     orders = of_partitions(batch.sparkSession.read.parquet(f"{state}/silver_orders"), "order_date", touched)
-    facts = wh.priced_orders(orders, menu)
+    facts = wh.priced_orders(orders.drop(*VERSION_COLUMNS), menu)  # which file an order came from stays in silver
     (clustered_for_write(facts, ["order_date"], ["order_id"]).write.mode("overwrite").partitionBy("order_date")
-     .option("partitionOverwriteMode", "dynamic").parquet(f"{state}/order_facts"))
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").parquet(f"{state}/order_facts"))
 
 
 def load_landed_files(spark: SparkSession, folder: str, menu: DataFrame, state: str) -> DataFrame:

@@ -22,3 +22,13 @@ def test_cuisine_mart_follows_landed_files(spark, small_root, tmp_path):
 
     assert land(orders.where(half == 1), reports.limit(0)).count() == 0  # no restaurant reports yet
     assert_same_rows(land(orders.where(half == 0).unionByName(orders.limit(200)), reports), KPI_CUISINE_PERFORMANCE, small_root)
+
+
+def test_order_facts_leave_file_names_to_silver(spark, small_root, tmp_path):
+    from deliverylake.plans.warehouse import Warehouse
+    from deliverylake.streaming.landed import update_facts
+    w = Warehouse(spark, small_root)
+    update_facts(w.raw("order_feed"), w.menu, str(tmp_path))
+    facts = spark.read.parquet(str(tmp_path / "order_facts"))
+    assert not {"file_path", "source_root"} & set(facts.columns)
+    assert facts.count() == w.orders.count()
