@@ -11,6 +11,7 @@ from deliverylake.plans import warehouse_sql as sql
 from deliverylake.plans.jobs import MART_TABLES
 from deliverylake.plans.mart_updates import StoredMarts, changed_rows, middle_arrival, update_kpi_marts
 from deliverylake.plans.warehouse import Warehouse
+from deliverylake.sources import dated
 from deliverylake.sources.raw import RAW_TABLES
 from tests.compare import assert_same_rows
 
@@ -74,3 +75,26 @@ def test_later_arrivals_change_marts(spark, small_root):
                 expected.setdefault(key[0], [0, 0, 0])[0 if key not in old else 1 if key not in new else 2] += 1
         assert {r.order_date: [r.rows_added, r.rows_removed, r.rows_updated] for r in rows if r.table_name == name} == expected
     assert middle_arrival(feed.limit(0)) is None
+
+
+def test_a_merge_handles_every_version_once_and_returns_the_changed_days(spark, tmp_path, monkeypatch):
+    written = []
+
+    def recorded(df, store=dated.materialize):
+        written.append(store(df))
+        return written[-1]
+
+    monkeypatch.setattr(dated, "materialize", recorded)
+    tables = dated.DatedTables(spark, str(tmp_path), {"visits": "day"})
+    days = [dt.date(2024, 4, d) for d in (1, 2, 3)]
+
+    def merge(*rows):
+        return tables.merge("visits", spark.createDataFrame(list(rows), "id long, day date, version long"), ["id"], ["version"])
+
+    assert merge(*[(i, days[i % 2], v) for i in range(10) for v in range(5)]) == set(days[:2])
+    assert [t.count() for t in written] == [10]
+    assert merge((0, days[0], 4), (1, days[1], 2)) == set()
+    assert merge((0, days[2], 5), (1, days[1], 4)) == {days[0], days[2]}
+    assert merge((11, days[1], 0)) == {days[1]}
+    stored = tables.read("visits", spark.createDataFrame([], "id long, day date, version long"))
+    assert {tuple(r) for r in stored.collect()} == {(0, days[2], 5), (11, days[1], 0)} | {(i, days[i % 2], 4) for i in range(1, 10)}
