stream_order_stats: rank the versions of a micro-batch once

Symptom: Every micro-batch shuffled and sorted all of its order versions twice, once for the running figures and once for silver orders.
Evidence: On 3 million order versions both sorts moved 253 MB each, of 734 MB shuffled in all, and the larger a load, the more of its time went there.
Fix: The running figures take the latest versions that the silver upsert has already found, and compare them only if silver holds earlier ones. Stored versions are looked up once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1415 -> 1134 s, shuffle 6.81 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 4.21 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6301 -> 4520 s, shuffle 40.80 -> 26.31 GB, spill 0.00 -> 0.00 GB, read 36.03 -> 26.74 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1420 -> 978 s, shuffle 7.21 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 4.19 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,6 +13,8 @@ others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,7 +39,8 @@ def of_partitions(table: DataFrame, partition_col: str, values: list | DataFrame
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[Column | str],
-                      partition_col: str, places: KeyIndex | None = None) -> list:
+                      partition_col: str, places: KeyIndex | None = None,
+                      before_merge: Callable[[DataFrame], None] | None = None) -> list:
     """Merge ``rows`` into the table at ``path``; return the values of the partitions touched.
 
     With ``places``, which holds the partition value of every stored key, a
@@ -45,12 +48,15 @@ def upsert_partitions(rows: DataFrame, path: str, keys: list[str], order: list[C
     would compute another one (an order whose order time changes), so a key
     never has copies in two partitions.  New keys enter ``places`` before
     their rows are stored, so no stored row is ever missing there.
+    ``before_merge`` gets the latest new row of each key before anything is stored.
     """
     payload = [c for c in rows.columns if c not in keys]
     if places is not None:
         rows = rows.withColumn(partition_col, F.min(partition_col).over(Window.partitionBy(*keys)))
     # One row per key from here on, so later steps move and write no version twice.
     rows = materialize(latest_by(rows, keys, order, payload))
+    if before_merge is not None:
+        before_merge(rows)
     if places is not None:
         # New keys already carry their value; only earlier ones are looked up.
         earlier = places.add(rows.select(*keys, partition_col)).withColumnRenamed(partition_col, "_placed")

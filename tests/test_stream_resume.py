@@ -187,6 +187,33 @@ def test_running_figures_follow_changed_orders(spark, small_root, copy_root, tmp
     assert_same_rows(orders.metric_history(kept.sums(spark, "window_start")), queries_sql.STREAM_METRIC_HISTORY, small_root)
 
 
+def test_new_orders_are_ranked_once_and_changed_ones_compared(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from deliverylake import schemas
+    noon = dt.datetime(2024, 5, 1, 12, 0)
+
+    def version(order_id, driver_id, minutes, seen):
+        """An order version made up for the test; without ``minutes`` it is still open."""
+        row = dict(order_id=order_id, customer_id="C1", restaurant_id="R1", driver_id=driver_id, items=["I1"], order_time=noon,
+                   status="PLACED" if minutes is None else "DELIVERED", delivery_time=minutes and noon + dt.timedelta(minutes=minutes),
+                   file_modified=noon + dt.timedelta(hours=seen), file_path=f"{order_id}.json", source_root="bronze")
+        return tuple(row.get(c) for c in schemas.ORDER_FEED.fieldNames())
+
+    def figures():
+        return {r.driver_id: (r.orders, r.micros // 60_000_000, r.breaches) for r in kept.sums(spark, "driver_id").collect()}
+
+    kept = orders.LiveFigures(str(tmp_path / "live"))
+    first = [version("O1", "D1", None, 1), version("O1", "D1", 50, 2), version("O1", "D1", 50, 2), version("O2", None, 20, 1), version("O3", "D1", None, 1)]
+    with monkeypatch.context() as patched:
+        patched.setattr(orders, "latest_by", None)  # nothing is stored yet, so there is nothing to rank a second time
+        kept.write(spark.createDataFrame(first, schemas.ORDER_FEED), 0)
+    assert figures() == {"D1": (1, 50, 1), None: (1, 20, 0)}
+    second = [version("O1", "D2", 30, 3), version("O2", "D2", 90, 0), version("O3", "D1", 10, 2)]
+    kept.write(spark.createDataFrame(second, schemas.ORDER_FEED), 1)
+    assert figures() == {"D2": (1, 30, 0), None: (1, 20, 0), "D1": (1, 10, 0)}
+
+
 @pytest.mark.parametrize("key, result, sql", [
     ("zone", kpi.weighted_time_from_sums, queries_sql.STREAM_WEIGHTED_TIME),
     ("weather_condition", kpi.sla_by_weather_from_sums, queries_sql.STREAM_SLA_BY_WEATHER)])
