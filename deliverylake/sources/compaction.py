@@ -1,15 +1,16 @@
 """Merging of the many small files that a continuous load leaves in a partitioned table.
 
-The merged rows are first written beside the table and compared with the old
-ones.  Only then do they replace the table's partitions, and the copy stays
-until that is done, so a run that stops anywhere can be finished by the next.
+The rows are first copied beside the table, as they lie, and the copy is read
+back and compared with what was read from the table.  Only then do its rows,
+merged into few files, replace the table's partitions.  The copy stays, so a run
+that stops anywhere can be finished by the next.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylake.sources.sinks import read_if_exists
@@ -23,9 +24,9 @@ def data_files(spark: SparkSession, path: str, partition: str, name: str) -> Dat
     return files.groupBy(partition).agg(F.count("*").alias(name), F.sum("length").alias("bytes"))
 
 
-def _contents(rows: DataFrame, partition: str) -> DataFrame:
-    """Rows of each partition and a checksum that does not depend on their order."""
-    return rows.groupBy(partition).agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")).alias("checksum"))
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """Aggregates: the number of rows and a checksum that does not depend on their order."""
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*sorted(columns)).cast("decimal(38,0)")).alias("checksum")]
 
 
 def _replace(rows: DataFrame, path: str, partition: str) -> None:
@@ -64,13 +65,14 @@ def compact(spark: SparkSession, path: str, partition: str, key: str, file_bytes
     if not crowded.isEmpty():
         run = uuid.uuid4().hex
         dealt = table.join(F.broadcast(crowded), partition).withColumn("_file", F.pmod(F.xxhash64(key), F.col("_most"))).drop("_most")
-        dealt.repartition(partition, "_file").write.partitionBy(partition).parquet(f"{path}_merged/{run}")
-        merged = spark.read.parquet(f"{path}_merged/{run}")
-        old = _contents(table.join(F.broadcast(crowded.select(partition)), partition, "left_semi"), partition)
-        if not old.exceptAll(_contents(merged.select(*table.columns), partition)).isEmpty():
-            raise ValueError(f"merged rows differ from those of {path}; the table was left as it is")
+        # taken while the copy is written, in a stage without a shuffle, whose tasks count once even if they are repeated
+        old = Observation()
+        dealt.observe(old, *_fingerprint(table.columns)).write.parquet(f"{path}_merged/{run}")
+        copy = spark.read.parquet(f"{path}_merged/{run}")
+        if copy.agg(*_fingerprint(table.columns)).first().asDict() != old.get:
+            raise ValueError(f"copied rows differ from those of {path}; the table was left as it is")
         _note(spark, path, run)
-        _replace(merged.select(*table.columns, "_file"), path, partition)
+        _replace(copy.select(*table.columns, "_file"), path, partition)
         _note(spark, path, run)
     rows = spark.read.parquet(path).groupBy(partition).agg(F.count("*").alias("rows"))
     after = data_files(spark, path, partition, "files_after").drop("bytes")

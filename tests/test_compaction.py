@@ -1,5 +1,7 @@
 """Merging small files changes no row, runs once, and survives a stop in the middle."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,32 @@ def test_a_stopped_run_is_finished_by_the_next(spark, table, monkeypatch):
     assert _rows(spark, table) != before
     compaction.compact(spark, table, "order_date", "id")
     assert _rows(spark, table) == before
+
+
+def test_rows_are_moved_between_tasks_once(spark, table, monkeypatch):
+    frame, moved = type(spark.range(1)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, *by: moved.append(by) or repartition(self, *by))
+    compaction.compact(spark, table, "order_date", "id")
+    assert moved == [("order_date", "_file")]
+
+
+def test_a_copy_that_differs_is_not_used(spark, table, monkeypatch):
+    files, wanted = _files(spark, table), compaction._fingerprint
+    # made up for the test: the copy seems to have lost a row
+    seen = iter([0, 1])
+    monkeypatch.setattr(compaction, "_fingerprint", lambda columns: [(F.count("*") - next(seen)).alias("rows"), *wanted(columns)[1:]])
+    with pytest.raises(ValueError):
+        compaction.compact(spark, table, "order_date", "id")
+    assert _files(spark, table) == files
+
+
+def test_missing_dates_and_repeated_rows_stay(spark, tmp_path):
+    path = str(tmp_path / "odd")
+    rows = spark.sql("select * from values (1L, 'a', date'2024-04-01'), (1L, 'a', date'2024-04-01'), (null, null, date'2024-04-01'), (2L, 'b', null) as t(id, name, order_date)")
+    for _ in range(3):
+        rows.coalesce(1).write.mode("append").partitionBy("order_date").parquet(path)
+    before = sorted(map(str, spark.read.parquet(path).collect()))
+    assert [tuple(r)[1:] for r in compaction.compact(spark, path, "order_date", "id").collect()] == [(9, 3, 1)]
+    assert sorted(map(str, spark.read.parquet(path).collect())) == before
+    assert len(list(Path(path).glob("*HIVE_DEFAULT*/*.parquet"))) == 3
