@@ -7,6 +7,7 @@ from deliverylake.operators import marts
 from deliverylake.operators.history import as_of
 from deliverylake.plans import warehouse
 from deliverylake.sources.published import Publications
+from deliverylake.sources.sinks import TableStore
 
 
 def test_single_loads_write_dated_orders_and_stamped_drivers(spark, small_root):
@@ -47,3 +48,14 @@ def test_an_order_meets_the_versions_of_one_week(spark):
     orders = spark.range(366).selectExpr("id", "'I1' as item_id", "timestamp'2023-12-31 09:00:00' + make_interval(0, 0, 0, int(id)) as placed")
     found = as_of(orders, prices, "item_id", F.col("placed"), "dumped_at", utc_date, ["price"])
     assert sorted((r.id, r.price_then, r.price_now) for r in found.collect()) == [(k, k - 1 if k else None, 364) for k in range(366)]
+
+
+def test_a_partitioned_write_computes_its_rows_once(spark, tmp_path):
+    """Rows are counted as they are made: a sample for range bounds would make them twice."""
+    made = spark.sparkContext.accumulator(0)
+    rows = spark.range(300).rdd.map(lambda r: (made.add(1), r.id)[1:]).toDF("id bigint")
+    days = rows.selectExpr("id", "if(id % 3 = 0, null, date_add(date'2024-04-01', int(id % 3))) as order_date")
+    store = TableStore(str(tmp_path))
+    store.write(days, "days", ["order_date"], ["id"])
+    assert made.value == 300
+    assert {(r.id, r.order_date and r.order_date.day) for r in store.read(spark, "days").collect()} == {(k, k % 3 + 1 if k % 3 else None) for k in range(300)}
