@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deliverylake import schemas
 from deliverylake.functions.columns import utc_date
-from deliverylake.operators import eta, insights, panels
+from deliverylake.operators import eta, insights, marts, panels
 from deliverylake.plans.eta import FEATURES, EtaRun
 from deliverylake.plans.warehouse import SILVER_TABLES, Warehouse, write_silver
 from deliverylake.sources.ingest import clean_kpi_rows
@@ -141,7 +141,10 @@ class StoredStar(SilverWarehouse):
 def publish_kpi_marts_job(w: Warehouse, store: TableStore) -> list[str]:
     """Compute the five marts, write each as a table and as a headed CSV export."""
     for name in MART_TABLES:
-        df = getattr(w, name)
+        if name == "kpi_driver_performance_daily":  # the delivery mart under other names, which is written by now
+            df = marts.kpi_driver_performance_daily(store.read(w.spark, "kpi_delivery_daily"))
+        else:
+            df = getattr(w, name)
         store.write(df, name)
         store.export_csv(store.read(w.spark, name), name)
     return list(MART_TABLES)

@@ -1,11 +1,12 @@
 """Published silver tables have their declared layout, and stored summaries answer any range of dates."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from deliverylake.functions.columns import delivery_minutes, time_period, utc_date
 from deliverylake.operators import marts
 from deliverylake.operators.history import as_of
-from deliverylake.plans import warehouse
+from deliverylake.plans import jobs, warehouse
 from deliverylake.sources.published import Publications
 from deliverylake.sources.sinks import TableStore
 
@@ -59,3 +60,14 @@ def test_a_partitioned_write_computes_its_rows_once(spark, tmp_path):
     store.write(days, "days", ["order_date"], ["id"])
     assert made.value == 300
     assert {(r.id, r.order_date and r.order_date.day) for r in store.read(spark, "days").collect()} == {(k, k % 3 + 1 if k % 3 else None) for k in range(300)}
+
+
+def test_the_driver_mart_is_taken_from_the_written_delivery_mart(spark, small_root, tmp_path):
+    class Once(warehouse.Warehouse):
+        kpi_driver_performance_daily = property(lambda self: pytest.fail("computed from the orders again"))
+
+    store = TableStore(str(tmp_path))
+    jobs.publish_kpi_marts_job(Once(spark, small_root), store)
+    delivery, drivers = store.read(spark, "kpi_delivery_daily"), store.read(spark, "kpi_driver_performance_daily")
+    assert drivers.columns == ["order_date", "time_period", "zone", "total_deliveries", "avg_delivery_minutes", "sla_breach_pct"]
+    assert sorted(map(tuple, drivers.collect()), key=str) == sorted(map(tuple, delivery.collect()), key=str)
